@@ -40,3 +40,17 @@ def pct(num, den, digits: int = 2) -> Column:
 def mean_round(total, count, digits: int) -> Column:
     """A mean from a sum and a count, rounded exactly."""
     return div_round(total, count, digits)
+
+
+def sql_div(num: str, den: str, digits: int = 2) -> str:
+    """SQL text of ROUND(num / den, digits), NULL when den is 0.
+
+    For engines whose decimal division yields a double: the quotient is
+    brought back to an 8-digit decimal before the half-away-from-zero round.
+    """
+    return f"round(CAST(({num}) * 1.0 / nullif({den}, 0) AS DECIMAL(38,8)), {digits})"
+
+
+def sql_pct(num: str, den: str, digits: int = 2) -> str:
+    """SQL text of ROUND(100 * num / den, digits), NULL when den is 0."""
+    return sql_div(f"100.0 * ({num})", den, digits)

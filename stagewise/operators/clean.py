@@ -161,3 +161,66 @@ def write_clean_table(clean: DataFrame, path: str) -> None:
 
 def read_clean_table(spark, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*CLEAN_COLUMNS)
+
+
+# SQL of the clean table and the clean-priced rows over a relation named
+# event_log: the common start of the SQL statements of the reports.
+CLEAN_EVENTS_SQL = f"""
+WITH filled AS (
+    SELECT event_time, event_type, product_id, category_id,
+           coalesce(category_code, '{CATEGORY_FILL}') AS category_code,
+           coalesce(brand, '{BRAND_FILL}') AS brand,
+           price, user_id, user_session
+    FROM event_log
+    WHERE user_session IS NOT NULL
+),
+numbered AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY event_time, event_type, product_id, user_id, user_session
+        ORDER BY price ASC NULLS LAST, brand ASC NULLS LAST,
+                 category_code ASC NULLS LAST, category_id ASC NULLS LAST
+    ) AS copy_no
+    FROM filled
+),
+kept AS (
+    SELECT * EXCLUDE (copy_no), timezone('UTC', event_time) AS utc_time
+    FROM numbered WHERE copy_no = 1
+),
+clean AS (
+    SELECT event_time, event_type, product_id, category_id, category_code, brand,
+           price, user_id, user_session,
+           CAST(utc_time AS DATE) AS event_date,
+           CAST(date_trunc('week', utc_time) AS DATE) AS event_week,
+           CAST(date_trunc('month', utc_time) AS DATE) AS event_month,
+           CAST(extract(dow FROM utc_time) AS INTEGER) AS day_of_week,
+           CAST(extract(hour FROM utc_time) AS INTEGER) AS hour_of_day,
+           extract(dow FROM utc_time) IN (0, 6) AS is_weekend,
+           event_time < TIMESTAMPTZ '2019-10-01 00:00:00+00' AS is_spillover,
+           price > {PRICE_FENCE} AS is_price_outlier,
+           price = 0 AS is_zero_price,
+           CASE event_type WHEN 'view' THEN 'Stage 2 — View'
+                           WHEN 'cart' THEN 'Stage 4 — Cart'
+                           WHEN 'purchase' THEN 'Stage 6 — Purchase'
+                           ELSE 'Unknown' END AS funnel_stage,
+           CASE WHEN price = 0 THEN 'Free'
+                WHEN price <= 50 THEN 'Budget (0-50)'
+                WHEN price <= 200 THEN 'Mid-range (50-200)'
+                WHEN price <= {PRICE_FENCE} THEN 'Premium (200-798)'
+                ELSE 'High-value (798+)' END AS price_tier,
+           CASE extract(dow FROM utc_time)
+                WHEN 0 THEN 'Sunday' WHEN 1 THEN 'Monday' WHEN 2 THEN 'Tuesday'
+                WHEN 3 THEN 'Wednesday' WHEN 4 THEN 'Thursday' WHEN 5 THEN 'Friday'
+                WHEN 6 THEN 'Saturday' END AS day_name,
+           CASE CAST(date_trunc('month', utc_time) AS DATE)
+                WHEN DATE '2019-10-01' THEN 'October 2019'
+                WHEN DATE '2019-11-01' THEN 'November 2019'
+                ELSE 'Other' END AS month_name
+    FROM kept
+),
+cp AS (
+    SELECT * FROM clean
+    WHERE price > 0 AND price <= {PRICE_FENCE} AND user_id IS NOT NULL
+)
+"""
+
+CLEAN_EVENT_VIEW_SQL = CLEAN_EVENTS_SQL + "SELECT * FROM clean"

@@ -26,7 +26,10 @@ TRACKED_CATEGORIES = [
     "electronics.audio.headphone",
 ]
 
-_BY_WEEK = Window.orderBy("event_week")
+
+def _by_week():
+    """Window over the per-week table in week order."""
+    return Window.orderBy("event_week")
 
 
 def weekly_base(cp: DataFrame) -> DataFrame:
@@ -47,14 +50,14 @@ def weekly_base(cp: DataFrame) -> DataFrame:
 def wow_core_metrics(cp: DataFrame) -> DataFrame:
     """Weekly metrics with changes against the previous week and the next week's values."""
     w = weekly_base(cp)
-    prev_p = F.lag("purchasers").over(_BY_WEEK)
-    prev_r = F.lag("total_revenue").over(_BY_WEEK)
+    prev_p = F.lag("purchasers").over(_by_week())
+    prev_r = F.lag("total_revenue").over(_by_week())
     out = w.select(
         "*",
         prev_p.alias("prev_week_purchasers"),
         prev_r.alias("prev_week_revenue"),
-        F.lead("purchasers").over(_BY_WEEK).alias("next_week_purchasers"),
-        F.lead("total_revenue").over(_BY_WEEK).alias("next_week_revenue"),
+        F.lead("purchasers").over(_by_week()).alias("next_week_purchasers"),
+        F.lead("total_revenue").over(_by_week()).alias("next_week_revenue"),
     )
     return out.select(
         "event_week",
@@ -83,7 +86,7 @@ def wow_core_metrics(cp: DataFrame) -> DataFrame:
 def wow_rolling_averages(cp: DataFrame, weeks: int = 3) -> DataFrame:
     """Rolling means over this and the previous ``weeks - 1`` present weeks."""
     w = weekly_base(cp).withColumn("rate", pct("purchasers", "carters"))
-    frame = _BY_WEEK.rowsBetween(-(weeks - 1), Window.currentRow)
+    frame = _by_week().rowsBetween(-(weeks - 1), Window.currentRow)
     rolled = w.select(
         "event_week",
         "total_purchases",
@@ -127,7 +130,7 @@ def wow_by_category(cp: DataFrame, categories: Sequence[str] = TRACKED_CATEGORIE
 def cumulative_revenue(cp: DataFrame) -> DataFrame:
     """Weekly revenue, running total and share of all revenue."""
     w = weekly_base(cp)
-    running = _BY_WEEK.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = _by_week().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return w.select(
         "event_week",
         F.col("total_revenue").alias("weekly_revenue"),
@@ -147,7 +150,7 @@ def wow_cart_abandonment(cp: DataFrame) -> DataFrame:
         (F.col("carters") - F.col("purchasers")).alias("abandoned_users"),
     )
     w = w.withColumn("abandon_rate_pct", pct("abandoned_users", "carters"))
-    w = w.withColumn("prev_week_abandon_pct", F.lag("abandon_rate_pct").over(_BY_WEEK))
+    w = w.withColumn("prev_week_abandon_pct", F.lag("abandon_rate_pct").over(_by_week()))
     return w.withColumn(
         "abandon_rate_change",
         (F.col("abandon_rate_pct") - F.col("prev_week_abandon_pct")).cast("decimal(18,2)"),
@@ -165,7 +168,7 @@ def weekly_dropoff_trend(cp: DataFrame) -> DataFrame:
         pct("purchasers", "carters").alias("cart_to_purchase_pct"),
         (F.col("viewers") - F.col("purchasers")).alias("total_dropoff"),
     )
-    w = w.withColumn("prev_week_conv_pct", F.lag("cart_to_purchase_pct").over(_BY_WEEK))
+    w = w.withColumn("prev_week_conv_pct", F.lag("cart_to_purchase_pct").over(_by_week()))
     return w.withColumn(
         "wow_conv_change",
         (F.col("cart_to_purchase_pct") - F.col("prev_week_conv_pct")).cast("decimal(18,2)"),
