@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagewise.functions.numeric import div_round, money, pct
+from stagewise.functions.numeric import div_round, money, pct, sql_div, sql_pct
+from stagewise.operators.clean import CLEAN_EVENTS_SQL
 from stagewise.operators.activity import type_counts
 
 UNATTRIBUTED = "unattributed"
@@ -104,3 +105,68 @@ def channel_roi_weekly(cp: DataFrame, visits: DataFrame, spend: DataFrame) -> Da
         div_round(revenue, "spend_usd", 2).alias("roas"),
         div_round("spend_usd", purchases, 2).alias("cost_per_purchase"),
     ).orderBy("week_start", "channel")
+
+
+def session_conversion_sql(attribute: str) -> str:
+    """SQL of session conversion per value of a visits attribute."""
+    return CLEAN_EVENTS_SQL + f""",
+sessions AS (
+    SELECT user_session,
+           count(*) FILTER (WHERE event_type = 'cart') AS c,
+           count(*) FILTER (WHERE event_type = 'purchase') AS p,
+           sum(price) FILTER (WHERE event_type = 'purchase') AS rev
+    FROM cp GROUP BY user_session
+),
+attributed AS (
+    SELECT coalesce(v.{attribute}, '{UNATTRIBUTED}') AS {attribute}, s.*
+    FROM sessions s LEFT JOIN visits v USING (user_session)
+)
+SELECT {attribute}, count(*) AS sessions, count(*) FILTER (WHERE c > 0) AS cart_sessions,
+       count(*) FILTER (WHERE p > 0) AS purchase_sessions, sum(p) AS purchases,
+       coalesce(sum(rev), 0) AS revenue,
+       {sql_pct('count(*) FILTER (WHERE c > 0)', 'count(*)')} AS cart_rate_pct,
+       {sql_pct('count(*) FILTER (WHERE p > 0)', 'count(*)')} AS purchase_rate_pct
+FROM attributed GROUP BY {attribute}
+"""
+
+
+# SQL of session conversion by traffic source and by device.
+CONVERSION_BY_TRAFFIC_SOURCE_SQL = session_conversion_sql("traffic_source")
+CONVERSION_BY_DEVICE_SQL = session_conversion_sql("device_type")
+
+# SQL of user conversion and revenue by loyalty tier.
+CONVERSION_BY_LOYALTY_TIER_SQL = CLEAN_EVENTS_SQL + f""",
+per_user AS (
+    SELECT user_id, count(*) FILTER (WHERE event_type = 'purchase') AS p,
+           sum(price) FILTER (WHERE event_type = 'purchase') AS rev
+    FROM cp GROUP BY user_id
+),
+tiered AS (
+    SELECT coalesce(s.loyalty_tier, '{NO_TIER}') AS loyalty_tier, u.*
+    FROM per_user u LEFT JOIN shoppers s USING (user_id)
+)
+SELECT loyalty_tier, count(*) AS users, count(*) FILTER (WHERE p > 0) AS purchasers,
+       {sql_pct('count(*) FILTER (WHERE p > 0)', 'count(*)')} AS purchase_rate_pct,
+       coalesce(sum(rev), 0) AS revenue,
+       {sql_div('coalesce(sum(rev), 0)', 'count(*)', 2)} AS revenue_per_user
+FROM tiered GROUP BY loyalty_tier
+"""
+
+# SQL of weekly return on ad spend per paid channel.
+CHANNEL_ROI_WEEKLY_SQL = CLEAN_EVENTS_SQL + f""",
+spend AS (
+    SELECT week_start, channel, sum(spend_usd) AS spend_usd
+    FROM (SELECT DISTINCT * FROM channel_spend) GROUP BY week_start, channel
+),
+bought AS (
+    SELECT cp.event_week AS week_start, v.traffic_source AS channel,
+           count(*) AS purchases, sum(cp.price) AS revenue
+    FROM cp JOIN visits v USING (user_session)
+    WHERE cp.event_type = 'purchase' GROUP BY 1, 2
+)
+SELECT s.week_start, s.channel, s.spend_usd, coalesce(b.purchases, 0) AS purchases,
+       coalesce(b.revenue, 0) AS revenue,
+       {sql_div('coalesce(b.revenue, 0)', 's.spend_usd', 2)} AS roas,
+       {sql_div('s.spend_usd', 'coalesce(b.purchases, 0)', 2)} AS cost_per_purchase
+FROM spend s LEFT JOIN bought b ON s.week_start = b.week_start AND s.channel = b.channel
+"""

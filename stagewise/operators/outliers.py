@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stagewise.functions.numeric import pct
+from stagewise.functions.numeric import pct, sql_pct
+from stagewise.operators.clean import CLEAN_EVENTS_SQL
 from stagewise.operators.ranking import exact_percentiles
 
 _DEC = T.DecimalType(18, 2)
@@ -122,3 +123,52 @@ def approx_price_fences(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
         (p25 - 1.5 * iqr).alias("lower_fence"),
         (p75 + 1.5 * iqr).alias("upper_fence"),
     )
+
+
+def _dec(expr: str) -> str:
+    return f"round(CAST({expr} AS DECIMAL(38,8)), 2)"
+
+
+_QUARTILES_SQL = CLEAN_EVENTS_SQL + """,
+q AS (
+    SELECT quantile_cont(CAST(price AS DOUBLE), 0.25) AS p25,
+           quantile_cont(CAST(price AS DOUBLE), 0.75) AS p75
+    FROM clean WHERE price > 0
+)"""
+
+# SQL of the exact quartiles and 1.5*IQR fences of positive prices.
+PRICE_IQR_BOUNDS_SQL = _QUARTILES_SQL + f"""
+SELECT {_dec('p25')} AS p25, {_dec('p75')} AS p75, {_dec('p75 - p25')} AS iqr,
+       {_dec('p25 - 1.5 * (p75 - p25)')} AS lower_fence,
+       {_dec('p75 + 1.5 * (p75 - p25)')} AS upper_fence
+FROM q
+"""
+
+_FENCE_SQL = _QUARTILES_SQL + f""",
+fence AS (SELECT {_dec('p75 + 1.5 * (p75 - p25)')} AS upper_fence FROM q)"""
+
+# SQL of rows above the computed fence and rows with zero price.
+OUTLIER_COUNTS_SQL = _FENCE_SQL + """
+SELECT count(*) FILTER (WHERE price > upper_fence) AS above_upper_fence,
+       count(*) FILTER (WHERE price = 0) AS zero_price,
+       count(*) FILTER (WHERE price > upper_fence) + count(*) FILTER (WHERE price = 0) AS total_to_flag
+FROM clean, fence
+"""
+
+# SQL of zero-price and above-fence rows per event type.
+OUTLIER_BY_EVENT_TYPE_SQL = _FENCE_SQL + f"""
+SELECT event_type, count(*) FILTER (WHERE price = 0) AS zero_price,
+       count(*) FILTER (WHERE price > upper_fence) AS above_fence,
+       count(*) AS total_rows,
+       {sql_pct('count(*) FILTER (WHERE price = 0)', 'count(*)')} AS zero_pct
+FROM clean, fence GROUP BY event_type
+"""
+
+# SQL of the price-flag check of the clean table.
+VERIFY_QUALITY_FLAGS_SQL = CLEAN_EVENTS_SQL + """
+SELECT count(*) FILTER (WHERE is_price_outlier) AS flagged_outliers,
+       count(*) FILTER (WHERE is_zero_price) AS flagged_zero_price,
+       count(*) FILTER (WHERE NOT is_price_outlier AND NOT is_zero_price) AS clean_price_rows,
+       count(*) AS total_rows
+FROM clean
+"""

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stagewise.functions.numeric import div_round, pct
+from stagewise.functions.numeric import div_round, pct, sql_div, sql_pct
+from stagewise.operators.clean import CLEAN_EVENTS_SQL
 from stagewise.schema import DATE_COLUMNS, PERIOD_END, PERIOD_START, PURCHASE
 
 
@@ -222,3 +223,95 @@ def table_counts(frames: dict[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         union = union.unionByName(part)
     return union.withColumn("total_tables", F.count("*").over(Window.partitionBy()))
+
+
+# SQL of events per month of the analysed period and in total.
+ROWS_BY_MONTH_SQL = """
+SELECT 'October 2019' AS month, count(*) FILTER (WHERE event_time >= TIMESTAMPTZ '2019-10-01 00:00:00+00'
+       AND event_time < TIMESTAMPTZ '2019-11-01 00:00:00+00') AS rows_loaded FROM event_log
+UNION ALL
+SELECT 'November 2019', count(*) FILTER (WHERE event_time >= TIMESTAMPTZ '2019-11-01 00:00:00+00'
+       AND event_time < TIMESTAMPTZ '2019-12-01 00:00:00+00') FROM event_log
+UNION ALL
+SELECT 'Total', count(*) FILTER (WHERE event_time >= TIMESTAMPTZ '2019-10-01 00:00:00+00'
+       AND event_time < TIMESTAMPTZ '2019-12-01 00:00:00+00') FROM event_log
+"""
+
+# SQL of volume, users, products and share per raw event type.
+EVENT_TYPE_PROFILE_SQL = f"""
+SELECT event_type, count(*) AS total_events, count(DISTINCT user_id) AS unique_users,
+       count(DISTINCT product_id) AS unique_products,
+       {sql_pct('count(*)', 'sum(count(*)) OVER ()')} AS pct_of_total
+FROM event_log GROUP BY event_type
+"""
+
+# SQL of the row count of each loaded table.
+LOADED_TABLE_COUNTS_SQL = """
+SELECT table_name, rows, count(*) OVER () AS total_tables FROM (
+    SELECT 'event_log' AS table_name, count(*) AS rows FROM event_log
+    UNION ALL SELECT 'shoppers', count(*) FROM shoppers
+    UNION ALL SELECT 'visits', count(*) FROM visits
+    UNION ALL SELECT 'channel_spend', count(*) FROM channel_spend)
+"""
+
+# SQL of volume, users, mean price and share per funnel-stage label.
+FUNNEL_STAGE_SUMMARY_SQL = CLEAN_EVENTS_SQL + f"""
+SELECT funnel_stage, count(*) AS total_events, count(DISTINCT user_id) AS unique_users,
+       {sql_div('sum(price)', 'count(price)', 2)} AS avg_price,
+       {sql_pct('count(*)', 'sum(count(*)) OVER ()')} AS pct_of_total
+FROM clean GROUP BY funnel_stage
+"""
+
+# SQL of volume, users, purchases and mean price per price tier.
+PRICE_TIER_DISTRIBUTION_SQL = CLEAN_EVENTS_SQL + f"""
+SELECT price_tier, count(*) AS total_events, count(DISTINCT user_id) AS unique_users,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+       {sql_div('sum(price)', 'count(price)', 2)} AS avg_price
+FROM clean GROUP BY price_tier
+"""
+
+# SQL of the time span of the clean events.
+DATE_PROFILE_SQL = CLEAN_EVENTS_SQL + """
+SELECT min(event_time) AS earliest_event, max(event_time) AS latest_event,
+       count(DISTINCT event_week) AS total_weeks, count(DISTINCT event_date) AS total_days
+FROM clean
+"""
+
+# SQL of the events before the analysed period.
+SPILLOVER_COUNT_SQL = CLEAN_EVENTS_SQL + """
+SELECT count(*) FILTER (WHERE event_time < TIMESTAMPTZ '2019-10-01 00:00:00+00') AS sep_spillover_rows
+FROM clean
+"""
+
+# SQL of rows, users and purchases per week.
+WEEK_DISTRIBUTION_SQL = CLEAN_EVENTS_SQL + """
+SELECT event_week, count(*) AS total_events, count(DISTINCT user_id) AS unique_users,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases
+FROM clean WHERE event_time IS NOT NULL GROUP BY event_week
+"""
+
+# SQL of the per-day volumes around the clock-change weekend.
+BOUNDARY_DAY_CHECK_SQL = CLEAN_EVENTS_SQL + """
+SELECT event_date, count(*) AS total_events, min(event_time) AS first_event, max(event_time) AS last_event
+FROM clean WHERE event_date BETWEEN DATE '2019-11-02' AND DATE '2019-11-04' GROUP BY event_date
+"""
+
+# SQL of the date-normalisation summary.
+DATE_SUMMARY_SQL = CLEAN_EVENTS_SQL + """
+SELECT 'Derived columns added' AS action, 7 AS columns_added,
+       'event_date, event_week, event_month, day_of_week, hour_of_day, is_weekend, is_spillover' AS detail
+UNION ALL
+SELECT 'Timestamps normalised', count(event_time), 'All converted to UTC' FROM clean
+UNION ALL
+SELECT 'Sep spillover flagged', NULL, 'Kept but marked for optional exclusion'
+"""
+
+# SQL of views, carts, purchases and users per (week, month label).
+WEEKLY_FUNNEL_SUMMARY_SQL = CLEAN_EVENTS_SQL + """
+SELECT event_week, month_name,
+       count(*) FILTER (WHERE event_type = 'view') AS views,
+       count(*) FILTER (WHERE event_type = 'cart') AS carts,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+       count(DISTINCT user_id) AS unique_users
+FROM clean WHERE event_time IS NOT NULL GROUP BY event_week, month_name
+"""

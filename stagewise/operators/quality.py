@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stagewise.functions.numeric import div_round, pct
+from stagewise.functions.numeric import div_round, pct, sql_div, sql_pct
+from stagewise.operators.clean import CLEAN_EVENTS_SQL
 from stagewise.schema import (
     BRAND_FILL,
     CATEGORY_FILL,
@@ -194,3 +195,99 @@ def preprocessing_impact(raw: DataFrame, clean: DataFrame) -> DataFrame:
     )
     after = _state_measures(clean, True).select(F.lit("After cleaning").alias("state"), "*")
     return before.unionByName(after)
+
+
+def _null_audit_sql(source: str) -> str:
+    nulls = ",\n       ".join(f"count(*) FILTER (WHERE {c} IS NULL) AS null_{c}" for c in EVENT_COLUMNS)
+    return f"SELECT count(*) AS total_rows,\n       {nulls}\nFROM {source}"
+
+
+# SQL of the missing-value audits before and after cleaning.
+NULL_AUDIT_RAW_SQL = _null_audit_sql("event_log")
+NULL_AUDIT_CLEAN_SQL = CLEAN_EVENTS_SQL + _null_audit_sql("clean")
+
+
+def _nulls_by_type_sql(column: str, name: str) -> str:
+    return f"""
+SELECT event_type, count(*) AS {name},
+       {sql_pct('count(*)', 'sum(count(*)) OVER ()')} AS pct_of_nulls
+FROM event_log WHERE {column} IS NULL GROUP BY event_type
+"""
+
+
+# SQL of how missing category and brand values split over event types.
+NULL_CATEGORY_BY_EVENT_TYPE_SQL = _nulls_by_type_sql("category_code", "null_category_rows")
+NULL_BRAND_BY_EVENT_TYPE_SQL = _nulls_by_type_sql("brand", "null_brand_rows")
+
+# SQL of the rows each null-handling action touches.
+NULL_HANDLING_SUMMARY_SQL = f"""
+SELECT 'category_code filled' AS action, count(*) FILTER (WHERE category_code IS NULL) AS rows_affected,
+       '{CATEGORY_FILL}' AS fill_value FROM event_log
+UNION ALL
+SELECT 'brand filled', count(*) FILTER (WHERE brand IS NULL), '{BRAND_FILL}' FROM event_log
+UNION ALL
+SELECT 'user_session dropped', count(*) FILTER (WHERE user_session IS NULL), 'NULL — untrackable' FROM event_log
+"""
+
+_GROUPS_SQL = """
+WITH groups AS (
+    SELECT event_type, count(*) AS n
+    FROM event_log WHERE user_session IS NOT NULL
+    GROUP BY event_time, event_type, product_id, user_id, user_session
+)
+"""
+
+# SQL of repeated-event groups per event type.
+DUPLICATE_AUDIT_SQL = _GROUPS_SQL + f"""
+SELECT event_type, count(*) AS duplicate_groups, sum(n) AS total_duplicate_rows,
+       sum(n) - count(*) AS rows_to_remove, max(n) AS worst_case,
+       {sql_div('sum(n)', 'count(*)', 2)} AS avg_occurrences
+FROM groups WHERE n > 1 GROUP BY event_type
+"""
+
+# SQL of the rows left after repeat removal and rows removed.
+DEDUP_ROW_DELTA_SQL = _GROUPS_SQL + """
+SELECT count(*) AS total_rows_after, coalesce(sum(n), 0) - count(*) AS rows_removed FROM groups
+"""
+
+# SQL of repeated events left after cleaning (none when cleaning worked).
+RESIDUAL_DUPLICATES_SQL = CLEAN_EVENTS_SQL + """
+SELECT event_time, event_type, product_id, user_id, user_session, count(*) AS occurrences
+FROM clean GROUP BY ALL HAVING count(*) > 1 LIMIT 10
+"""
+
+# SQL of rows removed as repeats for the three main event types.
+DEDUP_SUMMARY_SQL = _GROUPS_SQL + """,
+removed AS (SELECT event_type, sum(n) - count(*) AS r FROM groups GROUP BY event_type),
+labels(event_type, action, root_cause) AS (VALUES
+    ('cart', 'cart duplicates removed', 'Event flooding — frontend bug'),
+    ('view', 'view duplicates removed', 'Page refreshes same session'),
+    ('purchase', 'purchase duplicates removed', 'Payment page refreshes'))
+SELECT action, coalesce(r, 0) AS rows_removed, root_cause
+FROM labels LEFT JOIN removed USING (event_type)
+"""
+
+# SQL of the before/after comparison of the cleaning steps.
+PREPROCESSING_IMPACT_SQL = CLEAN_EVENTS_SQL + f""",
+raw_groups AS (
+    SELECT count(*) AS g FROM (SELECT 1 FROM event_log WHERE user_session IS NOT NULL
+                               GROUP BY event_time, event_type, product_id, user_id, user_session)
+),
+clean_groups AS (
+    SELECT count(*) AS g FROM (SELECT 1 FROM clean
+                               GROUP BY event_time, event_type, product_id, user_id, user_session)
+)
+SELECT 'Before cleaning' AS state, count(*) AS total_rows,
+       count(*) FILTER (WHERE category_code IS NULL) AS null_category,
+       count(*) FILTER (WHERE brand IS NULL) AS null_brand,
+       count(user_session) - any_value(raw_groups.g) AS duplicates,
+       count(*) FILTER (WHERE price > {PRICE_FENCE} OR price = 0) AS outliers_flagged
+FROM event_log, raw_groups
+UNION ALL
+SELECT 'After cleaning', count(*),
+       count(*) FILTER (WHERE category_code IS NULL),
+       count(*) FILTER (WHERE brand IS NULL),
+       count(user_session) - any_value(clean_groups.g),
+       count(*) FILTER (WHERE is_price_outlier OR is_zero_price)
+FROM clean, clean_groups
+"""

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stagewise.functions.numeric import div_round, money, pct
+from stagewise.functions.numeric import div_round, money, pct, sql_div, sql_pct
+from stagewise.operators.clean import CLEAN_EVENTS_SQL
 from stagewise.operators.activity import segment_funnel
 from stagewise.schema import BRAND_FILL, CATEGORY_FILL, PURCHASE
 
@@ -228,3 +229,160 @@ def approx_weekly_unique_users(cp: DataFrame, rsd: float = 0.01) -> DataFrame:
         )
         .orderBy("event_week")
     )
+
+
+def _dim_funnel_sql(dim: str, min_viewers: int, where: str | None = None) -> str:
+    fill = FILL_OF.get(dim)
+    keep = f"{dim} <> '{fill}'" if fill else "true"
+    if where:
+        keep = f"{keep} AND {where}"
+    return CLEAN_EVENTS_SQL + f""",
+per_user AS (
+    SELECT {dim}, user_id,
+           count(*) FILTER (WHERE event_type = 'view') AS v,
+           count(*) FILTER (WHERE event_type = 'cart') AS c,
+           count(*) FILTER (WHERE event_type = 'purchase') AS p,
+           sum(price) FILTER (WHERE event_type = 'purchase') AS rev
+    FROM cp WHERE {keep} GROUP BY {dim}, user_id
+),
+seg AS (
+    SELECT {dim}, count(*) FILTER (WHERE v > 0) AS viewers,
+           count(*) FILTER (WHERE c > 0) AS carters,
+           count(*) FILTER (WHERE p > 0) AS purchasers,
+           sum(p) AS total_purchases, sum(rev) AS total_revenue
+    FROM per_user GROUP BY {dim}
+    HAVING count(*) FILTER (WHERE v > 0) >= {min_viewers}
+)"""
+
+
+_RATES_SQL = f"""{sql_pct('carters', 'viewers')} AS view_to_cart_pct,
+       {sql_pct('purchasers', 'carters')} AS cart_to_purchase_pct,
+       {sql_pct('purchasers', 'viewers')} AS overall_conversion_pct"""
+
+
+def dropoff_by_category_sql(min_viewers: int = MIN_VIEWERS, top: int = 20) -> str:
+    return _dim_funnel_sql("category_code", min_viewers) + f"""
+SELECT category_code, viewers, carters, purchasers, {_RATES_SQL},
+       viewers - purchasers AS total_dropoff
+FROM seg ORDER BY total_dropoff DESC, category_code LIMIT {top}
+"""
+
+
+def dropoff_by_brand_sql(min_viewers: int = MIN_VIEWERS, top: int = 20) -> str:
+    return _dim_funnel_sql("brand", min_viewers) + f"""
+SELECT brand, viewers, carters, purchasers, {_RATES_SQL}
+FROM seg ORDER BY viewers DESC, brand LIMIT {top}
+"""
+
+
+def segment_performance_sql(dim: str, min_viewers: int = MIN_VIEWERS, top: int = 15) -> str:
+    return _dim_funnel_sql(dim, min_viewers) + f"""
+SELECT {dim}, viewers, carters, purchasers, total_purchases, {_RATES_SQL},
+       total_revenue,
+       {sql_div('total_revenue', 'total_purchases', 2)} AS avg_purchase_price,
+       {sql_div('total_revenue', 'viewers', 2)} AS revenue_per_viewer
+FROM seg ORDER BY total_revenue DESC NULLS FIRST, {dim} LIMIT {top}
+"""
+
+
+def category_quadrant_sql(min_viewers: int = MIN_VIEWERS, top: int = 20) -> str:
+    return _dim_funnel_sql("category_code", min_viewers) + f""",
+placed AS (
+    SELECT category_code, viewers, purchasers,
+           {sql_pct('purchasers', 'viewers')} AS conversion_pct, total_revenue
+    FROM seg
+),
+means AS (SELECT avg(conversion_pct) AS avg_conv, avg(total_revenue) AS avg_rev FROM placed)
+SELECT category_code, viewers, purchasers, conversion_pct, total_revenue,
+       CASE WHEN conversion_pct >= avg_conv AND total_revenue >= avg_rev THEN '{QUADRANTS["star"]}'
+            WHEN conversion_pct >= avg_conv THEN '{QUADRANTS["quick_win"]}'
+            WHEN total_revenue >= avg_rev THEN '{QUADRANTS["optimise"]}'
+            ELSE '{QUADRANTS["deprioritise"]}' END AS performance_quadrant
+FROM placed, means ORDER BY total_revenue DESC NULLS FIRST, category_code LIMIT {top}
+"""
+
+
+def segment_efficiency_sql(dim: str, min_viewers: int = MIN_VIEWERS, top: int = 15) -> str:
+    return _dim_funnel_sql(dim, min_viewers) + f""",
+ranked AS (
+    SELECT *, CAST(rank() OVER (ORDER BY total_revenue / viewers DESC NULLS FIRST) AS INTEGER)
+              AS efficiency_rank
+    FROM seg
+)
+SELECT {dim}, viewers, total_purchases AS purchases, total_revenue,
+       {sql_div('total_revenue', 'total_purchases', 2)} AS avg_price,
+       {sql_div('total_revenue', 'viewers', 2)} AS revenue_per_viewer,
+       {sql_div('total_revenue', 'total_purchases', 2)} AS revenue_per_purchase,
+       efficiency_rank
+FROM ranked ORDER BY revenue_per_viewer DESC NULLS FIRST, efficiency_rank, {dim} LIMIT {top}
+"""
+
+
+# SQL of the category and brand segment reports.
+DROPOFF_BY_CATEGORY_SQL = dropoff_by_category_sql()
+DROPOFF_BY_BRAND_SQL = dropoff_by_brand_sql()
+CATEGORY_PERFORMANCE_SQL = segment_performance_sql("category_code")
+BRAND_PERFORMANCE_SQL = segment_performance_sql("brand")
+CATEGORY_QUADRANT_SQL = category_quadrant_sql()
+CATEGORY_EFFICIENCY_SQL = segment_efficiency_sql("category_code")
+BRAND_EFFICIENCY_SQL = segment_efficiency_sql("brand")
+
+_PER_USER_SQL = """
+    SELECT {dims}, user_id,
+           count(*) FILTER (WHERE event_type = 'purchase') AS p,
+           sum(price) FILTER (WHERE event_type = 'purchase') AS rev
+    FROM {source} GROUP BY {dims}, user_id"""
+
+# SQL of users, purchasers, purchases and revenue per UTC hour.
+HOURLY_CONVERSION_SQL = CLEAN_EVENTS_SQL + f""",
+per_user AS ({_PER_USER_SQL.format(dims='hour_of_day', source='cp WHERE event_time IS NOT NULL')})
+SELECT hour_of_day, count(*) AS unique_users, count(*) FILTER (WHERE p > 0) AS purchasers,
+       sum(p) AS total_purchases,
+       {sql_pct('count(*) FILTER (WHERE p > 0)', 'count(*)')} AS purchase_rate_pct,
+       sum(rev) AS total_revenue
+FROM per_user GROUP BY hour_of_day
+"""
+
+# SQL of weekend against weekday conversion and revenue.
+WEEKEND_VS_WEEKDAY_SQL = CLEAN_EVENTS_SQL + f""",
+typed AS (SELECT *, CASE WHEN is_weekend THEN 'Weekend' ELSE 'Weekday' END AS day_type FROM cp),
+per_user AS ({_PER_USER_SQL.format(dims='day_type', source='typed')})
+SELECT day_type, count(*) AS unique_users, count(*) FILTER (WHERE p > 0) AS purchasers,
+       {sql_pct('count(*) FILTER (WHERE p > 0)', 'count(*)')} AS purchase_rate_pct,
+       sum(p) AS total_purchases, sum(rev) AS total_revenue,
+       {sql_div('sum(rev)', 'sum(p)', 2)} AS avg_purchase_price
+FROM per_user GROUP BY day_type
+"""
+
+# SQL of purchases, buyers and revenue per price tier (outliers kept).
+REVENUE_BY_PRICE_TIER_SQL = CLEAN_EVENTS_SQL + f""",
+t AS (
+    SELECT price_tier, count(*) AS total_purchases, count(DISTINCT user_id) AS unique_buyers,
+           sum(price) AS total_revenue
+    FROM clean WHERE event_type = 'purchase' AND price > 0 AND user_id IS NOT NULL
+    GROUP BY price_tier
+)
+SELECT price_tier, total_purchases, unique_buyers, total_revenue,
+       {sql_div('total_revenue', 'total_purchases', 2)} AS avg_purchase_price,
+       {sql_pct('total_revenue', 'sum(total_revenue) OVER ()')} AS pct_of_total_revenue,
+       {sql_div('total_revenue', 'unique_buyers', 2)} AS revenue_per_user
+FROM t
+"""
+
+# SQL of funnel counts and conversion for every category and brand pair.
+CATEGORY_BRAND_CONVERSION_SQL = CLEAN_EVENTS_SQL + f""",
+per_user AS (
+    SELECT category_code, brand, user_id,
+           count(*) FILTER (WHERE event_type = 'view') AS v,
+           count(*) FILTER (WHERE event_type = 'cart') AS c,
+           count(*) FILTER (WHERE event_type = 'purchase') AS p,
+           sum(price) FILTER (WHERE event_type = 'purchase') AS rev
+    FROM cp WHERE category_code <> '{CATEGORY_FILL}' AND brand <> '{BRAND_FILL}'
+    GROUP BY category_code, brand, user_id
+)
+SELECT category_code, brand, count(*) FILTER (WHERE v > 0) AS viewers,
+       count(*) FILTER (WHERE c > 0) AS carters, count(*) FILTER (WHERE p > 0) AS purchasers,
+       coalesce(sum(rev), 0) AS revenue,
+       {sql_pct('count(*) FILTER (WHERE p > 0)', 'count(*) FILTER (WHERE v > 0)')} AS overall_conversion_pct
+FROM per_user GROUP BY category_code, brand
+"""

@@ -31,3 +31,17 @@ def clean_shoppers(shoppers: DataFrame) -> DataFrame:
         parse_signup_date(F.col("signup_date")).alias("signup_date"),
         "loyalty_tier",
     )
+
+
+# SQL of the cleaned shopper profiles.
+CLEAN_SHOPPERS_SQL = """
+SELECT user_id, upper(country) AS country, age_group, gender,
+       CASE WHEN regexp_full_match(trim(signup_date), '\\d{4}-\\d{2}-\\d{2}')
+                 THEN try_strptime(trim(signup_date), '%Y-%m-%d')
+            WHEN regexp_full_match(trim(signup_date), '\\d{2}/\\d{2}/\\d{4}')
+                 THEN try_strptime(trim(signup_date), '%d/%m/%Y')
+            WHEN regexp_full_match(trim(signup_date), '\\d{8}')
+                 THEN try_strptime(trim(signup_date), '%Y%m%d') END::DATE AS signup_date,
+       loyalty_tier
+FROM shoppers
+"""

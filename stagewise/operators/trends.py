@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stagewise.functions.numeric import div_round, money, pct
+from stagewise.functions.numeric import div_round, money, pct, sql_div, sql_pct
+from stagewise.operators.clean import CLEAN_EVENTS_SQL
 from stagewise.operators.activity import segment_funnel
 
 # Categories followed in the weekly category report, as exact category_code text.
@@ -173,3 +174,108 @@ def weekly_dropoff_trend(cp: DataFrame) -> DataFrame:
         "wow_conv_change",
         (F.col("cart_to_purchase_pct") - F.col("prev_week_conv_pct")).cast("decimal(18,2)"),
     ).orderBy("event_week")
+
+
+_WEEKLY_SQL = CLEAN_EVENTS_SQL + """,
+per_user AS (
+    SELECT event_week, user_id,
+           count(*) FILTER (WHERE event_type = 'view') AS v,
+           count(*) FILTER (WHERE event_type = 'cart') AS c,
+           count(*) FILTER (WHERE event_type = 'purchase') AS p,
+           sum(price) FILTER (WHERE event_type = 'purchase') AS rev
+    FROM cp WHERE event_time IS NOT NULL GROUP BY event_week, user_id
+),
+weekly AS (
+    SELECT event_week, count(*) AS unique_users,
+           count(*) FILTER (WHERE v > 0) AS viewers,
+           count(*) FILTER (WHERE c > 0) AS carters,
+           count(*) FILTER (WHERE p > 0) AS purchasers,
+           sum(p) AS total_purchases, coalesce(sum(rev), 0) AS total_revenue
+    FROM per_user GROUP BY event_week
+)"""
+
+# SQL of the weekly metrics with previous- and next-week values.
+WOW_CORE_METRICS_SQL = _WEEKLY_SQL + f""",
+w AS (
+    SELECT *, lag(purchasers) OVER (ORDER BY event_week) AS prev_week_purchasers,
+              lag(total_revenue) OVER (ORDER BY event_week) AS prev_week_revenue,
+              lead(purchasers) OVER (ORDER BY event_week) AS next_week_purchasers,
+              lead(total_revenue) OVER (ORDER BY event_week) AS next_week_revenue
+    FROM weekly
+)
+SELECT event_week, unique_users, viewers, carters, purchasers, total_purchases, total_revenue,
+       {sql_div('total_revenue', 'total_purchases', 2)} AS avg_purchase_price,
+       prev_week_purchasers, purchasers - prev_week_purchasers AS purchaser_change,
+       {sql_pct('purchasers - prev_week_purchasers', 'prev_week_purchasers')} AS purchaser_wow_pct,
+       prev_week_revenue, total_revenue - prev_week_revenue AS revenue_change,
+       {sql_pct('total_revenue - prev_week_revenue', 'prev_week_revenue')} AS revenue_wow_pct,
+       next_week_purchasers, next_week_revenue
+FROM w ORDER BY event_week
+"""
+
+# SQL of the three-week rolling means.
+WOW_ROLLING_AVERAGES_SQL = _WEEKLY_SQL + f""",
+r AS (SELECT *, {sql_pct('purchasers', 'carters')} AS rate FROM weekly),
+w AS (
+    SELECT event_week, total_purchases, total_revenue,
+           sum(total_purchases) OVER f AS ps, count(total_purchases) OVER f AS pn,
+           sum(total_revenue) OVER f AS rs, count(total_revenue) OVER f AS rn,
+           sum(rate) OVER f AS cs, count(rate) OVER f AS cn
+    FROM r WINDOW f AS (ORDER BY event_week ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+)
+SELECT event_week, total_purchases, total_revenue,
+       {sql_div('ps', 'pn', 0)} AS rolling_3w_purchases,
+       {sql_div('rs', 'rn', 2)} AS rolling_3w_revenue,
+       {sql_div('cs', 'cn', 2)} AS rolling_3w_conv_pct
+FROM w ORDER BY event_week
+"""
+
+_TRACKED_SQL = ", ".join(f"'{c}'" for c in TRACKED_CATEGORIES)
+
+# SQL of weekly purchases and revenue of the tracked categories.
+WOW_BY_CATEGORY_SQL = CLEAN_EVENTS_SQL + f""",
+t AS (
+    SELECT event_week, category_code,
+           count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+           coalesce(sum(price) FILTER (WHERE event_type = 'purchase'), 0) AS revenue
+    FROM cp WHERE event_time IS NOT NULL AND category_code IN ({_TRACKED_SQL})
+    GROUP BY event_week, category_code
+),
+w AS (SELECT *, lag(purchases) OVER (PARTITION BY category_code ORDER BY event_week) AS prev_week_purchases FROM t)
+SELECT event_week, category_code, purchases, revenue, prev_week_purchases,
+       {sql_pct('purchases - prev_week_purchases', 'prev_week_purchases')} AS wow_pct_change
+FROM w ORDER BY event_week, category_code
+"""
+
+# SQL of weekly revenue, its running total and weekly share.
+CUMULATIVE_REVENUE_SQL = _WEEKLY_SQL + f"""
+SELECT event_week, total_revenue AS weekly_revenue,
+       sum(total_revenue) OVER (ORDER BY event_week ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+           AS cumulative_revenue,
+       {sql_pct('total_revenue', 'sum(total_revenue) OVER ()')} AS pct_of_total_revenue
+FROM weekly ORDER BY event_week
+"""
+
+# SQL of weekly cart abandonment and its change.
+WOW_CART_ABANDONMENT_SQL = _WEEKLY_SQL + f""",
+a AS (
+    SELECT event_week, carters, purchasers, carters - purchasers AS abandoned_users,
+           {sql_pct('carters - purchasers', 'carters')} AS abandon_rate_pct
+    FROM weekly
+),
+w AS (SELECT *, lag(abandon_rate_pct) OVER (ORDER BY event_week) AS prev_week_abandon_pct FROM a)
+SELECT *, abandon_rate_pct - prev_week_abandon_pct AS abandon_rate_change FROM w ORDER BY event_week
+"""
+
+# SQL of the weekly funnel and its cart-to-purchase change.
+WEEKLY_DROPOFF_TREND_SQL = _WEEKLY_SQL + f""",
+a AS (
+    SELECT event_week, viewers, carters, purchasers,
+           {sql_pct('carters', 'viewers')} AS view_to_cart_pct,
+           {sql_pct('purchasers', 'carters')} AS cart_to_purchase_pct,
+           viewers - purchasers AS total_dropoff
+    FROM weekly
+),
+w AS (SELECT *, lag(cart_to_purchase_pct) OVER (ORDER BY event_week) AS prev_week_conv_pct FROM a)
+SELECT *, cart_to_purchase_pct - prev_week_conv_pct AS wow_conv_change FROM w ORDER BY event_week
+"""

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stagewise.functions.numeric import div_round, money, pct
+from stagewise.functions.numeric import div_round, money, pct, sql_div, sql_pct
+from stagewise.operators.clean import CLEAN_EVENTS_SQL
 from stagewise.operators.activity import distinct_per, is_type
 from stagewise.operators.ranking import exact_percentiles, global_positions, tile_of
 from stagewise.schema import PURCHASE, VIEW
@@ -95,3 +96,48 @@ def revenue_concentration(cp: DataFrame, buckets: int = 10) -> DataFrame:
             "cumulative_pct"
         ),
     ).orderBy("decile")
+
+
+_BUYERS_SQL = CLEAN_EVENTS_SQL + """,
+buyers AS (
+    SELECT user_id, sum(price) FILTER (WHERE event_type = 'purchase') AS spend,
+           count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+           count(*) FILTER (WHERE event_type = 'view') AS views,
+           count(DISTINCT category_code) AS categories
+    FROM cp GROUP BY user_id HAVING count(*) FILTER (WHERE event_type = 'purchase') > 0
+)"""
+
+# SQL of buyer value segments at the 75th and 90th spend percentiles.
+HIGH_VALUE_USERS_SQL = _BUYERS_SQL + f""",
+cuts AS (
+    SELECT quantile_cont(CAST(spend AS DOUBLE), 0.75) AS p75,
+           quantile_cont(CAST(spend AS DOUBLE), 0.90) AS p90
+    FROM buyers
+),
+placed AS (
+    SELECT b.*, CASE WHEN spend >= p90 THEN '{SEGMENTS["top"]}'
+                     WHEN spend >= p75 THEN '{SEGMENTS["mid"]}'
+                     ELSE '{SEGMENTS["low"]}' END AS user_segment
+    FROM buyers b, cuts
+)
+SELECT user_segment, count(*) AS users,
+       {sql_div('sum(spend)', 'count(*)', 2)} AS avg_spend,
+       sum(spend) AS total_spend,
+       {sql_pct('sum(spend)', 'sum(sum(spend)) OVER ()')} AS pct_of_revenue,
+       {sql_div('sum(purchases)', 'count(*)', 1)} AS avg_purchases,
+       {sql_div('sum(views)', 'count(*)', 0)} AS avg_views,
+       {sql_div('sum(categories)', 'count(*)', 1)} AS avg_categories
+FROM placed GROUP BY user_segment
+"""
+
+# SQL of revenue held by each tenth of buyers ranked by spend.
+REVENUE_CONCENTRATION_SQL = _BUYERS_SQL + f""",
+tiled AS (SELECT spend, ntile(10) OVER (ORDER BY spend DESC, user_id ASC) AS decile FROM buyers),
+per AS (SELECT CAST(decile AS INTEGER) AS decile, count(*) AS users, sum(spend) AS decile_revenue
+        FROM tiled GROUP BY decile)
+SELECT decile, users, decile_revenue,
+       {sql_pct('decile_revenue', 'sum(decile_revenue) OVER ()')} AS pct_of_revenue,
+       {sql_pct('sum(decile_revenue) OVER (ORDER BY decile ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)',
+                'sum(decile_revenue) OVER ()')} AS cumulative_pct
+FROM per ORDER BY decile
+"""
