@@ -48,4 +48,5 @@ def hour_of_day(t: Column) -> Column:
 
 def day_name(dow: Column) -> Column:
     """Name of a 0 = Sunday day number; NULL for NULL."""
-    return F.element_at(F.array(*[F.lit(n) for n in DAY_NAMES]), dow + F.lit(1))
+    names = F.array(*[F.lit(n) for n in DAY_NAMES])
+    return F.when(dow.between(0, 6), F.element_at(names, dow + F.lit(1)))
