@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from oracle import duck, same_rows
 
@@ -167,3 +169,29 @@ def test_segment_reports_at_lower_thresholds(spark, sf001, duck_sf001, name, min
     assert len(got) > 0
     ok, msg = same_rows(got, want, ordered=True)
     assert ok, msg
+
+
+THRESHOLD_SQL = {
+    "dropoff_by_category": (jobs.dropoff_by_category, segments.DROPOFF_BY_CATEGORY_SQL),
+    "dropoff_by_brand": (jobs.dropoff_by_brand, segments.DROPOFF_BY_BRAND_SQL),
+    "category_performance": (jobs.category_performance, segments.CATEGORY_PERFORMANCE_SQL),
+    "brand_performance": (jobs.brand_performance, segments.BRAND_PERFORMANCE_SQL),
+    "category_quadrant": (jobs.category_quadrant, segments.CATEGORY_QUADRANT_SQL),
+    "category_efficiency": (jobs.category_efficiency, segments.CATEGORY_EFFICIENCY_SQL),
+    "brand_efficiency": (jobs.brand_efficiency, segments.BRAND_EFFICIENCY_SQL),
+}
+
+
+@pytest.fixture(scope="module")
+def duck_sf01(data_root):
+    return duck(os.path.join(data_root, "sf0.1"))
+
+
+@pytest.mark.parametrize("name", sorted(THRESHOLD_SQL))
+def test_threshold_reports_on_sf01(spark, data_root, duck_sf01, name):
+    """At sf0.1 segments pass the 1000-viewer threshold; results compared in order."""
+    job, sql = THRESHOLD_SQL[name]
+    got = job(spark, os.path.join(data_root, "sf0.1")).collect()
+    assert len(got) > 0
+    ok, msg = same_rows(got, duck_sf01.execute(sql).fetchall(), ordered=True)
+    assert ok, msg
