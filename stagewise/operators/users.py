@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from stagewise.functions.numeric import div_round, money, pct, sql_div, sql_pct
 from stagewise.operators.clean import CLEAN_EVENTS_SQL
-from stagewise.operators.activity import distinct_per, is_type
+from stagewise.operators.activity import is_type
 from stagewise.operators.ranking import exact_percentiles, global_positions, tile_of
 from stagewise.schema import PURCHASE, VIEW
+from stagewise.session import scratch_root
 
 SEGMENTS = {
     "top": "Top 10% — high value",
@@ -25,26 +26,35 @@ SEGMENTS = {
 
 
 def buyers(cp: DataFrame) -> DataFrame:
-    """One row per user with a purchase row: spend, purchases, views, categories."""
-    per_user = cp.groupBy("user_id").agg(
+    """One row per user with a purchase row: spend, purchases, views, categories.
+
+    One aggregation chain through (user, category), so the distinct
+    categories come from the group count without a second pass and join.
+    """
+    per_cat = cp.groupBy("user_id", "category_code").agg(
         F.sum(F.when(is_type(PURCHASE), F.col("price"))).alias("spend"),
         F.count_if(is_type(PURCHASE)).alias("purchases"),
         F.count_if(is_type(VIEW)).alias("views"),
     )
-    bought = per_user.filter(F.col("purchases") > 0)
-    cats = distinct_per(cp, ["user_id"], "category_code", "categories")
-    return bought.join(cats, "user_id", "left").select(
-        "user_id",
-        money("spend").alias("spend"),
-        "purchases",
-        "views",
-        F.coalesce(F.col("categories"), F.lit(0)).alias("categories"),
+    per_user = per_cat.groupBy("user_id").agg(
+        F.sum("spend").alias("spend"),
+        F.sum("purchases").alias("purchases"),
+        F.sum("views").alias("views"),
+        F.count("category_code").alias("categories"),
+    )
+    return per_user.filter(F.col("purchases") > 0).select(
+        "user_id", money("spend").alias("spend"), "purchases", "views", "categories"
     )
 
 
 def high_value_users(cp: DataFrame) -> DataFrame:
-    """Buyers split at the 90th and 75th spend percentiles, with revenue shares."""
-    b = buyers(cp)
+    """Buyers split at the 90th and 75th spend percentiles, with revenue shares.
+
+    The buyer table is checkpointed once: both the percentile ranking and
+    the segment split read it, so the events are cleaned and reduced once.
+    """
+    scratch_root(cp.sparkSession)
+    b = buyers(cp).checkpoint(eager=True)
     cuts = exact_percentiles(b, "spend", [0.75, 0.90]).select(
         F.col("p0").alias("p75"), F.col("p1").alias("p90")
     )
