@@ -97,17 +97,35 @@ def exact_percentiles(
     fractions: Sequence[float],
     scale: int = 2,
     partitions: int | None = None,
+    by: Sequence[str] = (),
+    weight: str | None = None,
 ) -> DataFrame:
-    """One row of exact continuous percentiles (linear interpolation).
-
-    Equal values are first folded into (value, count) pairs, so the ordered
-    table has one row per distinct value. Column ``p<k>`` holds the
-    percentile for ``fractions[k]`` as an exact decimal, unrounded.
+    """Exact continuous percentiles (linear interpolation), per ``by`` group.
+
+    Equal values are first folded into (group, value, count) rows, so the
+    ordered table has one row per distinct value of each group. Rows are
+    ordered by group then value; a group's percentiles are found from the
+    span of global positions it covers, so no group is gathered into one
+    task. Column ``p<k>`` holds the percentile for ``fractions[k]`` as an
+    exact decimal, unrounded. With ``weight`` each input row stands for
+    that many equal values, so a table of value counts can be passed as
+    is. Without ``by`` the result is one row (NULLs when there is no
+    value); with ``by`` one row per group with a value and a non-NULL key.
     """
-    values = df.select(F.col(value).alias("v")).filter(F.col("v").isNotNull())
-    freq = values.groupBy("v").agg(F.count("*").alias("cnt"))
-    ranked = global_positions(freq, [F.col("v").asc()], F.col("cnt"), partitions)
-    total = ranked.agg(F.coalesce(F.max("pos_end"), F.lit(0)).alias("n"))
+    by = list(by)
+    w = F.col(weight) if weight is not None else F.lit(1)
+    values = df.select(*by, F.col(value).alias("v"), w.cast(T.LongType()).alias("w")).filter(
+        F.col("v").isNotNull()
+    )
+    freq = values.groupBy(*by, "v").agg(F.sum("w").alias("cnt")).filter(F.col("cnt") > 0)
+    order = [F.col(b).asc() for b in by] + [F.col("v").asc()]
+    ranked = global_positions(freq, order, F.col("cnt"), partitions)
+    spans = ranked.groupBy(*by).agg(
+        F.coalesce(F.min("pos_start"), F.lit(1)).alias("first_pos"),
+        (F.coalesce(F.max("pos_end"), F.lit(0)) - F.coalesce(F.min("pos_start"), F.lit(1)) + 1).alias(
+            "n"
+        ),
+    )
     targets = []
     for k, f in enumerate(fractions):
         h = F.lit(Decimal(str(f))) * (F.col("n") - 1)
@@ -116,26 +134,30 @@ def exact_percentiles(
             F.floor(h).alias(f"lo{k}"),
             F.ceil(h).alias(f"hi{k}"),
         ]
-    picks = total.select("n", *targets)
-    joined = ranked.crossJoin(F.broadcast(picks))
+    picks = spans.select(*by, "first_pos", "n", *targets)
+    if by:
+        # One row per group; adaptive execution broadcasts it when small.
+        joined = ranked.join(picks, by)
+    else:
+        joined = ranked.crossJoin(F.broadcast(picks))
+
+    def covers(end: str, k: int):
+        idx = F.col("first_pos") + F.col(f"{end}{k}")
+        return (F.col("pos_start") <= idx) & (idx <= F.col("pos_end"))
+
     aggs = []
+    cond = F.lit(False)
     for k in range(len(fractions)):
         for end in ("lo", "hi"):
-            idx = F.col(f"{end}{k}") + 1
-            covers = (F.col("pos_start") <= idx) & (idx <= F.col("pos_end"))
-            aggs.append(F.max(F.when(covers, F.col("v"))).alias(f"{end}v{k}"))
+            aggs.append(F.max(F.when(covers(end, k), F.col("v"))).alias(f"{end}v{k}"))
+            cond = cond | covers(end, k)
         aggs.append(F.first(f"h{k}").alias(f"h{k}"))
         aggs.append(F.first(f"lo{k}").alias(f"lo{k}"))
-    cond = F.lit(False)
-    for k in range(len(fractions)):
-        for end in ("lo", "hi"):
-            idx = F.col(f"{end}{k}") + 1
-            cond = cond | ((F.col("pos_start") <= idx) & (idx <= F.col("pos_end")))
-    found = joined.filter(cond).agg(*aggs)
+    found = joined.filter(cond).groupBy(*by).agg(*aggs)
     outs = []
     for k in range(len(fractions)):
         lo_v = F.col(f"lov{k}").cast(T.DecimalType(24, scale))
         hi_v = F.col(f"hiv{k}").cast(T.DecimalType(24, scale))
         frac = (F.col(f"h{k}") - F.col(f"lo{k}")).cast(T.DecimalType(24, 10))
         outs.append((lo_v + frac * (hi_v - lo_v)).alias(f"p{k}"))
-    return found.select(*outs)
+    return found.select(*by, *outs)

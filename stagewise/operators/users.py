@@ -16,7 +16,7 @@ from stagewise.operators.clean import CLEAN_EVENTS_SQL
 from stagewise.operators.activity import is_type
 from stagewise.operators.ranking import exact_percentiles, global_positions, tile_of
 from stagewise.schema import PURCHASE, VIEW
-from stagewise.session import scratch_root
+from stagewise.session import checkpointed
 
 SEGMENTS = {
     "top": "Top 10% — high value",
@@ -53,8 +53,7 @@ def high_value_users(cp: DataFrame) -> DataFrame:
     The buyer table is checkpointed once: both the percentile ranking and
     the segment split read it, so the events are cleaned and reduced once.
     """
-    scratch_root(cp.sparkSession)
-    b = buyers(cp).checkpoint(eager=True)
+    b = checkpointed(buyers(cp))
     cuts = exact_percentiles(b, "spend", [0.75, 0.90]).select(
         F.col("p0").alias("p75"), F.col("p1").alias("p90")
     )

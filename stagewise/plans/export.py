@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagewise.operators import clean, funnel, segments, trends, users
+from stagewise.session import checkpointed
 from stagewise.sources import tables
 
 # Report name -> function of (clean table, clean-priced rows).
@@ -51,7 +52,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def export_reports(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write every report under ``out_dir``; returns (report, path, rows) per file."""
-    c = clean.clean_events(tables.event_log(spark, data_dir)).checkpoint(eager=True)
+    c = checkpointed(clean.clean_events(tables.event_log(spark, data_dir)))
     cp = clean.clean_priced(c)
     written = []
     for name, build in REPORTS.items():

@@ -21,13 +21,15 @@ from stagewise.operators import (
     outliers,
     profile,
     quality,
+    retention,
     segments,
+    sessions,
     trends,
     users,
 )
 from stagewise.operators.shoppers import clean_shoppers as _clean_shoppers
 from stagewise.plans import summaries
-from stagewise.session import new_scratch_dir
+from stagewise.session import checkpointed, new_scratch_dir
 from stagewise.sources import tables, text_load
 
 
@@ -45,7 +47,7 @@ def _cp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _materialised_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table checkpointed once, for jobs that read it many times."""
-    return _clean(spark, data_dir).checkpoint(eager=True)
+    return checkpointed(_clean(spark, data_dir))
 
 
 # --- loading -----------------------------------------------------------------
@@ -359,6 +361,18 @@ def channel_roi_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def funnel_ordered_by_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sessions.ordered_session_funnel(_cp(spark, data_dir))
+
+
+def session_duration_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sessions.session_duration_by_outcome(_cp(spark, data_dir), tables.visits(spark, data_dir))
+
+
+def brand_repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.brand_repeat_purchase_rate(_cp(spark, data_dir))
+
+
 def clean_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _clean_shoppers(tables.shoppers(spark, data_dir))
 

@@ -16,7 +16,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -81,3 +81,14 @@ def scratch_root(spark: SparkSession) -> str:
 def new_scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unused folder name under the scratch root for one run."""
     return os.path.join(scratch_root(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written once to the scratch root and read back, lineage cut.
+
+    The scratch root is resolved first, so the write goes to the folder the
+    cluster names in ``spark.checkpoint.dir`` (or a local session's own
+    folder) rather than failing for want of a checkpoint folder.
+    """
+    scratch_root(df.sparkSession)
+    return df.checkpoint(eager=True)

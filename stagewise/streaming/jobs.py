@@ -27,7 +27,7 @@ from stagewise.operators import clean
 from stagewise.operators.activity import segment_funnel
 from stagewise.functions.numeric import money
 from stagewise.schema import EVENT_SCHEMA, EVENT_TEXT_SCHEMA
-from stagewise.session import new_scratch_dir
+from stagewise.session import checkpointed, new_scratch_dir
 from stagewise.sources import tables, text_load
 from stagewise.streaming import merge
 
@@ -47,7 +47,7 @@ def ingest_text_stream(stream: DataFrame, out_dir: str, checkpoint_dir: str):
     """Start the typed ingest of a stream of text lines; returns the query."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = text_load.with_parse(batch).checkpoint(eager=True)
+        parsed = checkpointed(text_load.with_parse(batch))
         text_load.good_lines(parsed).write.mode("overwrite").parquet(
             os.path.join(out_dir, "events", f"batch={batch_id}")
         )
@@ -85,7 +85,7 @@ def clean_stream(stream: DataFrame, table_path: str, checkpoint_dir: str, weekly
     """Start merging a raw event stream into the clean table; returns the query."""
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.checkpoint(eager=True)
+        batch = checkpointed(batch)
         merge.merge_into_clean(batch, table_path)
         if weekly_path is not None:
             refresh_weeks(batch, table_path, weekly_path)
@@ -149,7 +149,7 @@ def refresh_weeks(batch: DataFrame, table_path: str, weekly_path: str) -> None:
     days = [w + dt.timedelta(days=i) for w in weeks for i in range(7)]
     table = spark.read.parquet(table_path)
     rows = table.filter(F.col(merge.PARTITION).isin(*days))
-    fresh = weekly_funnel(clean.clean_priced(rows)).checkpoint(eager=True)
+    fresh = checkpointed(weekly_funnel(clean.clean_priced(rows)))
     (
         fresh.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

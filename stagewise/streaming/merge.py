@@ -22,6 +22,7 @@ from pyspark.errors import AnalysisException
 from stagewise.functions import calendar as cal
 from stagewise.operators import clean
 from stagewise.schema import CLEAN_COLUMNS, EVENT_COLUMNS
+from stagewise.session import checkpointed
 
 PARTITION = "event_date"
 
@@ -47,7 +48,7 @@ def merge_into_clean(new_raw: DataFrame, table_path: str) -> None:
         merged = clean.derive_columns(clean.remove_repeats(incoming))
         merged.write.mode("overwrite").partitionBy(PARTITION).parquet(table_path)
         return
-    incoming = incoming.checkpoint(eager=True)
+    incoming = checkpointed(incoming)
     day = cal.event_date(cal.utc_wall_clock(F.col("event_time"), spark))
     touched_days = [r[0] for r in incoming.select(day).distinct().collect()]
     current = spark.read.parquet(table_path)
@@ -57,7 +58,7 @@ def merge_into_clean(new_raw: DataFrame, table_path: str) -> None:
         in_touched = in_touched | F.col(PARTITION).isNull()
     existing = current.filter(in_touched).select(*EVENT_COLUMNS)
     merged = clean.derive_columns(clean.remove_repeats(existing.unionByName(incoming)))
-    merged = merged.checkpoint(eager=True)
+    merged = checkpointed(merged)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -14,7 +14,9 @@ from stagewise.operators import (
     outliers,
     profile,
     quality,
+    retention,
     segments,
+    sessions,
     shoppers,
     trends,
     users,
@@ -99,6 +101,18 @@ CASES = {
     ),
     "channel_roi_weekly": (jobs.channel_roi_weekly, attribution.CHANNEL_ROI_WEEKLY_SQL),
     "clean_shoppers": (jobs.clean_shoppers, shoppers.CLEAN_SHOPPERS_SQL),
+    "funnel_ordered_by_session": (
+        jobs.funnel_ordered_by_session,
+        sessions.ORDERED_SESSION_FUNNEL_SQL,
+    ),
+    "session_duration_by_outcome": (
+        jobs.session_duration_by_outcome,
+        sessions.SESSION_DURATION_BY_OUTCOME_SQL,
+    ),
+    "brand_repeat_purchase_rate": (
+        jobs.brand_repeat_purchase_rate,
+        retention.BRAND_REPEAT_PURCHASE_RATE_SQL,
+    ),
 }
 
 
