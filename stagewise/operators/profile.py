@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from stagewise.functions.numeric import div_round, pct, sql_div, sql_pct
 from stagewise.operators.clean import CLEAN_EVENTS_SQL
-from stagewise.schema import DATE_COLUMNS, PERIOD_END, PERIOD_START, PURCHASE
+from stagewise.schema import DATE_COLUMNS, EVENT_KEY, PERIOD_END, PERIOD_START, PURCHASE
 
 
 def _months_of_period() -> list[tuple[str, dt.datetime, dt.datetime]]:
@@ -150,6 +150,54 @@ def week_distribution(clean: DataFrame) -> DataFrame:
     ).orderBy("event_week")
 
 
+# Columns shown by the two samples of derived columns.
+DATE_SAMPLE_COLUMNS = [
+    "event_time", "event_date", "event_week", "event_month", "day_of_week", "hour_of_day",
+    "is_weekend", "is_spillover",
+]
+LABEL_SAMPLE_COLUMNS = [
+    "event_type", "funnel_stage", "price", "price_tier", "day_of_week", "day_name", "event_week",
+    "month_name",
+]
+
+
+def _event_order():
+    """A total order of clean events: the event key, missing values first."""
+    return [F.col(c).asc_nulls_first() for c in EVENT_KEY]
+
+
+def derived_date_sample(clean: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` earliest events with their derived date columns.
+
+    A top-``n`` by the event key: each task keeps its own ``n`` best rows
+    and only those are merged. The earliest rows include the events before
+    the period, so the spill-over flag shows both values.
+    """
+    return clean.orderBy(*_event_order()).select(*DATE_SAMPLE_COLUMNS).limit(n)
+
+
+def derived_label_sample(clean: DataFrame) -> DataFrame:
+    """The earliest event of every (funnel stage, price tier) pair, showing
+    each stage and tier label with the day and month labels beside it.
+
+    One aggregation keeps the minimum of (event key, shown columns) per
+    pair, folded per task before the shuffle, so a pair holding most of
+    the rows costs no more than a small one.
+    """
+    # Struct comparison orders missing fields first, like _event_order.
+    key = [F.col(c) for c in EVENT_KEY]
+    payload = [F.col(c) for c in LABEL_SAMPLE_COLUMNS if c not in ("funnel_stage", "price_tier")]
+    first = clean.groupBy("funnel_stage", "price_tier").agg(
+        F.min(F.struct(*key, F.struct(*payload).alias("shown"))).alias("first")
+    )
+    shown = {c: F.col(f"first.shown.{c}") for c in LABEL_SAMPLE_COLUMNS}
+    shown["funnel_stage"] = F.col("funnel_stage")
+    shown["price_tier"] = F.col("price_tier")
+    return first.select(*[shown[c].alias(c) for c in LABEL_SAMPLE_COLUMNS]).orderBy(
+        "funnel_stage", "price_tier"
+    )
+
+
 def boundary_day_check(
     clean: DataFrame, lo: dt.date = dt.date(2019, 11, 2), hi: dt.date = dt.date(2019, 11, 4)
 ) -> DataFrame:
@@ -315,3 +363,21 @@ SELECT event_week, month_name,
        count(DISTINCT user_id) AS unique_users
 FROM clean WHERE event_time IS NOT NULL GROUP BY event_week, month_name
 """
+
+DERIVED_DATE_SAMPLE_SQL = CLEAN_EVENTS_SQL + f"""
+SELECT {", ".join(DATE_SAMPLE_COLUMNS)} FROM clean
+ORDER BY {", ".join(f"{c} ASC NULLS FIRST" for c in EVENT_KEY)}
+LIMIT 10
+"""
+
+DERIVED_LABEL_SAMPLE_SQL = CLEAN_EVENTS_SQL + f""",
+ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY funnel_stage, price_tier
+        ORDER BY {", ".join(f"{c} ASC NULLS FIRST" for c in EVENT_KEY)}
+    ) AS k
+    FROM clean
+)
+SELECT {", ".join(LABEL_SAMPLE_COLUMNS)} FROM ranked WHERE k = 1
+ORDER BY funnel_stage, price_tier
+"""

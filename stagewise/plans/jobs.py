@@ -99,6 +99,14 @@ def clean_event_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.read_clean_table(spark, path)
 
 
+def derived_date_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.derived_date_sample(_clean(spark, data_dir))
+
+
+def derived_label_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.derived_label_sample(_clean(spark, data_dir))
+
+
 def null_audit_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.null_audit(_raw(spark, data_dir))
 

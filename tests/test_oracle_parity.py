@@ -113,6 +113,8 @@ CASES = {
         jobs.brand_repeat_purchase_rate,
         retention.BRAND_REPEAT_PURCHASE_RATE_SQL,
     ),
+    "derived_date_sample": (jobs.derived_date_sample, profile.DERIVED_DATE_SAMPLE_SQL),
+    "derived_label_sample": (jobs.derived_label_sample, profile.DERIVED_LABEL_SAMPLE_SQL),
 }
 
 
