@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 
 from stagewise.functions.numeric import div_round, pct, sql_div, sql_pct
 from stagewise.operators.activity import is_type
+from stagewise.operators.attribution import UNATTRIBUTED
 from stagewise.operators.clean import CLEAN_EVENTS_SQL
 from stagewise.operators.ranking import exact_percentiles
 from stagewise.schema import CART, PURCHASE, VIEW
@@ -133,43 +134,103 @@ def session_outcome(cp: DataFrame) -> DataFrame:
     return per_session.select("user_session", outcome.alias("outcome"))
 
 
+def seconds_summary(freq: DataFrame, group: str, value: str) -> DataFrame:
+    """Per group: rows, rows with a value, and the mean, exact median and
+    90th percentile of ``value``, from a table of (group, value, n) counts.
+
+    The count table is checkpointed once and read by both the means and
+    the percentiles; it has one row per distinct value of each group.
+    """
+    freq = checkpointed(freq)
+    v = F.col(value)
+    stats = freq.groupBy(group).agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(v.isNotNull(), F.col("n"))).alias("valued"),
+        F.sum(v.cast(T.LongType()) * F.col("n")).alias("total"),
+    )
+    pcts = exact_percentiles(freq, value, [0.5, 0.9], scale=0, by=[group], weight="n")
+    return stats.join(pcts, group, "left").select(
+        group,
+        "rows",
+        F.coalesce(F.col("valued"), F.lit(0)).alias("valued"),
+        div_round("total", "valued", 1).alias("mean"),
+        F.round(F.col("p0"), 1).cast(T.DecimalType(18, 1)).alias("median"),
+        F.round(F.col("p1"), 1).cast(T.DecimalType(18, 1)).alias("p90"),
+    )
+
+
 def session_duration_by_outcome(cp: DataFrame, visits: DataFrame) -> DataFrame:
     """Per outcome: sessions, sessions with a known length, and the mean,
     median and 90th percentile of ``visits.session_duration_sec``.
 
     Sessions without a visit row or without a length count in ``sessions``
     only. The median is exact and robust to the bot sessions that last
-    days; the mean is not. The (outcome, length) counts are small (one row
-    per distinct length) and are checkpointed once, then both the means
-    and the exact percentiles are read from them.
+    days; the mean is not.
     """
     lengths = visits.select("user_session", "session_duration_sec")
     timed = session_outcome(cp).join(lengths, "user_session", "left")
-    freq = checkpointed(
-        timed.groupBy("outcome", "session_duration_sec").agg(F.count("*").alias("n"))
-    )
-    dur = F.col("session_duration_sec")
-    stats = freq.groupBy("outcome").agg(
-        F.sum("n").alias("sessions"),
-        F.sum(F.when(dur.isNotNull(), F.col("n"))).alias("timed_sessions"),
-        F.sum(dur.cast(T.LongType()) * F.col("n")).alias("total_sec"),
-    )
-    pcts = exact_percentiles(
-        freq, "session_duration_sec", [0.5, 0.9], scale=0, by=["outcome"], weight="n"
-    )
-    joined = stats.join(pcts, "outcome", "left")
-    return joined.select(
+    freq = timed.groupBy("outcome", "session_duration_sec").agg(F.count("*").alias("n"))
+    summary = seconds_summary(freq, "outcome", "session_duration_sec")
+    return summary.select(
         "outcome",
-        "sessions",
-        F.coalesce(F.col("timed_sessions"), F.lit(0)).alias("timed_sessions"),
-        div_round("total_sec", "timed_sessions", 1).alias("avg_duration_sec"),
-        F.round(F.col("p0"), 1).cast(T.DecimalType(18, 1)).alias("median_duration_sec"),
-        F.round(F.col("p1"), 1).cast(T.DecimalType(18, 1)).alias("p90_duration_sec"),
+        F.col("rows").alias("sessions"),
+        F.col("valued").alias("timed_sessions"),
+        F.col("mean").alias("avg_duration_sec"),
+        F.col("median").alias("median_duration_sec"),
+        F.col("p90").alias("p90_duration_sec"),
         # The window spans the three outcome rows only.
-        pct("sessions", F.sum("sessions").over(Window.partitionBy())).alias("pct_of_sessions"),
+        pct("rows", F.sum("rows").over(Window.partitionBy())).alias("pct_of_sessions"),
     ).orderBy(F.desc("sessions"), "outcome")
 
 
+def view_to_purchase_seconds(cp: DataFrame) -> DataFrame:
+    """Per session that bought after viewing: seconds from its first view to
+    its first purchase at or after that view.
+
+    One aggregation gives each session's first view; the purchase rows
+    (few next to views) are joined to it on the session key and the first
+    purchase not before the view is kept per session.
+    """
+    first_view = (
+        cp.groupBy("user_session")
+        .agg(F.min(_time_of(VIEW)).alias("first_view"))
+        .filter(F.col("first_view").isNotNull())
+    )
+    purchases = cp.filter(is_type(PURCHASE) & F.col("event_time").isNotNull()).select(
+        "user_session", F.col("event_time").alias("purchase_time")
+    )
+    after = purchases.join(first_view, "user_session").filter(
+        F.col("purchase_time") >= F.col("first_view")
+    )
+    first_buy = after.groupBy("user_session").agg(
+        F.min("first_view").alias("first_view"), F.min("purchase_time").alias("first_purchase")
+    )
+    return first_buy.select(
+        "user_session",
+        (F.unix_timestamp("first_purchase") - F.unix_timestamp("first_view")).alias("seconds"),
+    )
+
+
+def time_to_purchase_by_source(cp: DataFrame, visits: DataFrame) -> DataFrame:
+    """Per traffic source of the session: sessions that bought after a view,
+    and the mean, exact median and 90th percentile of seconds from first
+    view to first purchase. Sessions without a visit row or source are
+    ``unattributed``."""
+    sources = visits.select("user_session", "traffic_source")
+    timed = view_to_purchase_seconds(cp).join(sources, "user_session", "left").withColumn(
+        "traffic_source", F.coalesce(F.col("traffic_source"), F.lit(UNATTRIBUTED))
+    )
+    freq = timed.groupBy("traffic_source", "seconds").agg(F.count("*").alias("n"))
+    summary = seconds_summary(freq, "traffic_source", "seconds")
+    return summary.select(
+        "traffic_source",
+        F.col("rows").alias("buying_sessions"),
+        F.col("mean").alias("avg_seconds"),
+        F.col("median").alias("median_seconds"),
+        F.col("p90").alias("p90_seconds"),
+    ).orderBy(F.desc("buying_sessions"), "traffic_source")
+
+
 # SQL of the ordered session funnel over a relation named event_log.
 ORDERED_SESSION_FUNNEL_SQL = CLEAN_EVENTS_SQL + f""",
 per_session AS (
@@ -241,3 +302,28 @@ SELECT outcome, sessions, timed_sessions,
        {sql_pct("sessions", "sum(sessions) OVER ()")} AS pct_of_sessions
 FROM per_outcome ORDER BY sessions DESC, outcome
 """
+
+# SQL of time from first view to first purchase by traffic source, over
+# relations event_log and visits.
+TIME_TO_PURCHASE_BY_SOURCE_SQL = CLEAN_EVENTS_SQL + f""",
+first_view AS (
+    SELECT user_session, min(event_time) AS first_view
+    FROM cp WHERE event_type = '{VIEW}' AND event_time IS NOT NULL GROUP BY user_session
+),
+first_buy AS (
+    SELECT f.user_session,
+           epoch(min(c.event_time)) - epoch(min(f.first_view)) AS seconds
+    FROM first_view f JOIN cp c ON c.user_session = f.user_session
+    WHERE c.event_type = '{PURCHASE}' AND c.event_time >= f.first_view
+    GROUP BY f.user_session
+),
+timed AS (
+    SELECT coalesce(v.traffic_source, '{UNATTRIBUTED}') AS traffic_source, b.seconds
+    FROM first_buy b LEFT JOIN visits v ON v.user_session = b.user_session
+)
+SELECT traffic_source, count(*) AS buying_sessions,
+       {sql_div("sum(seconds)", "count(seconds)", 1)} AS avg_seconds,
+       round(CAST(quantile_cont(seconds, 0.5) AS DECIMAL(38, 8)), 1) AS median_seconds,
+       round(CAST(quantile_cont(seconds, 0.9) AS DECIMAL(38, 8)), 1) AS p90_seconds
+FROM timed GROUP BY traffic_source ORDER BY buying_sessions DESC, traffic_source
+"""

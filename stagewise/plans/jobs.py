@@ -377,6 +377,10 @@ def session_duration_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame
     return sessions.session_duration_by_outcome(_cp(spark, data_dir), tables.visits(spark, data_dir))
 
 
+def time_to_purchase_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sessions.time_to_purchase_by_source(_cp(spark, data_dir), tables.visits(spark, data_dir))
+
+
 def brand_repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.brand_repeat_purchase_rate(_cp(spark, data_dir))
 

@@ -115,6 +115,10 @@ CASES = {
     ),
     "derived_date_sample": (jobs.derived_date_sample, profile.DERIVED_DATE_SAMPLE_SQL),
     "derived_label_sample": (jobs.derived_label_sample, profile.DERIVED_LABEL_SAMPLE_SQL),
+    "time_to_purchase_by_source": (
+        jobs.time_to_purchase_by_source,
+        sessions.TIME_TO_PURCHASE_BY_SOURCE_SQL,
+    ),
 }
 
 

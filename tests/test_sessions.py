@@ -1,5 +1,5 @@
-"""Ordered session funnel, session length by outcome and brand repeat
-purchase on hand-made rows, checked against brute force."""
+"""Ordered session funnel, session length by outcome, time to purchase and
+brand repeat purchase on hand-made rows, checked against brute force."""
 
 from __future__ import annotations
 
@@ -203,3 +203,26 @@ def test_brand_repeat_purchase(spark):
         ("acme", 2, 1, Decimal("50.00"), 4, Decimal("40.00")),
         ("beta", 1, 0, Decimal("0.00"), 1, Decimal("5.50")),
     ]
+
+
+def test_view_to_purchase_seconds(spark):
+    rows = [
+        # A purchase before the first view does not count; the first one after it does.
+        _event("a", "purchase", 0), _event("a", "view", 2), _event("a", "purchase", 5),
+        _event("a", "purchase", 9, product=2),
+        # Bought in the same second as the view.
+        _event("b", "view", 3), _event("b", "purchase", 3),
+        # Only a purchase before the view: not a buying session.
+        _event("c", "purchase", 0), _event("c", "view", 4),
+        # No view at all.
+        _event("d", "purchase", 1),
+    ]
+    got = {r["user_session"]: r["seconds"]
+           for r in sessions.view_to_purchase_seconds(_cp(spark, rows)).collect()}
+    assert got == {"a": 180, "b": 0}
+    visits = spark.createDataFrame([("a", 1, "email", "mobile", 10, None)], VISITS_SCHEMA)
+    by_source = [tuple(r) for r in sessions.time_to_purchase_by_source(_cp(spark, rows), visits).collect()]
+    assert by_source == [
+        ("email", 1, Decimal("180.0"), Decimal("180.0"), Decimal("180.0")),
+        ("unattributed", 1, Decimal("0.0"), Decimal("0.0"), Decimal("0.0")),
+    ]
