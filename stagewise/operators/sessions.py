@@ -1,4 +1,5 @@
-"""Session reports: the time-ordered funnel and session length by outcome.
+"""Session reports: the time-ordered funnel, session length by outcome and
+time from first view to first purchase.
 
 The seven-stage funnel counts a unit at a stage when it has the stage's
 rows at all. Within one session the order matters too: a session that

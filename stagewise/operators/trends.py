@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from stagewise.functions.numeric import div_round, money, pct, sql_div, sql_pct
 from stagewise.operators.clean import CLEAN_EVENTS_SQL
 from stagewise.operators.activity import segment_funnel
+from stagewise.schema import PURCHASE
 
 # Categories followed in the weekly category report, as exact category_code text.
 TRACKED_CATEGORIES = [
@@ -176,6 +177,41 @@ def weekly_dropoff_trend(cp: DataFrame) -> DataFrame:
     ).orderBy("event_week")
 
 
+def weekly_new_vs_returning(cp: DataFrame) -> DataFrame:
+    """Per week: users first seen that week (new) against users seen in an
+    earlier week (returning), with each group's purchasers and purchase rate.
+
+    The rows are first reduced to one row per (user, week) with partial
+    aggregation, so a very active user is folded before the shuffle. The
+    first week of a user is then a window over that user's weeks only,
+    at most one row per week of the data, never over the user's events.
+    """
+    timed = cp.filter(F.col("event_time").isNotNull())
+    per_user_week = timed.groupBy("user_id", "event_week").agg(
+        (F.count_if(F.col("event_type") == PURCHASE) > 0).alias("bought")
+    )
+    first_week = F.min("event_week").over(Window.partitionBy("user_id"))
+    marked = per_user_week.withColumn("is_new", F.col("event_week") == first_week)
+    per_week = marked.groupBy("event_week").agg(
+        F.count_if(F.col("is_new")).alias("new_users"),
+        F.count_if(~F.col("is_new")).alias("returning_users"),
+        F.count_if(F.col("is_new") & F.col("bought")).alias("new_purchasers"),
+        F.count_if(~F.col("is_new") & F.col("bought")).alias("returning_purchasers"),
+    )
+    return per_week.select(
+        "event_week",
+        "new_users",
+        "returning_users",
+        pct("returning_users", F.col("new_users") + F.col("returning_users")).alias(
+            "returning_share_pct"
+        ),
+        "new_purchasers",
+        "returning_purchasers",
+        pct("new_purchasers", "new_users").alias("new_purchase_rate_pct"),
+        pct("returning_purchasers", "returning_users").alias("returning_purchase_rate_pct"),
+    ).orderBy("event_week")
+
+
 _WEEKLY_SQL = CLEAN_EVENTS_SQL + """,
 per_user AS (
     SELECT event_week, user_id,
@@ -279,3 +315,29 @@ a AS (
 w AS (SELECT *, lag(cart_to_purchase_pct) OVER (ORDER BY event_week) AS prev_week_conv_pct FROM a)
 SELECT *, cart_to_purchase_pct - prev_week_conv_pct AS wow_conv_change FROM w ORDER BY event_week
 """
+
+# SQL of new and returning users per week over a relation named event_log.
+WEEKLY_NEW_VS_RETURNING_SQL = CLEAN_EVENTS_SQL + f""",
+per_user_week AS (
+    SELECT user_id, event_week, bool_or(event_type = '{PURCHASE}') AS bought
+    FROM cp WHERE event_time IS NOT NULL GROUP BY user_id, event_week
+),
+marked AS (
+    SELECT *, event_week = min(event_week) OVER (PARTITION BY user_id) AS is_new
+    FROM per_user_week
+),
+per_week AS (
+    SELECT event_week,
+           count(*) FILTER (WHERE is_new) AS new_users,
+           count(*) FILTER (WHERE NOT is_new) AS returning_users,
+           count(*) FILTER (WHERE is_new AND bought) AS new_purchasers,
+           count(*) FILTER (WHERE NOT is_new AND bought) AS returning_purchasers
+    FROM marked GROUP BY event_week
+)
+SELECT event_week, new_users, returning_users,
+       {sql_pct("returning_users", "new_users + returning_users")} AS returning_share_pct,
+       new_purchasers, returning_purchasers,
+       {sql_pct("new_purchasers", "new_users")} AS new_purchase_rate_pct,
+       {sql_pct("returning_purchasers", "returning_users")} AS returning_purchase_rate_pct
+FROM per_week ORDER BY event_week
+"""

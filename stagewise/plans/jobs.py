@@ -381,6 +381,10 @@ def time_to_purchase_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.time_to_purchase_by_source(_cp(spark, data_dir), tables.visits(spark, data_dir))
 
 
+def weekly_new_vs_returning(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.weekly_new_vs_returning(_cp(spark, data_dir))
+
+
 def brand_repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.brand_repeat_purchase_rate(_cp(spark, data_dir))
 

@@ -119,6 +119,7 @@ CASES = {
         jobs.time_to_purchase_by_source,
         sessions.TIME_TO_PURCHASE_BY_SOURCE_SQL,
     ),
+    "weekly_new_vs_returning": (jobs.weekly_new_vs_returning, trends.WEEKLY_NEW_VS_RETURNING_SQL),
 }
 
 
