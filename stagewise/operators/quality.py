@@ -107,12 +107,13 @@ def duplicate_preview(raw: DataFrame, rows: int = 20) -> DataFrame:
     """Up to ``rows`` surplus copies (copy number 2 and up) of repeated events.
 
     Copy numbers are generated from each group's size, so no window has to
-    sort the raw rows; the limit is the purpose of this report.
+    sort the raw rows; the limit is the purpose of this report. A group
+    generates at most ``rows`` copy numbers, all a preview can show, so a
+    group repeated billions of times costs no more than a small one.
     """
     dupes = repeat_groups(raw).filter(F.col("n") > 1)
-    surplus = dupes.select(
-        *EVENT_KEY, F.explode(F.sequence(F.lit(2), F.col("n").cast("int"))).alias("row_num")
-    )
+    last = F.least(F.col("n"), F.lit(rows + 1)).cast("int")
+    surplus = dupes.select(*EVENT_KEY, F.explode(F.sequence(F.lit(2), last)).alias("row_num"))
     return surplus.select(*EVENT_KEY, F.col("row_num").cast(T.IntegerType())).limit(rows)
 
 

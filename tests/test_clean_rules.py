@@ -68,3 +68,19 @@ def test_funnel_counts_on_hand_rows(spark):
     overall = funnel.overall_conversion(clean.clean_events(_rows(spark, rows))).first()
     assert (overall["total_users"], overall["users_who_carted"], overall["users_who_purchased"]) \
         == (2, 1, 0)
+
+
+def test_duplicate_preview_lists_surplus_copies(spark):
+    from stagewise.operators import quality
+
+    rows = [(T0, "view", 1, 10, "x", "b", Decimal("1.00"), 7, "s")] * 5
+    rows += [(T0, "cart", 2, 10, "x", "b", Decimal("1.00"), 7, "s")] * 2
+    rows += [(T0, "purchase", 3, 10, "x", "b", Decimal("1.00"), 7, "s")]
+    # Rows without a session are not repeats of anything.
+    rows += [(T0, "view", 4, 10, "x", "b", Decimal("1.00"), 7, None)] * 3
+    raw = _rows(spark, rows)
+    every = sorted((r["product_id"], r["row_num"]) for r in quality.duplicate_preview(raw, 20).collect())
+    assert every == [(1, 2), (1, 3), (1, 4), (1, 5), (2, 2)]
+    few = quality.duplicate_preview(raw, 2).collect()
+    assert len(few) == 2
+    assert all((r["product_id"], r["row_num"]) in every for r in few)
