@@ -51,7 +51,11 @@ def weekly_base(cp: DataFrame) -> DataFrame:
 
 def wow_core_metrics(cp: DataFrame) -> DataFrame:
     """Weekly metrics with changes against the previous week and the next week's values."""
-    w = weekly_base(cp)
+    return core_changes(weekly_base(cp))
+
+
+def core_changes(w: DataFrame) -> DataFrame:
+    """The window layer of ``wow_core_metrics`` over a per-week base table."""
     prev_p = F.lag("purchasers").over(_by_week())
     prev_r = F.lag("total_revenue").over(_by_week())
     out = w.select(
@@ -87,7 +91,12 @@ def wow_core_metrics(cp: DataFrame) -> DataFrame:
 
 def wow_rolling_averages(cp: DataFrame, weeks: int = 3) -> DataFrame:
     """Rolling means over this and the previous ``weeks - 1`` present weeks."""
-    w = weekly_base(cp).withColumn("rate", pct("purchasers", "carters"))
+    return rolling_means(weekly_base(cp), weeks)
+
+
+def rolling_means(base: DataFrame, weeks: int = 3) -> DataFrame:
+    """The window layer of ``wow_rolling_averages`` over a per-week base table."""
+    w = base.withColumn("rate", pct("purchasers", "carters"))
     frame = _by_week().rowsBetween(-(weeks - 1), Window.currentRow)
     rolled = w.select(
         "event_week",
@@ -131,7 +140,11 @@ def wow_by_category(cp: DataFrame, categories: Sequence[str] = TRACKED_CATEGORIE
 
 def cumulative_revenue(cp: DataFrame) -> DataFrame:
     """Weekly revenue, running total and share of all revenue."""
-    w = weekly_base(cp)
+    return running_revenue(weekly_base(cp))
+
+
+def running_revenue(w: DataFrame) -> DataFrame:
+    """The window layer of ``cumulative_revenue`` over a per-week base table."""
     running = _by_week().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return w.select(
         "event_week",
@@ -145,7 +158,12 @@ def cumulative_revenue(cp: DataFrame) -> DataFrame:
 
 def wow_cart_abandonment(cp: DataFrame) -> DataFrame:
     """Weekly carters minus purchasers and its rate against the previous week."""
-    w = weekly_base(cp).select(
+    return abandonment_changes(weekly_base(cp))
+
+
+def abandonment_changes(base: DataFrame) -> DataFrame:
+    """The window layer of ``wow_cart_abandonment`` over a per-week base table."""
+    w = base.select(
         "event_week",
         "carters",
         "purchasers",
@@ -161,7 +179,12 @@ def wow_cart_abandonment(cp: DataFrame) -> DataFrame:
 
 def weekly_dropoff_trend(cp: DataFrame) -> DataFrame:
     """Weekly funnel with the change of cart-to-purchase rate against the previous week."""
-    w = weekly_base(cp).select(
+    return conversion_changes(weekly_base(cp))
+
+
+def conversion_changes(base: DataFrame) -> DataFrame:
+    """The window layer of ``weekly_dropoff_trend`` over a per-week base table."""
+    w = base.select(
         "event_week",
         "viewers",
         "carters",

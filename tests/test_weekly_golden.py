@@ -1,0 +1,138 @@
+"""The week-over-week window layers against published weekly results.
+
+The published results come from the full two-month shop data (about 110
+million events). Their weekly base columns (users, viewers, carters,
+purchasers, purchases, revenue) are loaded as a table and only the window
+layer runs, so the rounding of rates, the order of rounding and the
+previous/next week logic are checked digit for digit.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from decimal import Decimal
+
+import pytest
+from pyspark.sql import types as T
+
+from stagewise.operators import trends
+
+# Published weekly results: the core report (whose first seven columns are
+# the weekly base), running revenue, cart abandonment, rolling means and
+# the weekly drop-off trend.
+CORE = """\
+event_week,unique_users,viewers,carters,purchasers,total_purchases,total_revenue,avg_purchase_price,prev_week_purchasers,purchaser_change,purchaser_wow_pct,prev_week_revenue,revenue_change,revenue_wow_pct,next_week_purchasers,next_week_revenue
+2019-09-30,795945,795895,62849,72421,117227,25713008.65,219.34,,,,,,,94099,31456178.47
+2019-10-07,992294,992250,55892,94099,154309,31456178.47,203.85,72421,21678,29.93,25713008.65,5743169.82,22.34,100569,37611673.86
+2019-10-14,1033586,1033517,115904,100569,171276,37611673.86,219.60,94099,6470,6.88,31456178.47,6155495.39,19.57,93742,33356464.17
+2019-10-21,1030398,1030295,102568,93742,153518,33356464.17,217.28,100569,-6827,-6.79,37611673.86,-4255209.69,-11.31,83551,28652601.74
+2019-10-28,999888,999813,53134,83551,133992,28652601.74,213.84,93742,-10191,-10.87,33356464.17,-4703862.43,-14.10,97514,31271452.32
+2019-11-04,1258186,1258114,122891,97514,156155,31271452.32,200.26,83551,13963,16.71,28652601.74,2618850.58,9.14,184882,67841093.96
+2019-11-11,1467279,1466601,445571,184882,309873,67841093.96,218.93,97514,87368,89.60,31271452.32,36569641.64,116.94,92339,30729809.99
+2019-11-18,1277774,1277685,182717,92339,157103,30729809.99,195.60,184882,-92543,-50.06,67841093.96,-37111283.97,-54.70,85929,28444883.89
+2019-11-25,1068479,1068362,166529,85929,142479,28444883.89,199.64,92339,-6410,-6.94,30729809.99,-2284926.10,-7.44,,
+"""
+
+CUMULATIVE = """\
+event_week,weekly_revenue,cumulative_revenue,pct_of_total_revenue
+2019-09-30,25713008.65,25713008.65,8.16
+2019-10-07,31456178.47,57169187.12,9.98
+2019-10-14,37611673.86,94780860.98,11.94
+2019-10-21,33356464.17,128137325.15,10.59
+2019-10-28,28652601.74,156789926.89,9.09
+2019-11-04,31271452.32,188061379.21,9.93
+2019-11-11,67841093.96,255902473.17,21.53
+2019-11-18,30729809.99,286632283.16,9.75
+2019-11-25,28444883.89,315077167.05,9.03
+"""
+
+ABANDONMENT = """\
+event_week,carters,purchasers,abandoned_users,abandon_rate_pct,prev_week_abandon_pct,abandon_rate_change
+2019-09-30,62849,72421,-9572,-15.23,,
+2019-10-07,55892,94099,-38207,-68.36,-15.23,-53.13
+2019-10-14,115904,100569,15335,13.23,-68.36,81.59
+2019-10-21,102568,93742,8826,8.61,13.23,-4.62
+2019-10-28,53134,83551,-30417,-57.25,8.61,-65.86
+2019-11-04,122891,97514,25377,20.65,-57.25,77.90
+2019-11-11,445571,184882,260689,58.51,20.65,37.86
+2019-11-18,182717,92339,90378,49.46,58.51,-9.05
+2019-11-25,166529,85929,80600,48.40,49.46,-1.06
+"""
+
+ROLLING = """\
+event_week,total_purchases,total_revenue,rolling_3w_purchases,rolling_3w_revenue,rolling_3w_conv_pct
+2019-09-30,117227,25713008.65,117227,25713008.65,115.23
+2019-10-07,154309,31456178.47,135768,28584593.56,141.80
+2019-10-14,171276,37611673.86,147604,31593620.33,123.45
+2019-10-21,153518,33356464.17,159701,34141438.83,115.51
+2019-10-28,133992,28652601.74,152929,33206913.26,111.80
+2019-11-04,156155,31271452.32,147888,31093506.08,109.33
+2019-11-11,309873,67841093.96,200007,42588382.67,92.70
+2019-11-18,157103,30729809.99,207710,43280785.42,57.13
+2019-11-25,142479,28444883.89,203152,42338595.95,47.88
+"""
+
+DROPOFF = """\
+event_week,viewers,carters,purchasers,view_to_cart_pct,cart_to_purchase_pct,total_dropoff,prev_week_conv_pct,wow_conv_change
+2019-09-30,795895,62849,72421,7.90,115.23,723474,,
+2019-10-07,992250,55892,94099,5.63,168.36,898151,115.23,53.13
+2019-10-14,1033517,115904,100569,11.21,86.77,932948,168.36,-81.59
+2019-10-21,1030295,102568,93742,9.96,91.39,936553,86.77,4.62
+2019-10-28,999813,53134,83551,5.31,157.25,916262,91.39,65.86
+2019-11-04,1258114,122891,97514,9.77,79.35,1160600,157.25,-77.90
+2019-11-11,1466601,445571,184882,30.38,41.49,1281719,79.35,-37.86
+2019-11-18,1277685,182717,92339,14.30,50.54,1185346,41.49,9.05
+2019-11-25,1068362,166529,85929,15.59,51.60,982433,50.54,1.06
+"""
+
+BASE_SCHEMA = T.StructType(
+    [
+        T.StructField("event_week", T.DateType()),
+        T.StructField("unique_users", T.LongType()),
+        T.StructField("viewers", T.LongType()),
+        T.StructField("carters", T.LongType()),
+        T.StructField("purchasers", T.LongType()),
+        T.StructField("total_purchases", T.LongType()),
+        T.StructField("total_revenue", T.DecimalType(18, 2)),
+    ]
+)
+
+
+def _rows(text: str) -> tuple[list[str], list[list[str]]]:
+    lines = text.strip().splitlines()
+    return lines[0].split(","), [line.split(",") for line in lines[1:]]
+
+
+def _text(value) -> str:
+    if value is None:
+        return ""
+    if isinstance(value, dt.date):
+        return value.isoformat()
+    return str(value)
+
+
+@pytest.fixture(scope="module")
+def base(spark):
+    _, rows = _rows(CORE)
+    data = [
+        (dt.date.fromisoformat(r[0]), *(int(v) for v in r[1:6]), Decimal(r[6])) for r in rows
+    ]
+    return spark.createDataFrame(data, BASE_SCHEMA)
+
+
+@pytest.mark.parametrize(
+    "layer, published",
+    [
+        (trends.core_changes, CORE),
+        (trends.running_revenue, CUMULATIVE),
+        (trends.abandonment_changes, ABANDONMENT),
+        (trends.rolling_means, ROLLING),
+        (trends.conversion_changes, DROPOFF),
+    ],
+)
+def test_window_layer_matches_published_weeks(base, layer, published):
+    header, want = _rows(published)
+    out = layer(base)
+    assert out.columns == header
+    got = [[_text(v) for v in row] for row in out.collect()]
+    assert got == want
