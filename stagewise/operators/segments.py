@@ -66,7 +66,12 @@ def segment_performance(
     cp: DataFrame, dim: str, min_viewers: int = MIN_VIEWERS, top: int = 15
 ) -> DataFrame:
     """Full funnel and revenue of the ``top`` values of ``dim`` by revenue."""
-    seg = dim_funnel(cp, dim, min_viewers)
+    return performance_from_counts(dim_funnel(cp, dim, min_viewers), dim, top)
+
+
+def performance_from_counts(seg: DataFrame, dim: str, top: int = 15) -> DataFrame:
+    """Rates, average price and revenue per viewer from per-segment counts,
+    the ``top`` segments by revenue."""
     out = seg.select(
         dim,
         "viewers",

@@ -1,4 +1,4 @@
-"""The week-over-week window layers against published weekly results.
+"""Week-over-week window layers and segment rates against published results.
 
 The published results come from the full two-month shop data (about 110
 million events). Their weekly base columns (users, viewers, carters,
@@ -136,3 +136,64 @@ def test_window_layer_matches_published_weeks(base, layer, published):
     assert out.columns == header
     got = [[_text(v) for v in row] for row in out.collect()]
     assert got == want
+
+
+# Published top-15 segment reports (category and brand); their counts and
+# revenue are the input of the rates layer.
+CATEGORY_PERFORMANCE = """\
+category_code,viewers,carters,purchasers,total_purchases,view_to_cart_pct,cart_to_purchase_pct,overall_conversion_pct,total_revenue,avg_purchase_price,revenue_per_viewer
+electronics.smartphone,2095954,421523,272212,575811,20.11,64.58,12.99,168253935.55,292.20,80.28
+electronics.video.tv,369363,54200,31051,49239,14.67,57.29,8.41,17636907.56,358.19,47.75
+computers.notebook,237855,25019,17064,27419,10.52,68.20,7.17,11334477.06,413.38,47.65
+electronics.clocks,424440,37458,24340,40664,8.83,64.98,5.73,10729869.94,263.87,25.28
+appliances.kitchen.washer,265374,35122,22948,35715,13.23,65.34,8.65,10246161.80,286.89,38.61
+electronics.audio.headphone,474771,69975,42128,71334,14.74,60.20,8.87,9207408.76,129.07,19.39
+appliances.kitchen.refrigerators,250773,26010,16264,23180,10.37,62.53,6.49,7334167.98,316.40,29.25
+appliances.environment.vacuum,270512,36158,22931,30435,13.37,63.42,8.48,4363858.69,143.38,16.13
+electronics.tablet,119102,12368,7316,10933,10.38,59.15,6.14,2228116.57,203.80,18.71
+computers.desktop,140032,6719,4162,6044,4.80,61.94,2.97,1495332.45,247.41,10.68
+apparel.shoes,354912,16438,9188,14395,4.63,55.89,2.59,1263447.26,87.77,3.56
+furniture.living_room.sofa,92731,2825,1704,2340,3.05,60.32,1.84,1117719.95,477.66,12.05
+furniture.living_room.cabinet,128518,4411,3139,4503,3.43,71.16,2.44,1076557.40,239.08,8.38
+computers.peripherals.printer,50958,5846,3646,5174,11.47,62.37,7.15,1012321.37,195.66,19.87
+auto.accessories.player,139800,6349,5881,8419,4.54,92.63,4.21,991548.27,117.78,7.09
+"""
+
+BRAND_PERFORMANCE = """\
+brand,viewers,carters,purchasers,total_purchases,view_to_cart_pct,cart_to_purchase_pct,overall_conversion_pct,total_revenue,avg_purchase_price,revenue_per_viewer
+samsung,1773917,296978,187619,359866,16.74,63.18,10.58,87674731.65,243.63,49.42
+apple,951305,134998,84331,173073,14.19,62.47,8.86,79488018.00,459.27,83.56
+xiaomi,942291,128563,75235,124666,13.64,58.52,7.98,20175532.41,161.84,21.41
+huawei,454077,46516,29709,46440,10.24,63.87,6.54,8947402.26,192.67,19.70
+lg,312444,26705,14339,20742,8.55,53.69,4.59,7498882.72,361.53,24.00
+lucente,340489,18065,15294,26023,5.31,84.66,4.49,6551257.87,251.75,19.24
+oppo,260874,26336,16483,25822,10.10,62.59,6.32,5770177.68,223.46,22.12
+acer,178465,12407,7759,11613,6.95,62.54,4.35,5265753.49,453.44,29.51
+sony,257270,19090,10571,16207,7.42,55.37,4.11,5173684.46,319.23,20.11
+lenovo,153253,10017,7115,9958,6.54,71.03,4.64,3250048.47,326.38,21.21
+bosch,305968,17993,10244,13495,5.88,56.93,3.35,2831158.46,209.79,9.25
+indesit,152489,11585,7428,10211,7.60,64.12,4.87,2557000.28,250.42,16.77
+artel,214678,17713,11120,15073,8.25,62.78,5.18,2348300.08,155.80,10.94
+asus,107946,5681,3092,4321,5.26,54.43,2.86,1967151.05,455.25,18.22
+hp,150258,7820,5354,7152,5.20,68.47,3.56,1957047.01,273.64,13.02
+"""
+
+
+@pytest.mark.parametrize(
+    "dim, published", [("category_code", CATEGORY_PERFORMANCE), ("brand", BRAND_PERFORMANCE)]
+)
+def test_segment_rates_match_published_segments(spark, dim, published):
+    from stagewise.operators import segments
+
+    header, want = _rows(published)
+    schema = T.StructType(
+        [T.StructField(dim, T.StringType())]
+        + [T.StructField(c, T.LongType()) for c in ["viewers", "carters", "purchasers", "total_purchases"]]
+        + [T.StructField("total_revenue", T.DecimalType(18, 2))]
+    )
+    counts = spark.createDataFrame(
+        [(r[0], *(int(v) for v in r[1:5]), Decimal(r[8])) for r in want], schema
+    )
+    out = segments.performance_from_counts(counts, dim)
+    assert out.columns == header
+    assert [[_text(v) for v in row] for row in out.collect()] == want
