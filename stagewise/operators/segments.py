@@ -169,6 +169,12 @@ def revenue_by_price_tier(clean: DataFrame) -> DataFrame:
         F.count("*").alias("unique_buyers"),
         F.sum("revenue").alias("total_revenue"),
     )
+    return tier_shares(tiers)
+
+
+def tier_shares(tiers: DataFrame) -> DataFrame:
+    """Average price, share of all revenue and revenue per buyer from
+    per-tier purchases, buyers and revenue (one row per tier)."""
     everything = Window.partitionBy()
     return tiers.select(
         "price_tier",

@@ -94,6 +94,12 @@ def revenue_concentration(cp: DataFrame, buckets: int = 10) -> DataFrame:
     per = tiled.groupBy("decile").agg(
         F.count("*").alias("users"), F.sum("spend").alias("decile_revenue")
     )
+    return decile_shares(per)
+
+
+def decile_shares(per: DataFrame) -> DataFrame:
+    """Each tenth's share of revenue and the running share, from per-tenth
+    buyers and revenue (one row per tenth)."""
     running = Window.orderBy("decile").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     everything = Window.partitionBy()
     return per.select(

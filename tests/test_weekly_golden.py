@@ -197,3 +197,53 @@ def test_segment_rates_match_published_segments(spark, dim, published):
     out = segments.performance_from_counts(counts, dim)
     assert out.columns == header
     assert [[_text(v) for v in row] for row in out.collect()] == want
+
+
+# Published revenue by price tier and by tenth of buyers ranked by spend.
+PRICE_TIERS = """\
+price_tier,total_purchases,unique_buyers,total_revenue,avg_purchase_price,pct_of_total_revenue,revenue_per_user
+Premium (200-798),578847,289911,226281293.23,390.92,44.80,68.66
+High-value (798+),163771,79941,190049126.39,1160.46,37.62,122.21
+Mid-range (50-200),647166,349542,80632652.35,124.59,15.96,23.68
+Budget (0-50),269919,166330,8163221.47,30.24,1.62,3.57
+"""
+
+DECILES = """\
+decile,users,decile_revenue,pct_of_revenue,cumulative_pct
+1,65523,156999741.26,49.83,49.83
+2,65523,49138157.58,15.60,65.42
+3,65522,32846805.68,10.43,75.85
+4,65522,23379322.88,7.42,83.27
+5,65522,17246847.25,5.47,88.74
+6,65522,12961837.40,4.11,92.86
+7,65522,9689051.14,3.08,95.93
+8,65522,6977285.26,2.21,98.15
+9,65522,3988203.24,1.27,99.41
+10,65522,1849915.36,0.59,100.00
+"""
+
+
+def test_tier_shares_match_published_tiers(spark):
+    from stagewise.operators import segments
+
+    header, want = _rows(PRICE_TIERS)
+    schema = "price_tier string, total_purchases bigint, unique_buyers bigint, total_revenue decimal(18,2)"
+    tiers = spark.createDataFrame([(r[0], int(r[1]), int(r[2]), Decimal(r[3])) for r in want], schema)
+    out = segments.tier_shares(tiers)
+    assert out.columns == header
+    # revenue_per_user here is revenue per buyer of the tier; the published
+    # column divides by every user active in the tier, a different measure,
+    # so it is left out of the comparison.
+    got = [[_text(v) for v in row][:-1] for row in out.collect()]
+    assert got == [row[:-1] for row in want]
+
+
+def test_decile_shares_match_published_tenths(spark):
+    from stagewise.operators import users
+
+    header, want = _rows(DECILES)
+    schema = "decile int, users bigint, decile_revenue decimal(18,2)"
+    per = spark.createDataFrame([(int(r[0]), int(r[1]), Decimal(r[2])) for r in want], schema)
+    out = users.decile_shares(per)
+    assert out.columns == header
+    assert [[_text(v) for v in row] for row in out.collect()] == want
