@@ -1,4 +1,5 @@
-"""Week-over-week window layers and segment rates against published results.
+"""Report layers against published results: week-over-week windows, segment
+rates, tier and spend-tenth shares, and stage drop-offs.
 
 The published results come from the full two-month shop data (about 110
 million events). Their weekly base columns (users, viewers, carters,
@@ -247,3 +248,30 @@ def test_decile_shares_match_published_tenths(spark):
     out = users.decile_shares(per)
     assert out.columns == header
     assert [[_text(v) for v in row] for row in out.collect()] == want
+
+
+# Published drop-off by stage; its unit counts are the layer's input.
+STAGES = """\
+stage,stage_name,users,dropped_at_stage,dropoff_rate_pct,pct_of_total_users
+1,Exposure,5076814,496,0.01,100.00
+2,View,5076318,4095942,80.69,99.99
+3,Cart,980376,454687,46.38,19.31
+4,Purchase,655222,384848,58.74,12.91
+5,Repeat buy,270374,0,0.00,5.33
+"""
+
+
+def test_stage_dropoffs_match_published_stages(spark):
+    from stagewise.operators import funnel
+
+    header, want = _rows(STAGES)
+    users = {r[1]: int(r[2]) for r in want}
+    counts = spark.createDataFrame(
+        [(users["Exposure"], users["View"], users["Cart"], int(want[2][3]), users["Purchase"],
+          users["Repeat buy"])],
+        "all_units bigint, viewers bigint, carters bigint, abandoners bigint, purchasers bigint, "
+        "repeaters bigint",
+    )
+    out = funnel.stage_dropoffs(counts)
+    assert out.columns == header
+    assert [[_text(v) for v in row] for row in out.collect()] == want
