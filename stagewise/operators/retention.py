@@ -1,4 +1,5 @@
-"""Brand repeat purchase: how many buyers of a brand come back for it.
+"""Repeat purchase: how many buyers of a brand come back for it, and how
+many weeks pass between a buyer's purchases in a category.
 
 A buyer of a brand repeats when they bought it in at least two different
 weeks (Monday weeks, UTC), i.e. bought it again in a week after their
@@ -13,13 +14,14 @@ folded to one row per map task before each shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stagewise.functions.numeric import money, pct, sql_pct
+from stagewise.functions.numeric import money, pct, sql_div, sql_pct
 from stagewise.operators.activity import is_type
 from stagewise.operators.clean import CLEAN_EVENTS_SQL
-from stagewise.schema import BRAND_FILL, PURCHASE
+from stagewise.operators.sessions import seconds_summary
+from stagewise.schema import BRAND_FILL, CATEGORY_FILL, PURCHASE
 
 
 def brand_key(brand):
@@ -56,6 +58,55 @@ def brand_repeat_purchase_rate(cp: DataFrame) -> DataFrame:
     ).orderBy(F.desc("buyers"), "brand")
 
 
+def repeat_purchase_interval(cp: DataFrame) -> DataFrame:
+    """Per category: buyers, buyers who bought it in two or more weeks, and
+    the mean, exact median and 90th percentile of days between a buyer's
+    consecutive purchase weeks in that category.
+
+    Purchases are first reduced to distinct (category, buyer, week) rows;
+    the gap to the previous week is a window over one buyer's weeks in one
+    category, at most one row per week of the data.
+    """
+    weeks = (
+        cp.filter(
+            is_type(PURCHASE)
+            & (F.col("category_code") != F.lit(CATEGORY_FILL))
+            & F.col("event_week").isNotNull()
+        )
+        .select("category_code", "user_id", "event_week")
+        .distinct()
+    )
+    previous = F.lag("event_week").over(
+        Window.partitionBy("category_code", "user_id").orderBy("event_week")
+    )
+    gaps = weeks.withColumn("gap_days", F.datediff("event_week", previous))
+    per_buyer = gaps.groupBy("category_code", "user_id").agg(F.count("*").alias("weeks"))
+    buyers = per_buyer.groupBy("category_code").agg(
+        F.count("*").alias("buyers"),
+        F.count_if(F.col("weeks") >= 2).alias("repeat_buyers"),
+    )
+    freq = (
+        gaps.filter(F.col("gap_days").isNotNull())
+        .groupBy("category_code", "gap_days")
+        .agg(F.count("*").alias("n"))
+    )
+    summary = seconds_summary(freq, "category_code", "gap_days")
+    return (
+        buyers.join(summary, "category_code", "left")
+        .select(
+            "category_code",
+            "buyers",
+            "repeat_buyers",
+            pct("repeat_buyers", "buyers").alias("repeat_rate_pct"),
+            F.coalesce(F.col("rows"), F.lit(0)).alias("intervals"),
+            F.col("mean").alias("avg_gap_days"),
+            F.col("median").alias("median_gap_days"),
+            F.col("p90").alias("p90_gap_days"),
+        )
+        .orderBy(F.desc("repeat_buyers"), F.desc("buyers"), "category_code")
+    )
+
+
 # SQL of the brand repeat purchase report over a relation named event_log.
 BRAND_REPEAT_PURCHASE_RATE_SQL = CLEAN_EVENTS_SQL + f""",
 bought AS (
@@ -78,3 +129,35 @@ SELECT brand, buyers, repeat_buyers, {sql_pct("repeat_buyers", "buyers")} AS rep
        purchases, CAST(revenue AS DECIMAL(18, 2)) AS revenue
 FROM per_brand ORDER BY buyers DESC, brand
 """
+
+# SQL of the repeat purchase interval report over a relation named event_log.
+REPEAT_PURCHASE_INTERVAL_SQL = CLEAN_EVENTS_SQL + f""",
+weeks AS (
+    SELECT DISTINCT category_code, user_id, event_week
+    FROM cp WHERE event_type = '{PURCHASE}' AND category_code <> '{CATEGORY_FILL}'
+      AND event_week IS NOT NULL
+),
+gaps AS (
+    SELECT *, event_week - lag(event_week) OVER (
+        PARTITION BY category_code, user_id ORDER BY event_week) AS gap_days
+    FROM weeks
+),
+buyers AS (
+    SELECT category_code, count(*) AS buyers, count(*) FILTER (WHERE w >= 2) AS repeat_buyers
+    FROM (SELECT category_code, user_id, count(*) AS w FROM gaps GROUP BY category_code, user_id)
+    GROUP BY category_code
+),
+summary AS (
+    SELECT category_code, count(*) AS intervals, sum(gap_days) AS total,
+           quantile_cont(gap_days, 0.5) AS p50, quantile_cont(gap_days, 0.9) AS p90
+    FROM gaps WHERE gap_days IS NOT NULL GROUP BY category_code
+)
+SELECT b.category_code, b.buyers, b.repeat_buyers,
+       {sql_pct("b.repeat_buyers", "b.buyers")} AS repeat_rate_pct,
+       coalesce(s.intervals, 0) AS intervals,
+       {sql_div("s.total", "s.intervals", 1)} AS avg_gap_days,
+       round(CAST(s.p50 AS DECIMAL(38, 8)), 1) AS median_gap_days,
+       round(CAST(s.p90 AS DECIMAL(38, 8)), 1) AS p90_gap_days
+FROM buyers b LEFT JOIN summary s ON s.category_code = b.category_code
+ORDER BY repeat_buyers DESC, buyers DESC, category_code
+"""

@@ -385,6 +385,10 @@ def weekly_new_vs_returning(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.weekly_new_vs_returning(_cp(spark, data_dir))
 
 
+def repeat_purchase_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.repeat_purchase_interval(_cp(spark, data_dir))
+
+
 def brand_repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.brand_repeat_purchase_rate(_cp(spark, data_dir))
 

@@ -120,6 +120,10 @@ CASES = {
         sessions.TIME_TO_PURCHASE_BY_SOURCE_SQL,
     ),
     "weekly_new_vs_returning": (jobs.weekly_new_vs_returning, trends.WEEKLY_NEW_VS_RETURNING_SQL),
+    "repeat_purchase_interval": (
+        jobs.repeat_purchase_interval,
+        retention.REPEAT_PURCHASE_INTERVAL_SQL,
+    ),
 }
 
 
