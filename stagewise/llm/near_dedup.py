@@ -7,8 +7,8 @@
 3. Each bucket is a star: its members are compared with one centre only. The
    centre is the member with the most company over all its buckets, which in
    a family of copies is the original that all were made from.
-4. Members that a star leaves apart from its centre are rare. Only they are
-   compared with the rest of their bucket, so no link is lost.
+4. Members that a star leaves apart from its centre are compared with the rest
+   of the star, so no link is lost.
 5. Connected components of the confirmed links are the groups.
 """
 
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagewise.llm.arrow_rows import id_and_text, id_type, slices
@@ -79,13 +79,53 @@ def _shingled(docs: DataFrame, ids: DataFrame, shingle_words: int) -> DataFrame:
     return texts.join(ids, "doc").mapInArrow(listed, f"doc {id_type(docs)}, shingles array<long>")
 
 
+def _similar(of_a: str, of_b: str, similar: int) -> Column:
+    """Whether two shingle sets are similar enough."""
+    common = F.size(F.array_intersect(of_a, of_b))
+    return 100 * common >= similar * (F.size(of_a) + F.size(of_b) - common)
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) whose shingle sets are similar enough."""
     first = sets.select(F.col("doc").alias("a"), F.col("shingles").alias("of_a"))
     second = sets.select(F.col("doc").alias("b"), F.col("shingles").alias("of_b"))
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    union = F.size("of_a") + F.size("of_b") - common
-    return pairs.join(second, "b").join(first, "a").where(100 * common >= similar * union).select("a", "b")
+    found = pairs.join(second, "b").join(first, "a")
+    return found.where(_similar("of_a", "of_b", similar)).select("a", "b")
+
+
+def _links_of_strays(
+    stars: DataFrame, groups: DataFrame, sets: DataFrame, similar: int
+) -> DataFrame:
+    """Links between members of one star that the first links leave in different groups.
+
+    One side of such a link is a stray, a member outside its centre's group. The
+    sets are compared while the strays are joined to their star, so that
+    nothing but links comes out, however large the star.
+    """
+    group_of = groups.select(F.col("doc").alias("node"), "component")
+    centres = group_of.select(F.col("node").alias("a"), F.col("component").alias("main"))
+    placed = (
+        stars.join(group_of, F.col("b") == F.col("node"), "left")
+        .join(centres, "a", "left")
+        .select("a", "b", F.coalesce("component", "b").alias("group"), F.coalesce("main", "a").alias("main"))
+        .withColumn("stray", F.col("group") != F.col("main"))
+    )
+    apart = placed.where("stray").select("a").distinct()
+    members = _stored(
+        placed.join(apart, "a", "left_semi").join(sets, F.col("b") == F.col("doc")).drop("doc", "main"),
+        "members",
+    )
+    strays = members.where("stray").select(
+        "a", F.col("b").alias("c"), F.col("group").alias("group_of_c"), F.col("shingles").alias("of_c")
+    )
+    smaller, larger = F.least(F.size("shingles"), F.size("of_c")), F.greatest(F.size("shingles"), F.size("of_c"))
+    linked = (
+        (F.col("group") != F.col("group_of_c"))
+        & (~F.col("stray") | (F.col("b") < F.col("c")))
+        & (100 * smaller >= similar * larger)
+        & _similar("shingles", "of_c", similar)
+    )
+    return members.join(strays, "a").where(linked).select(F.col("b").alias("a"), F.col("c").alias("b")).distinct()
 
 
 def find_near_copies(
@@ -126,22 +166,7 @@ def find_near_copies(
     links = _stored(_confirmed(stars, sets, similar), "links")
 
     groups = connected_components(links).withColumnRenamed("node", "doc")
-    grouped = _stored(
-        company.join(groups, "doc", "left").select(
-            "bucket", "doc", F.coalesce("component", "doc").alias("group")
-        ),
-        "grouped",
-    )
-    centre_groups = centres.join(grouped, [centres["bucket"] == grouped["bucket"], F.col("a") == F.col("doc")])
-    centre_groups = centre_groups.select(grouped["bucket"], F.col("group").alias("main"))
-    strays = grouped.join(centre_groups, "bucket").where("group != main")
-    strays = strays.select("bucket", F.col("doc").alias("a"), F.col("group").alias("of_a"))
-    rest = grouped.join(strays, "bucket").where("group != of_a").select(
-        F.least("a", "doc").alias("a"), F.greatest("a", "doc").alias("b")
-    )
-    compared = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    rest = rest.distinct().join(compared, ["a", "b"], "left_anti")
-    more = _stored(_confirmed(rest, sets, similar), "links")
+    more = _stored(_links_of_strays(stars, groups, sets, similar), "links")
     if not more.isEmpty():
         groups = connected_components(links.union(more)).withColumnRenamed("node", "doc")
 
