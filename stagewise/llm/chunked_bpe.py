@@ -32,7 +32,7 @@ CUT_BITS = 8
 #: The hash covers twice this often doubled number of bytes: 16.
 DOUBLINGS = 4
 #: Chunks that a worker remembers before it starts afresh (about 1 kB each).
-REMEMBERED_CHUNKS = 150_000
+REMEMBERED_CHUNKS = 100_000
 #: Pieces at the head of a chunk where its encoding can be picked up.
 JOINTS = 6
 #: Pieces at the end of a text that more text can change: "'l" becomes "'ll".

@@ -21,7 +21,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 #: Distinct words a worker remembers before it starts afresh (about 200 bytes each).
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 #: Longer words are encoded each time and never remembered.
 LONGEST_REMEMBERED = 64
 
