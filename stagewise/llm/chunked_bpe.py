@@ -122,8 +122,11 @@ class ChunkEncoder:
 
     def _chunk(self, chunk: str) -> tuple[dict[int, int], int, bytes]:
         """Where the first pieces of a chunk begin, as characters and the id bytes before them;
-        where its unsettled end begins; and the ids up to there."""
+        where its unsettled end begins; and the ids up to there. A chunk too short to hold an
+        unsettled end of its own has no place to pick it up."""
         pieces = PIECE.findall(chunk)
+        if len(pieces) < UNSETTLED_PIECES:
+            return {}, 0, b""
         settled = pieces[:-UNSETTLED_PIECES]
         joints, char, byte = {0: 0}, 0, 0
         for piece in settled[:JOINTS]:

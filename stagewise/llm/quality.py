@@ -6,10 +6,10 @@ worthless in thousands of documents. Lines are therefore compared across each
 host: a line that too many distinct documents hold is removed, and a
 document of which too little is left is rejected.
 
-Copies of one document share all lines without any being boilerplate. So
-documents are told apart by a fingerprint, the smallest hash of their word
-windows, that copies and near copies mostly have in common, and a line counts only if
-most of the rows that hold it are different documents.
+Copies of one document share all lines without any being boilerplate. So a
+line counts only if what stands around it differs in most of the rows that hold
+it. The smallest hash of two neighbouring words outside the line tells: copies and
+near copies mostly agree on it, and other documents hardly ever.
 
 Everything is built from Spark's own functions.
 """
@@ -59,8 +59,9 @@ def measure(docs: DataFrame) -> DataFrame:
     Per row: ``doc_id``; ``n_words``; ``word_chars``; ``n_symbols``;
     ``n_dup_lines``, lines with a word that equal an earlier line;
     ``n_repeat_words``, words in windows of three that the text has twice or more;
-    ``fingerprint``; and ``lines``, for each line with a word a hash of its
-    host and normalised text, and its words.
+    and ``lines``, for each line with a word ``line``, a hash of its host and
+    normalised text, ``words``, their number, and ``least``, the smallest hash of
+    two neighbouring ones.
     """
     text = F.coalesce(docs["text"], F.lit(""))
     split = docs.select(docs["doc_id"], docs["source"], text.alias("text")).select(
@@ -69,7 +70,6 @@ def measure(docs: DataFrame) -> DataFrame:
         (F.length("text") - F.length(F.regexp_replace("text", SYMBOLS, ""))).alias("n_symbols"),
         words_of(F.col("text")).alias("words"),
         F.filter(F.split("text", "\n"), lambda line: line.rlike("[^\\x20\\x09-\\x0D]")).alias("lines"),
-        F.xxhash64("text").alias("text_hash"),
     )
 
     def window(start: Column) -> Column:
@@ -81,15 +81,17 @@ def measure(docs: DataFrame) -> DataFrame:
 
     def hashed(line: Column) -> Column:
         usual = F.regexp_replace(F.lower(F.trim(line)), "[0-9]+", "0")
+        words = words_of(line)
+        pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.xxhash64(a, b))
         return F.struct(
             F.xxhash64("source", F.regexp_replace(usual, SPACES, " ")).alias("line"),
-            F.size(words_of(line)).alias("words"),
+            F.size(words).alias("words"),
+            F.array_min(pairs).alias("least"),
         )
 
     sorted_windows = split.select(
         "doc_id",
         "n_symbols",
-        "text_hash",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
@@ -111,15 +113,17 @@ def measure(docs: DataFrame) -> DataFrame:
         F.col("n_symbols").cast("long").alias("n_symbols"),
         "n_dup_lines",
         F.coalesce(_covered_words(again), F.lit(0)).cast("long").alias("n_repeat_words"),
-        F.coalesce(F.get("windows", F.lit(0))["hash"], "text_hash").alias("fingerprint"),
         "lines",
     )
 
 
 def boilerplate(measured: DataFrame, line_limit: int = LINE_LIMIT) -> DataFrame:
     """Hashes of lines that more than ``line_limit`` distinct documents of a host hold."""
-    held = measured.select("fingerprint", F.explode("lines").alias("held"))
-    by_document = held.groupBy(F.col("held.line").alias("line"), "fingerprint").agg(
+    least = F.sort_array(F.array_distinct("lines.least"))
+    held = measured.select(least.alias("least"), F.explode("lines").alias("held"))
+    first, second = F.get("least", F.lit(0)), F.get("least", F.lit(1))
+    around = F.when(F.col("held.least") == first, second).otherwise(first)
+    by_document = held.groupBy(F.col("held.line").alias("line"), around.alias("around")).agg(
         F.count("*").alias("n")
     )
     counted = by_document.groupBy("line").agg(F.count("*").alias("distinct"), F.sum("n").alias("n"))
@@ -153,7 +157,7 @@ def judge(docs: DataFrame, line_limit: int = LINE_LIMIT) -> DataFrame:
         100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words")
     )
     judged = (
-        measured.drop("lines", "fingerprint")
+        measured.drop("lines")
         .join(removed, "row", "left")
         .withColumn("boilerplate_words", F.coalesce("boilerplate_words", F.lit(0)))
         .withColumn("base_failed", base_failed)

@@ -79,7 +79,7 @@ def shingle_sets(texts: list[str], words: int) -> Iterator[np.ndarray]:
         stops = np.cumsum([len(text) + 1 for text in part])
         bounds = np.searchsorted(starts, stops).tolist()
         wide = np.zeros_like(hashes)
-        for k in range(words):
+        for k in range(min(words, len(hashes))):
             wide[: len(hashes) - k] += hashes[k:] * np.uint64(pow(_BASE, k + 1, 1 << 64))
         wide = _mixed(wide)
         first = 0
