@@ -11,11 +11,11 @@ Steps, each a DataFrame -> DataFrame transform:
 5. add the price-quality flags;
 6. add the funnel-stage, price-tier, day and month labels.
 
-Repeat removal is one hash aggregation on the event key that keeps the
-minimum of a struct of the remaining columns. Unlike a window with
-``row_number`` it needs no sort, and its partial aggregation merges copies
-before the shuffle; the key contains the event time, so no single key can
-hold a large share of the rows.
+Repeat removal is one aggregation on the event key. Its partial aggregation
+merges copies before the shuffle, and the key contains the event time, so no
+single key holds a large share of the rows. Reports that read only prices
+aggregate by hash; those that read brands or categories keep the minimum of a
+struct of texts, for which Spark sorts.
 """
 
 from __future__ import annotations
@@ -66,11 +66,17 @@ def survivor_struct() -> Column:
 
 
 def remove_repeats(df: DataFrame) -> DataFrame:
-    """Keep one row per event key, chosen by ``survivor_struct``."""
-    kept = df.groupBy(*EVENT_KEY).agg(F.min(survivor_struct()).alias("kept"))
-    return kept.select(
-        *[F.col(c) if c in EVENT_KEY else F.col(f"kept.{c}").alias(c) for c in EVENT_COLUMNS]
+    """Keep one row per event key, chosen by ``survivor_struct``.
+
+    The lowest price is the survivor's own and is aggregated by itself: a report that
+    reads no category or brand then needs no struct of texts, so Spark prunes those
+    columns from the scan and aggregates by hash instead of sorting.
+    """
+    kept = df.groupBy(*EVENT_KEY).agg(
+        F.min("price").alias("price"), F.min(survivor_struct()).alias("kept")
     )
+    own = {*EVENT_KEY, "price"}
+    return kept.select(*[F.col(c) if c in own else F.col(f"kept.{c}").alias(c) for c in EVENT_COLUMNS])
 
 
 def add_dates(df: DataFrame) -> DataFrame:
@@ -155,8 +161,12 @@ def clean_priced(clean: DataFrame, fence: Decimal = PRICE_FENCE) -> DataFrame:
 
 
 def write_clean_table(clean: DataFrame, path: str) -> None:
-    """Replace the clean table at ``path``, partitioned by week for pruning."""
-    clean.write.mode("overwrite").partitionBy("event_week").parquet(path)
+    """Replace the clean table at ``path``, partitioned by week for pruning.
+
+    Rows are rebalanced by week first: small weeks give one file, large ones are
+    split by size, whatever the number of shuffle partitions.
+    """
+    clean.hint("rebalance", "event_week").write.mode("overwrite").partitionBy("event_week").parquet(path)
 
 
 def read_clean_table(spark, path: str) -> DataFrame:

@@ -45,11 +45,13 @@ def rows_by_month(raw: DataFrame) -> DataFrame:
 
 def event_type_profile(raw: DataFrame) -> DataFrame:
     """Volume, distinct users and products and share of rows per event type."""
-    grouped = raw.groupBy("event_type").agg(
-        F.count("*").alias("total_events"),
-        F.countDistinct("user_id").alias("unique_users"),
-        F.countDistinct("product_id").alias("unique_products"),
+    users = raw.groupBy("event_type", "user_id").agg(F.count("*").alias("events"))
+    products = raw.select("event_type", "product_id").distinct()
+    by_user = users.groupBy("event_type").agg(
+        F.sum("events").alias("total_events"), F.count("user_id").alias("unique_users")
     )
+    by_product = products.groupBy("event_type").agg(F.count("product_id").alias("unique_products"))
+    grouped = by_user.join(by_product, "event_type")
     everything = Window.partitionBy()
     return grouped.select(
         "event_type",

@@ -14,11 +14,10 @@ SIGNUP_FORMATS = [
 
 
 def parse_signup_date(text: Column) -> Column:
-    """A date from any accepted layout; other text or impossible dates give NULL."""
-    trimmed = F.trim(text)
+    """A date from any accepted layout; other text, padded dates and impossible ones give NULL."""
     out = F.lit(None).cast("date")
     for shape, pattern in reversed(SIGNUP_FORMATS):
-        out = F.when(trimmed.rlike(shape), F.try_to_date(trimmed, pattern)).otherwise(out)
+        out = F.when(text.rlike(shape), F.try_to_date(text, pattern)).otherwise(out)
     return out
 
 
@@ -36,12 +35,12 @@ def clean_shoppers(shoppers: DataFrame) -> DataFrame:
 # SQL of the cleaned shopper profiles.
 CLEAN_SHOPPERS_SQL = """
 SELECT user_id, upper(country) AS country, age_group, gender,
-       CASE WHEN regexp_full_match(trim(signup_date), '\\d{4}-\\d{2}-\\d{2}')
-                 THEN try_strptime(trim(signup_date), '%Y-%m-%d')
-            WHEN regexp_full_match(trim(signup_date), '\\d{2}/\\d{2}/\\d{4}')
-                 THEN try_strptime(trim(signup_date), '%d/%m/%Y')
-            WHEN regexp_full_match(trim(signup_date), '\\d{8}')
-                 THEN try_strptime(trim(signup_date), '%Y%m%d') END::DATE AS signup_date,
+       CASE WHEN regexp_full_match(signup_date, '\\d{4}-\\d{2}-\\d{2}')
+                 THEN try_strptime(signup_date, '%Y-%m-%d')
+            WHEN regexp_full_match(signup_date, '\\d{2}/\\d{2}/\\d{4}')
+                 THEN try_strptime(signup_date, '%d/%m/%Y')
+            WHEN regexp_full_match(signup_date, '\\d{8}')
+                 THEN try_strptime(signup_date, '%Y%m%d') END::DATE AS signup_date,
        loyalty_tier
 FROM shoppers
 """

@@ -1,6 +1,6 @@
 """Write the report suite as CSV files with a header row.
 
-The clean table is built and checkpointed once; every report reads that
+The clean table is built and written once; every report reads that
 checkpoint. Each report result is small (tens of rows), so it is written
 as a single CSV file per report folder.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagewise.operators import clean, funnel, segments, trends, users
-from stagewise.session import checkpointed
+from stagewise.session import stored
 from stagewise.sources import tables
 
 # Report name -> function of (clean table, clean-priced rows).
@@ -52,7 +52,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def export_reports(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write every report under ``out_dir``; returns (report, path, rows) per file."""
-    c = checkpointed(clean.clean_events(tables.event_log(spark, data_dir)))
+    c = stored(clean.clean_events(tables.event_log(spark, data_dir)), "clean-events")
     cp = clean.clean_priced(c)
     written = []
     for name, build in REPORTS.items():

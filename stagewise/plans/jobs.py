@@ -29,7 +29,7 @@ from stagewise.operators import (
 )
 from stagewise.operators.shoppers import clean_shoppers as _clean_shoppers
 from stagewise.plans import summaries
-from stagewise.session import checkpointed, new_scratch_dir
+from stagewise.session import new_scratch_dir, stored
 from stagewise.sources import tables, text_load
 
 
@@ -46,8 +46,8 @@ def _cp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _materialised_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean table checkpointed once, for jobs that read it many times."""
-    return checkpointed(_clean(spark, data_dir))
+    """The clean table written once, for jobs that read it many times."""
+    return stored(_clean(spark, data_dir), "clean-events")
 
 
 # --- loading -----------------------------------------------------------------

@@ -139,8 +139,8 @@ def revenue_summary(clean: DataFrame, cp: DataFrame) -> DataFrame:
             "high_tier_pct"
         ),
     )
-    brands = segments.dim_funnel(cp, "brand", 0).agg(
-        F.max_by("brand", F.struct(div_round("total_revenue", "viewers", 2), "brand")).alias("top_brand"),
+    brands = segments.segment_efficiency(cp, "brand").agg(
+        F.min_by("brand", F.struct("efficiency_rank", "brand")).alias("top_brand")
     )
     segs = users.high_value_users(cp)
     s = segs.agg(
@@ -181,8 +181,8 @@ def opportunity_sizes(cp: DataFrame) -> DataFrame:
         F.min_by("day_name", "purchase_rate_pct").alias("worst_day"),
         F.min("purchase_rate_pct").alias("worst_rate"),
     )
-    brands = segments.dim_funnel(cp, "brand", 0).agg(
-        F.max_by("brand", F.struct(div_round("total_revenue", "viewers", 2), "brand")).alias("top_brand"),
+    brands = segments.segment_efficiency(cp, "brand").agg(
+        F.min_by("brand", F.struct("efficiency_rank", "brand")).alias("top_brand")
     )
     vals = users.high_value_users(cp).agg(
         F.max(F.when(F.col("user_segment").startswith("Top 10%"), F.col("pct_of_revenue"))).alias(

@@ -83,6 +83,17 @@ def new_scratch_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(scratch_root(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written as Parquet under the scratch root and read back.
+
+    Like ``checkpointed`` it cuts the lineage, and later reads take only the
+    columns they need.
+    """
+    path = new_scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` written once to the scratch root and read back, lineage cut.
 

@@ -149,7 +149,11 @@ def refresh_weeks(batch: DataFrame, table_path: str, weekly_path: str) -> None:
     days = [w + dt.timedelta(days=i) for w in weeks for i in range(7)]
     table = spark.read.parquet(table_path)
     rows = table.filter(F.col(merge.PARTITION).isin(*days))
-    fresh = checkpointed(weekly_funnel(clean.clean_priced(rows)))
+    touched = spark.createDataFrame([(w,) for w in weeks], "event_week date")
+    # A touched week without clean-priced rows is written without counts, which hides it.
+    fresh = checkpointed(
+        touched.join(weekly_funnel(clean.clean_priced(rows)), "event_week", "left")
+    )
     (
         fresh.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -158,15 +162,27 @@ def refresh_weeks(batch: DataFrame, table_path: str, weekly_path: str) -> None:
     )
 
 
+WEEKLY_SCHEMA = (
+    "viewers long, carters long, purchasers long, purchases long, revenue decimal(18,2), event_week date"
+)
+
+
+def read_weeks(spark: SparkSession, weekly_path: str) -> DataFrame:
+    """The weekly funnel that ``refresh_weeks`` keeps; empty before the first dated event."""
+    if merge.table_exists(spark, weekly_path):
+        weeks = spark.read.parquet(weekly_path).where("viewers is not null")
+    else:
+        weeks = spark.createDataFrame([], WEEKLY_SCHEMA)
+    return weeks.select("event_week", "viewers", "carters", "purchasers", "purchases", "revenue")
+
+
 def stream_weekly_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_scratch_dir(spark, "weekly-stream")
     table = os.path.join(run, "clean_events")
     weekly = os.path.join(run, "weekly_funnel")
     stream = file_stream(spark, tables.stream_glob(data_dir, "event_log"), EVENT_SCHEMA)
     clean_stream(stream, table, os.path.join(run, "_checkpoint"), weekly).awaitTermination()
-    return spark.read.parquet(weekly).select(
-        "event_week", "viewers", "carters", "purchasers", "purchases", "revenue"
-    )
+    return read_weeks(spark, weekly)
 
 
 # --- lateness in arrival order -----------------------------------------------

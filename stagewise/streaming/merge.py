@@ -7,7 +7,9 @@ minimum rule as ``clean.remove_repeats``) and replaces just those
 partitions (dynamic partition overwrite). Because keeping a minimum is
 idempotent and order-free, merging the same rows twice, merging in any
 order, or re-running a merge after a failure all give the table that one
-batch clean of all rows would give. Late rows simply land in their older
+batch clean of all rows would give. The merged days are written aside and noted
+before the table is touched, so a merge stopped half-way is completed by the
+next one. Late rows simply land in their older
 partition; nothing is dropped by a watermark.
 """
 
@@ -22,12 +24,12 @@ from pyspark.errors import AnalysisException
 from stagewise.functions import calendar as cal
 from stagewise.operators import clean
 from stagewise.schema import CLEAN_COLUMNS, EVENT_COLUMNS
-from stagewise.session import checkpointed
+from stagewise.session import checkpointed, stored
 
 PARTITION = "event_date"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
     except AnalysisException:
@@ -43,10 +45,11 @@ def prepare(raw: DataFrame) -> DataFrame:
 def merge_into_clean(new_raw: DataFrame, table_path: str) -> None:
     """Merge typed raw events into the clean table at ``table_path``."""
     spark = new_raw.sparkSession
+    publish_pending(spark, table_path)
     incoming = prepare(new_raw)
-    if not _exists(spark, table_path):
+    if not table_exists(spark, table_path):
         merged = clean.derive_columns(clean.remove_repeats(incoming))
-        merged.write.mode("overwrite").partitionBy(PARTITION).parquet(table_path)
+        merged.hint("rebalance", PARTITION).write.mode("overwrite").partitionBy(PARTITION).parquet(table_path)
         return
     incoming = checkpointed(incoming)
     day = cal.event_date(cal.utc_wall_clock(F.col("event_time"), spark))
@@ -58,13 +61,44 @@ def merge_into_clean(new_raw: DataFrame, table_path: str) -> None:
         in_touched = in_touched | F.col(PARTITION).isNull()
     existing = current.filter(in_touched).select(*EVENT_COLUMNS)
     merged = clean.derive_columns(clean.remove_repeats(existing.unionByName(incoming)))
-    merged = checkpointed(merged)
+    pending = stored(merged, "merged-days")
+    location = pending.inputFiles()
+    if not location:
+        return
+    _note_pending(spark, table_path, os.path.dirname(location[0]))
+    publish_pending(spark, table_path)
+
+
+def _note_pending(spark: SparkSession, table_path: str, folder: str | None) -> None:
+    note = spark.createDataFrame([(folder,)], "folder string")
+    note.coalesce(1).write.mode("overwrite").parquet(_note_path(table_path))
+
+
+def _note_path(table_path: str) -> str:
+    return table_path.rstrip("/") + "_pending"
+
+
+def publish_pending(spark: SparkSession, table_path: str) -> None:
+    """Replace the table's days by those of a complete merge that is still noted as pending.
+
+    Spark deletes a day's old files before it moves the new ones in. After a stop between
+    the two the days still stand in the pending folder, and publishing them again
+    restores them; doing so twice changes nothing.
+    """
+    if not table_exists(spark, _note_path(table_path)):
+        return
+    note = spark.read.parquet(_note_path(table_path)).first()
+    if note is None or note["folder"] is None:
+        return
     (
-        merged.write.mode("overwrite")
+        spark.read.parquet(note["folder"])
+        .hint("rebalance", PARTITION)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION)
         .parquet(table_path)
     )
+    _note_pending(spark, table_path, None)
 
 
 def read_merged(spark: SparkSession, table_path: str) -> DataFrame:
