@@ -5,13 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagewise.session import new_scratch_dir
-
-
-def _stored(df: DataFrame) -> DataFrame:
-    path = new_scratch_dir(df.sparkSession, "components")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from stagewise.session import stored
 
 
 def _to_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
@@ -35,13 +29,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     grows with the logarithm of the graph's diameter. Edges count in both
     directions; nodes without an edge to another are left out.
     """
-    edges = _stored(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    edges = stored(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "components")
     sign = F.struct(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")))
     before, now = None, edges.select(sign).first()
     while before != now:
         both = edges.union(edges.select("b", "a"))
         down = _to_smallest(both, larger_only=True)
-        edges = _stored(_to_smallest(down, larger_only=False))
+        edges = stored(_to_smallest(down, larger_only=False), "components")
         before, now = now, edges.select(sign).first()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         edges.select("b", "b").distinct()

@@ -18,19 +18,12 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stagewise.session import new_scratch_dir
+from stagewise.session import stored
 
 SPACES = "[\\x20\\x09-\\x0D]+"
 BLOCK_BYTES = 4096
 
 
-def _stored(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written to the shared folder and read back, so later steps begin from there."""
-    path = new_scratch_dir(df.sparkSession, f"copies-{purpose}")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _named(distinct: DataFrame, *columns: str) -> DataFrame:
     """A ``name`` for each row, in the order of ``columns`` within each partition."""
     return distinct.sortWithinPartitions(*columns).withColumn("name", F.monotonically_increasing_id())
@@ -62,7 +55,7 @@ def name_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFr
         lambda k: F.substr("bytes", k * block_bytes + 1, F.lit(block_bytes)),
     )
     for salt in count():
-        rows = _stored(
+        rows = stored(
             texts.select(
                 F.monotonically_increasing_id().alias("row"),
                 "doc_id",
@@ -77,7 +70,7 @@ def name_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFr
             .groupBy(F.xxhash64(F.lit(salt), "block").alias("hash"), "block")
             .agg(F.lit(1).alias("one"))
         )
-        names = _stored(_named(distinct, "block").select("hash", "name"), "blocks")
+        names = stored(_named(distinct, "block").select("hash", "name"), "blocks")
         if names.groupBy("hash").count().where("count > 1").isEmpty():
             break
     placed = rows.select("row", F.posexplode("hashes").alias("place", "hash"))
@@ -93,7 +86,7 @@ def name_texts(blocks: DataFrame) -> DataFrame:
     finished, waiting = None, blocks
     for level in count():
         last = F.max("place").over(Window.partitionBy("row"))
-        marked = _stored(waiting.withColumn("whole", last == 0), "names")
+        marked = stored(waiting.withColumn("whole", last == 0), "names")
         done = marked.where("whole").select("row", F.lit(level).alias("level"), "name")
         finished = done if finished is None else finished.unionByName(done)
         waiting = marked.where("not whole")
@@ -104,7 +97,7 @@ def name_texts(blocks: DataFrame) -> DataFrame:
             F.max(F.when(~odd, F.col("name"))).alias("left"),
             F.coalesce(F.max(F.when(odd, F.col("name"))), F.lit(-1)).alias("right"),
         )
-        names = _stored(_named(pairs.select("left", "right").distinct(), "left", "right"), "pairs")
+        names = stored(_named(pairs.select("left", "right").distinct(), "left", "right"), "pairs")
         waiting = pairs.join(names, ["left", "right"]).select("row", "place", "name")
 
 
@@ -122,7 +115,7 @@ def find_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     rows give none, and other columns are ignored.
     """
     rows, blocks = name_blocks(docs, block_bytes)
-    named = _stored(rows.join(name_texts(blocks), "row"), "named")
+    named = stored(rows.join(name_texts(blocks), "row"), "named")
     order = F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), "doc_id")
     groups = named.groupBy("level", "name").agg(
         F.min_by("doc_id", order).alias("keep_id"), F.count("*").alias("group_size")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from stagewise.llm.arrow_rows import id_and_text, id_type, slices
 from stagewise.llm.components import connected_components
 from stagewise.llm.shingles import Bands, shingle_sets
-from stagewise.session import new_scratch_dir
+from stagewise.session import stored
 
 SHINGLE_WORDS = 5
 #: Least similarity of linked texts, in percent of their common shingles.
@@ -33,13 +33,6 @@ SIMILAR = 80
 BANDS = Bands()
 
 
-def _stored(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written to the shared folder and read back, so later steps begin from there."""
-    path = new_scratch_dir(df.sparkSession, f"near-{purpose}")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def sketches(docs: DataFrame, shingle_words: int, bands: Bands = BANDS) -> DataFrame:
     """Per row ``doc_id``, ``n_shingles``, ``set_key`` (equal for equal sets) and ``buckets``."""
 
@@ -111,7 +104,7 @@ def _links_of_strays(
         .withColumn("stray", F.col("group") != F.col("main"))
     )
     apart = placed.where("stray").select("a").distinct()
-    members = _stored(
+    members = stored(
         placed.join(apart, "a", "left_semi").join(sets, F.col("b") == F.col("doc")).drop("doc", "main"),
         "members",
     )
@@ -146,7 +139,7 @@ def find_near_copies(
     is, and come back once each. A row without ``doc_id`` is linked with nothing,
     has no component and is kept. No rows give none; other columns are ignored.
     """
-    sketched = _stored(sketches(docs, shingle_words, bands), "sketches")
+    sketched = stored(sketches(docs, shingle_words, bands), "sketches")
     linked = sketched.where("doc_id is not null and set_key is not null")
     classes = linked.groupBy("set_key").agg(F.min("doc_id").alias("class"))
     members = linked.join(classes, "set_key")
@@ -155,18 +148,18 @@ def find_near_copies(
     )
     heads = heads.distinct()
     crowded = heads.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    company = _stored(heads.join(crowded, "bucket"), "company")
+    company = stored(heads.join(crowded, "bucket"), "company")
 
     popular = company.groupBy("doc").agg(F.sum("size").alias("company"))
     order = F.struct("company", -F.col("doc"))
     centres = company.join(popular, "doc").groupBy("bucket").agg(F.max_by("doc", order).alias("a"))
     stars = company.join(centres, "bucket").where("a != doc").select("a", F.col("doc").alias("b"))
-    stars = _stored(stars.distinct(), "stars")
-    sets = _stored(_shingled(docs, popular.select("doc"), shingle_words), "sets")
-    links = _stored(_confirmed(stars, sets, similar), "links")
+    stars = stored(stars.distinct(), "stars")
+    sets = stored(_shingled(docs, popular.select("doc"), shingle_words), "sets")
+    links = stored(_confirmed(stars, sets, similar), "links")
 
     groups = connected_components(links).withColumnRenamed("node", "doc")
-    more = _stored(_links_of_strays(stars, groups, sets, similar), "links")
+    more = stored(_links_of_strays(stars, groups, sets, similar), "links")
     if not more.isEmpty():
         groups = connected_components(links.union(more)).withColumnRenamed("node", "doc")
 
