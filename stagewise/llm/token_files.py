@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from stagewise.llm import rans, vocabulary
 from stagewise.llm.arrow_rows import id_and_text, id_type, slices
+from stagewise.session import stored
 
 END_ID = 2
 #: Tokens after which a block is closed; it is longer only by its last document.
@@ -50,21 +51,20 @@ def _encoder(docs: DataFrame, tokenizer_path: str, end_id: int):
     ]
 
 
-def count_tokens(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> DataFrame:
-    """How often each id occurs in all texts: ``token``, ``n``."""
-    encode = _encoder(docs, tokenizer_path, end_id)
+def count_tokens(encoded: DataFrame) -> DataFrame:
+    """How often each id occurs in ``encoded`` (``ids``, as ``_narrow`` stores them): ``token``, ``n``."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in slices(batches):
-            ids = np.frombuffer(b"".join(encode(batch.column("text").to_pylist())), "<u4")
+            ids = np.concatenate([_wide(x) for x in batch.column("ids").to_pylist()])
             found = np.bincount(ids, minlength=len(total))
             found[: len(total)] += total
             total = found
         tokens = np.flatnonzero(total)
         yield pa.record_batch({"token": tokens, "n": total[tokens]})
 
-    counts = id_and_text(docs).select("text").mapInArrow(counted, "token long, n long")
+    counts = encoded.select("ids").mapInArrow(counted, "token long, n long")
     return counts.groupBy("token").agg(F.sum("n").alias("n"))
 
 
@@ -90,8 +90,6 @@ def write_token_files(
     other. No rows give a folder without blocks. Other columns are ignored.
     """
     spark = docs.sparkSession
-    count_tokens(docs, tokenizer_path, end_id).write.parquet(os.path.join(path, "frequencies"))
-    table = _table_reader(spark, path)
     encode = _encoder(docs, tokenizer_path, end_id)
     bounds = np.array(_part_bounds(docs), np.int64)
     kind = id_type(docs)
@@ -134,10 +132,14 @@ def write_token_files(
         if waiting:
             yield block()
 
+    # Stored, so that counting and coding share one pass of the tokenizer.
+    encoded = stored(
+        id_and_text(docs).mapInArrow(tokenised, f"part long, doc_id {kind}, ids binary"), "token-ids"
+    )
+    count_tokens(encoded).write.parquet(os.path.join(path, "frequencies"))
+    table = _table_reader(spark, path)
     (
-        id_and_text(docs)
-        .mapInArrow(tokenised, f"part long, doc_id {kind}, ids binary")
-        .repartition("part")
+        encoded.repartition("part")
         .sortWithinPartitions("part", "doc_id")
         .mapInArrow(blocks, BLOCK_SCHEMA)
         .write.partitionBy("part")
