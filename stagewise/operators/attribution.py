@@ -9,7 +9,7 @@ The weekly channel spend table is tiny and joined after aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stagewise.functions.numeric import div_round, money, pct, sql_div, sql_pct
@@ -107,6 +107,57 @@ def channel_roi_weekly(cp: DataFrame, visits: DataFrame, spend: DataFrame) -> Da
     ).orderBy("week_start", "channel")
 
 
+def multi_touch_attribution(cp: DataFrame, visits: DataFrame) -> DataFrame:
+    """Purchase revenue per traffic source by first touch, last touch and even split.
+
+    A purchase is touched by every session of its user that started no later. Sessions
+    and purchases are laid on one time line per user: running counts and sums over
+    it give every session its credit, so purchases are never multiplied by sessions.
+    """
+    timed = cp.filter(F.col("event_time").isNotNull())
+    sources = visits.select("user_session", "traffic_source")
+    starts = (
+        timed.groupBy("user_id", "user_session")
+        .agg(F.min("event_time").alias("time"))
+        .join(sources, "user_session", "left")
+        .withColumn("traffic_source", F.coalesce("traffic_source", F.lit(UNATTRIBUTED)))
+    )
+    bought = (
+        timed.filter(F.col("event_type") == "purchase")
+        .groupBy("user_id", F.col("event_time").alias("time"))
+        .agg(F.sum("price").alias("revenue"), F.count("*").alias("purchases"))
+    )
+    # At equal times a session comes before the purchases that it touches.
+    is_start = F.col("user_session").isNotNull()
+    line = Window.partitionBy("user_id").orderBy("time", F.col("user_session").asc_nulls_last())
+    so_far = line.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    later = line.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    of_source = Window.partitionBy("user_id", "traffic_source").orderBy("touch_no")
+    touches = (
+        starts.unionByName(bought, allowMissingColumns=True)
+        .withColumn("touch_no", F.count("user_session").over(so_far))
+        .withColumn("last_source", F.last("traffic_source", ignorenulls=True).over(so_far))
+        .withColumn("share", F.col("revenue").cast("double") / F.col("touch_no"))
+        .withColumn("later_share", F.sum("share").over(later))
+        .withColumn("later_revenue", F.sum("revenue").over(later))
+        .withColumn("later_purchases", F.sum("purchases").over(later))
+        .withColumn("of_source_no", F.row_number().over(of_source))
+    )
+    totals = touches.groupBy(F.col("last_source").alias("traffic_source")).agg(
+        F.sum(F.when(is_start & (F.col("touch_no") == 1), F.col("later_revenue"))).alias("first"),
+        F.sum("revenue").alias("last"),
+        F.sum(F.when(is_start, F.col("later_share"))).alias("even"),
+        F.sum(F.when(is_start & (F.col("of_source_no") == 1), F.col("later_purchases"))).alias("touched"),
+    )
+    return totals.filter(F.col("touched") > 0).select(
+        "traffic_source",
+        money(F.coalesce("first", F.lit(0))).alias("first_touch_revenue"),
+        money(F.coalesce("last", F.lit(0))).alias("last_touch_revenue"),
+        F.col("even").alias("even_revenue"),
+        F.col("touched").alias("purchases_touched"),
+    )
+
+
 def session_conversion_sql(attribute: str) -> str:
     """SQL of session conversion per value of a visits attribute."""
     return CLEAN_EVENTS_SQL + f""",
@@ -170,3 +221,24 @@ SELECT s.week_start, s.channel, s.spend_usd, coalesce(b.purchases, 0) AS purchas
        {sql_div('s.spend_usd', 'coalesce(b.purchases, 0)', 2)} AS cost_per_purchase
 FROM spend s LEFT JOIN bought b ON s.week_start = b.week_start AND s.channel = b.channel
 """
+
+# SQL of purchase revenue by first touch, last touch and even split.
+MULTI_TOUCH_ATTRIBUTION_SQL = CLEAN_EVENTS_SQL + f""",
+timed AS (SELECT * FROM cp WHERE event_time IS NOT NULL),
+starts AS (SELECT user_id, user_session, min(event_time) AS start FROM timed GROUP BY ALL),
+bought AS (
+    SELECT row_number() OVER () AS purchase, user_id, event_time, price
+    FROM timed WHERE event_type = 'purchase'
+),
+touches AS (
+    SELECT b.purchase, b.price, coalesce(v.traffic_source, '{UNATTRIBUTED}') AS traffic_source,
+           row_number() OVER (PARTITION BY purchase ORDER BY start, s.user_session) AS touch_no,
+           count(*) OVER (PARTITION BY purchase) AS n
+    FROM bought b JOIN starts s ON b.user_id = s.user_id AND s.start <= b.event_time
+    LEFT JOIN visits v ON v.user_session = s.user_session
+)
+SELECT traffic_source, coalesce(sum(price) FILTER (WHERE touch_no = 1), 0) AS first_touch_revenue,
+       coalesce(sum(price) FILTER (WHERE touch_no = n), 0) AS last_touch_revenue,
+       sum(price::DOUBLE / n) AS even_revenue, count(DISTINCT purchase) AS purchases_touched
+FROM touches GROUP BY traffic_source
+"""

@@ -19,23 +19,23 @@ holds when some cart lies between the first view and the last purchase;
 that is settled by joining the cart rows to the sessions that can still
 qualify (one row each), so no session's events are ever gathered into a
 list. All steps are aggregations or one equi-join on the session key; a
-very long session is folded by partial aggregation before the shuffle and
-split by adaptive skew-join handling in the join.
+very long session is folded by partial aggregation before the shuffle, and
+its events are dealt out over several tasks for the join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stagewise.functions.numeric import div_round, pct, sql_div, sql_pct
+from stagewise.functions.numeric import div_round, money, pct, sql_div, sql_pct
 from stagewise.operators.activity import is_type
 from stagewise.operators.attribution import UNATTRIBUTED
 from stagewise.operators.clean import CLEAN_EVENTS_SQL
 from stagewise.operators.ranking import exact_percentiles
-from stagewise.schema import CART, PURCHASE, VIEW
-from stagewise.session import checkpointed
+from stagewise.schema import CART, PRICE_FENCE, PURCHASE, VIEW
+from stagewise.session import checkpointed, stored
 
 ORDERED_STAGES = [
     # (number, name, in-order count column, any-order count column)
@@ -48,11 +48,25 @@ ORDERED_STAGES = [
 # Outcome of a session, from its strongest action.
 PURCHASED, ABANDONED, BROWSED = "purchased", "abandoned_cart", "browsed"
 
+#: Tasks that share the events of one session in a join.
+SALTS = 16
+
 
 def _time_of(event_type: str):
     return F.when(is_type(event_type), F.col("event_time"))
 
 
+def _salt() -> Column:
+    """A number that deals the events of one session out over several tasks."""
+    return F.pmod(F.xxhash64("event_time", "product_id", "user_id"), F.lit(SALTS)).alias("salt")
+
+
+def _for_every_salt(per_session: DataFrame) -> DataFrame:
+    """Rows per session, repeated so that each salt finds them."""
+    salts = F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))
+    return per_session.withColumn("salt", F.explode(salts))
+
+
 def session_order_flags(cp: DataFrame) -> DataFrame:
     """One row per session: first view, last cart and last purchase times,
     any-order presence of each action, and whether the three happened in
@@ -69,10 +83,11 @@ def session_order_flags(cp: DataFrame) -> DataFrame:
         F.col("last_purchase").isNotNull()
     )
     carts = cp.filter(is_type(CART) & F.col("event_time").isNotNull()).select(
-        "user_session", F.col("event_time").alias("cart_time")
+        "user_session", _salt(), F.col("event_time").alias("cart_time")
     )
+    spans = _for_every_salt(candidates.select("user_session", "first_view", "last_purchase"))
     in_order = (
-        carts.join(candidates.select("user_session", "first_view", "last_purchase"), "user_session")
+        carts.join(spans, ["user_session", "salt"])
         .filter(F.col("cart_time").between(F.col("first_view"), F.col("last_purchase")))
         .groupBy("user_session")
         .agg(F.lit(True).alias("bought_in_order"))
@@ -198,9 +213,9 @@ def view_to_purchase_seconds(cp: DataFrame) -> DataFrame:
         .filter(F.col("first_view").isNotNull())
     )
     purchases = cp.filter(is_type(PURCHASE) & F.col("event_time").isNotNull()).select(
-        "user_session", F.col("event_time").alias("purchase_time")
+        "user_session", _salt(), F.col("event_time").alias("purchase_time")
     )
-    after = purchases.join(first_view, "user_session").filter(
+    after = purchases.join(_for_every_salt(first_view), ["user_session", "salt"]).filter(
         F.col("purchase_time") >= F.col("first_view")
     )
     first_buy = after.groupBy("user_session").agg(
@@ -232,6 +247,81 @@ def time_to_purchase_by_source(cp: DataFrame, visits: DataFrame) -> DataFrame:
     ).orderBy(F.desc("buying_sessions"), "traffic_source")
 
 
+def flag_long_visits(visits: DataFrame) -> DataFrame:
+    """``visits`` with ``is_long``: a duration above the upper quartile by over 1.5 interquartile ranges.
+
+    A visit without a duration has no flag.
+    """
+    quartiles = exact_percentiles(visits, "session_duration_sec", [0.25, 0.75])
+    fence = quartiles.select((F.col("p1") + F.lit(1.5).cast("decimal(2,1)") * (F.col("p1") - F.col("p0"))).alias("fence"))
+    flagged = visits.join(F.broadcast(fence), how="left")
+    return flagged.withColumn("is_long", F.col("session_duration_sec") > F.col("fence")).drop("fence")
+
+
+def long_session_impact(clean: DataFrame, flagged_visits: DataFrame) -> DataFrame:
+    """Events, funnel and revenue of long, normal and unknown sessions.
+
+    Visits of outlying length are where automated traffic hides. Their events
+    are counted apart, never removed.
+    """
+    clean_priced = (F.col("price") > 0) & (F.col("price") <= F.lit(PRICE_FENCE))
+    per_user = clean.groupBy("user_session", "user_id").agg(
+        F.count("*").alias("events"),
+        F.count_if(is_type(VIEW)).alias("views"),
+        F.count_if(is_type(CART)).alias("carts"),
+        F.count_if(is_type(PURCHASE)).alias("purchases"),
+        F.sum(F.when(is_type(PURCHASE) & clean_priced, F.col("price"))).alias("revenue"),
+    )
+    group = F.when(F.col("is_long"), "long").when(~F.col("is_long"), "normal").otherwise("unknown")
+    placed = stored(
+        per_user.join(flagged_visits.select("user_session", "is_long"), "user_session", "left")
+        .withColumn("session_group", group)
+        .drop("is_long"),
+        "session-groups",
+    )
+    sums = [F.sum(c).alias(c) for c in ("events", "views", "carts", "purchases", "revenue")]
+    sessions = placed.groupBy("session_group", "user_session").agg(*sums)
+    totals = sessions.groupBy("session_group").agg(
+        F.count("*").alias("sessions"), F.count_if(F.col("purchases") > 0).alias("buying"), *sums
+    )
+    users = placed.select("session_group", "user_id").distinct()
+    users = users.groupBy("session_group").agg(F.count("user_id").alias("users"))
+    return totals.join(users, "session_group").select(
+        "session_group",
+        "sessions",
+        "users",
+        "events",
+        "views",
+        "carts",
+        "purchases",
+        money(F.coalesce("revenue", F.lit(0))).alias("revenue"),
+        pct("events", F.sum("events").over(Window.partitionBy())).alias("pct_of_events"),
+        pct("buying", "sessions").alias("purchase_rate_pct"),
+    )
+
+
+# SQL of the share that long, normal and unknown sessions have in events and revenue.
+LONG_SESSION_IMPACT_SQL = CLEAN_EVENTS_SQL + f""",
+fence AS (
+    SELECT q[2] + 1.5 * (q[2] - q[1]) AS fence
+    FROM (SELECT quantile_cont(session_duration_sec, [0.25, 0.75]) AS q FROM visits)
+),
+placed AS (
+    SELECT c.*, CASE WHEN session_duration_sec > fence THEN 'long'
+                     WHEN session_duration_sec <= fence THEN 'normal' ELSE 'unknown' END AS session_group
+    FROM clean c LEFT JOIN visits v ON v.user_session = c.user_session CROSS JOIN fence
+)
+SELECT session_group, count(DISTINCT user_session) AS sessions, count(DISTINCT user_id) AS users,
+       count(*) AS events, count(*) FILTER (WHERE event_type = '{VIEW}') AS views,
+       count(*) FILTER (WHERE event_type = '{CART}') AS carts,
+       count(*) FILTER (WHERE event_type = '{PURCHASE}') AS purchases,
+       coalesce(sum(price) FILTER (WHERE event_type = '{PURCHASE}' AND price > 0 AND price <= {PRICE_FENCE}), 0) AS revenue,
+       {sql_pct("count(*)", "sum(count(*)) OVER ()")} AS pct_of_events,
+       {sql_pct(f"count(DISTINCT user_session) FILTER (WHERE event_type = '{PURCHASE}')", "count(DISTINCT user_session)")}
+           AS purchase_rate_pct
+FROM placed GROUP BY session_group
+"""
+
 # SQL of the ordered session funnel over a relation named event_log.
 ORDERED_SESSION_FUNNEL_SQL = CLEAN_EVENTS_SQL + f""",
 per_session AS (

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagewise.operators import clean, funnel, segments, trends, users
+from stagewise.plans import summaries
 from stagewise.session import stored
 from stagewise.sources import tables
 
@@ -42,6 +43,7 @@ REPORTS = {
     "brand_efficiency": lambda c, cp: segments.segment_efficiency(cp, "brand"),
     "high_value_users": lambda c, cp: users.high_value_users(cp),
     "revenue_concentration": lambda c, cp: users.revenue_concentration(cp),
+    "final_summary_kpis": lambda c, cp: summaries.final_summary_kpis(c, cp),
 }
 
 

@@ -21,6 +21,7 @@ from stagewise.operators import (
     outliers,
     profile,
     quality,
+    recovery,
     retention,
     segments,
     sessions,
@@ -29,6 +30,8 @@ from stagewise.operators import (
 )
 from stagewise.operators.shoppers import clean_shoppers as _clean_shoppers
 from stagewise.plans import summaries
+from stagewise.plans.export import write_csv
+from stagewise.plans.load_and_clean import load_and_clean
 from stagewise.session import new_scratch_dir, stored
 from stagewise.sources import tables, text_load
 
@@ -112,7 +115,8 @@ def null_audit_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def null_audit_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.null_audit(_clean(spark, data_dir))
+    """Nulls of the clean table as it was written."""
+    return quality.null_audit(clean_event_view(spark, data_dir))
 
 
 def null_category_by_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +144,8 @@ def dedup_row_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def residual_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.residual_duplicates(_clean(spark, data_dir))
+    """Repeats in the clean table as it was written."""
+    return quality.residual_duplicates(clean_event_view(spark, data_dir))
 
 
 def dedup_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -410,3 +415,30 @@ def revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def opportunity_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     c = _materialised_clean(spark, data_dir)
     return summaries.opportunity_sizes(clean.clean_priced(c))
+
+
+def load_and_clean_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    text = tables.event_text(spark, data_dir)
+    return load_and_clean(text, new_scratch_dir(spark, "load-and-clean"))
+
+def final_summary_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the headline figures as a text file with a header row and read it back."""
+    c = _materialised_clean(spark, data_dir)
+    kpis = summaries.final_summary_kpis(c, clean.clean_priced(c))
+    path = new_scratch_dir(spark, "final-summary-kpis")
+    write_csv(kpis, path)
+    return spark.read.schema(kpis.schema).option("header", True).csv(path)
+
+
+def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return attribution.multi_touch_attribution(_cp(spark, data_dir), tables.visits(spark, data_dir))
+
+
+def cart_recovery_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recovery.cart_recovery_list(_clean(spark, data_dir), tables.shoppers(spark, data_dir))
+
+
+def long_session_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the visits with their length flag and report what long ones hold."""
+    flagged = stored(sessions.flag_long_visits(tables.visits(spark, data_dir)), "flagged-visits")
+    return sessions.long_session_impact(_clean(spark, data_dir), flagged)

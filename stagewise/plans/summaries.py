@@ -7,10 +7,12 @@ as text so that counts, money and dates share one column.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stagewise.functions.numeric import div_round
+from stagewise.functions.numeric import div_round, pct
 from stagewise.operators import funnel, quality, segments, trends, users
 
 
@@ -88,6 +90,70 @@ def dataset_overview(raw: DataFrame, clean: DataFrame) -> DataFrame:
     return _rows(base, rows, ["metric", "value", "context"])
 
 
+def _best_converting_category(cp: DataFrame) -> DataFrame:
+    """The category with the highest conversion of its viewers, of equals the first by name."""
+    rates = segments.dim_funnel(cp, "category_code").select(
+        "category_code", "viewers", pct("purchasers", "viewers").alias("overall_conversion_pct")
+    )
+    return rates.orderBy(F.desc_nulls_last("overall_conversion_pct"), "category_code").limit(1)
+
+
+def final_summary_kpis(clean: DataFrame, cp: DataFrame) -> DataFrame:
+    """Thirteen headline figures: ``kpi``, its ``subject``, ``value`` and the ``users`` behind it.
+
+    Of equal subjects the first by name is named. A figure whose report has no
+    row keeps its line, with nulls.
+    """
+    stages = funnel.funnel_conversion(cp)
+    weeks = trends.cumulative_revenue(cp)
+    tiers = segments.revenue_by_price_tier(clean)
+    distinct_users = clean.select("user_id").distinct().agg(F.count("user_id").alias("users"))
+
+    def top(df: DataFrame, by: str, subject: str) -> DataFrame:
+        return df.orderBy(F.desc_nulls_last(by), subject).limit(1)
+
+    drops = top(stages, "dropoff_rate_pct", "stage_name")
+    to_cart = stages.filter("stage = 'Stage 4'")
+    abandoned = stages.filter("stage = 'Stage 5'")
+    total = weeks.agg(F.sum("weekly_revenue").alias("revenue"))
+    day = top(funnel.conversion_by_day(cp), "purchase_rate_pct", "day_name")
+    best_buyers = users.high_value_users(cp).filter(F.col("user_segment") == users.SEGMENTS["top"])
+    brand = segments.segment_efficiency(cp, "brand", top=1)
+    category = segments.segment_efficiency(cp, "category_code", top=1)
+    premium = tiers.filter(F.col("price_tier").startswith("Premium"))
+    # KPI, the row it is read from, and the columns of subject, value and users.
+    figures = [
+        ("Overall conversion rate", funnel.overall_conversion(clean), None, "overall_conversion_pct", "total_users"),
+        ("Biggest drop-off stage", drops, "stage_name", "dropoff_rate_pct", "dropoff_users"),
+        ("View to cart drop-off", to_cart, "stage_name", "dropoff_rate_pct", "dropoff_users"),
+        ("Cart abandonment rate", abandoned, None, "conversion_rate_pct", "users"),
+        ("Total revenue", total, None, "revenue", None),
+        ("Peak week revenue share", top(weeks, "weekly_revenue", "event_week"), "event_week", "pct_of_total_revenue", None),
+        ("Best converting category", _best_converting_category(cp), "category_code", "overall_conversion_pct", "viewers"),
+        ("Best converting day", day, "day_name", "purchase_rate_pct", "purchasers"),
+        ("Top 10% users revenue share", best_buyers, None, "pct_of_revenue", "users"),
+        ("Most efficient brand", brand, "brand", "revenue_per_viewer", "viewers"),
+        ("Most efficient category", category, "category_code", "revenue_per_viewer", "viewers"),
+        ("Premium tier revenue share", premium, None, "pct_of_total_revenue", "unique_buyers"),
+        ("Total unique users", distinct_users, None, None, "users"),
+    ]
+
+    def column(name: str | None, kind: str) -> Column:
+        return (F.col(name) if name else F.lit(None)).cast(kind)
+
+    rows = [
+        row.select(
+            F.lit(kpi).alias("kpi"),
+            column(subject, "string").alias("subject"),
+            column(value, "decimal(18,2)").alias("value"),
+            column(count, "bigint").alias("users"),
+        )
+        for kpi, row, subject, value, count in figures
+    ]
+    names = clean.sparkSession.createDataFrame([(kpi,) for kpi, *_ in figures], "kpi string")
+    return names.join(reduce(DataFrame.unionByName, rows), "kpi", "left")
+
+
 def kpi_tiles(clean: DataFrame, cp: DataFrame) -> DataFrame:
     """Five headline KPIs."""
     overall = funnel.overall_conversion(clean).select("overall_conversion_pct")
@@ -99,12 +165,8 @@ def kpi_tiles(clean: DataFrame, cp: DataFrame) -> DataFrame:
     revenue = cp.filter(F.col("event_type") == "purchase").agg(
         F.sum("price").alias("revenue")
     )
-    cats = segments.dim_funnel(cp, "category_code", 0)
-    best = cats.agg(
-        F.max_by(F.col("category_code"), F.struct("total_revenue", "category_code")).alias(
-            "best_category"
-        ),
-        F.max("total_revenue").alias("best_revenue"),
+    best = _best_converting_category(cp).agg(
+        F.max("category_code").alias("best_category"), F.max("overall_conversion_pct").alias("best_pct")
     )
     weekly = trends.cumulative_revenue(cp).agg(
         F.max("pct_of_total_revenue").alias("peak_share")
@@ -117,7 +179,8 @@ def kpi_tiles(clean: DataFrame, cp: DataFrame) -> DataFrame:
          "Funnel stage with the highest drop-off rate"),
         ("Total revenue", F.format_number(F.col("revenue").cast("double"), 2),
          "Clean-priced purchase revenue"),
-        ("Best category", F.col("best_category"), "Category with the most revenue"),
+        ("Best category", F.concat("best_category", F.lit(" "), F.col("best_pct").cast("string"), F.lit("%")),
+         "Category that converts most of its viewers"),
         ("Peak-week share", F.concat(F.col("peak_share").cast("string"), F.lit("%")),
          "Largest single-week share of revenue"),
     ]
@@ -138,6 +201,12 @@ def revenue_summary(clean: DataFrame, cp: DataFrame) -> DataFrame:
         F.max(F.when(F.col("price_tier") == "High-value (798+)", F.col("pct_of_total_revenue"))).alias(
             "high_tier_pct"
         ),
+        F.max(F.when(F.col("price_tier").startswith("Premium"), F.col("pct_of_total_revenue"))).alias(
+            "premium_tier_pct"
+        ),
+    )
+    category = segments.segment_efficiency(cp, "category_code", top=1).agg(
+        F.max("category_code").alias("top_category"), F.max("revenue_per_viewer").alias("category_rpv")
     )
     brands = segments.segment_efficiency(cp, "brand").agg(
         F.min_by("brand", F.struct("efficiency_rank", "brand")).alias("top_brand")
@@ -151,7 +220,7 @@ def revenue_summary(clean: DataFrame, cp: DataFrame) -> DataFrame:
     avg_order = cp.filter(F.col("event_type") == "purchase").agg(
         div_round(F.sum("price"), F.count("*"), 2).alias("avg_order")
     )
-    base = w.crossJoin(t).crossJoin(brands).crossJoin(s).crossJoin(avg_order)
+    base = w.crossJoin(t).crossJoin(brands).crossJoin(category).crossJoin(s).crossJoin(avg_order)
     rows = [
         ("Clean-priced revenue", F.format_number(F.col("total_revenue").cast("double"), 2),
          "Purchases with 0 < price <= fence"),
@@ -160,7 +229,10 @@ def revenue_summary(clean: DataFrame, cp: DataFrame) -> DataFrame:
         ("Peak week", F.col("peak_week").cast("string"), "Week with the most revenue"),
         ("Peak week revenue", F.format_number(F.col("peak_revenue").cast("double"), 2), "Revenue of that week"),
         ("High-value tier share", F.col("high_tier_pct").cast("string"), "Percent of all-tier revenue"),
+        ("Premium tier share", F.col("premium_tier_pct").cast("string"), "Percent of all-tier revenue"),
         ("Most efficient brand", F.col("top_brand"), "Highest revenue per viewer"),
+        ("Most efficient category", F.col("top_category"), "Highest revenue per viewer"),
+        ("Revenue per viewer of that category", F.col("category_rpv").cast("string"), "Revenue / viewers"),
         ("Top 10% buyers share", F.col("top10_pct").cast("string"), "Percent of clean revenue"),
         ("Average order value", F.col("avg_order").cast("string"), "Revenue per purchase row"),
     ]
@@ -192,7 +264,10 @@ def opportunity_sizes(cp: DataFrame) -> DataFrame:
             "top10_spend"
         ),
     )
-    base = a.crossJoin(d).crossJoin(brands).crossJoin(vals)
+    gap = funnel.funnel_conversion(cp).filter("stage = 'Stage 4'").select(
+        F.col("dropoff_users").alias("lost_viewers"), F.col("dropoff_rate_pct").alias("lost_pct")
+    )
+    base = a.crossJoin(d).crossJoin(brands).crossJoin(vals).crossJoin(gap)
     recovered = (F.col("abandoners") * F.col("cart_price")).cast("decimal(18,2)")
     rows = [
         (1, "Win back abandoned carts",
@@ -208,6 +283,9 @@ def opportunity_sizes(cp: DataFrame) -> DataFrame:
         (4, "Protect the top 10% of buyers",
          F.concat_ws(" ", F.lit("They hold"), F.col("top10_pct").cast("string"), F.lit("% of revenue")),
          F.format_number(F.col("top10_spend").cast("double"), 2)),
+        (5, "Close the gap between view and cart",
+         F.concat(F.col("lost_pct").cast("string"), F.lit("% of viewers never cart a product")),
+         F.concat_ws(" ", F.col("lost_viewers").cast("string"), F.lit("users"))),
     ]
     return _rows(base, rows, ["priority", "recommendation", "rationale", "opportunity"]).withColumn(
         "priority", F.col("priority").cast("int")

@@ -14,6 +14,7 @@ from stagewise.operators import (
     outliers,
     profile,
     quality,
+    recovery,
     retention,
     segments,
     sessions,
@@ -22,10 +23,15 @@ from stagewise.operators import (
     users,
 )
 from stagewise.plans import jobs
+from stagewise.plans.load_and_clean import LOAD_AND_CLEAN_SQL
 from stagewise.sources import text_load
 from stagewise.streaming import jobs as stream_jobs
 
 CASES = {
+    "load_and_clean_files": (jobs.load_and_clean_files, LOAD_AND_CLEAN_SQL),
+    "multi_touch_attribution": (jobs.multi_touch_attribution, attribution.MULTI_TOUCH_ATTRIBUTION_SQL),
+    "cart_recovery_list": (jobs.cart_recovery_list, recovery.CART_RECOVERY_LIST_SQL),
+    "long_session_impact": (jobs.long_session_impact, sessions.LONG_SESSION_IMPACT_SQL),
     "stage_row_count": (jobs.stage_row_count, text_load.STAGE_ROW_COUNT_SQL),
     "load_event_files_quarantine": (
         jobs.load_event_files_quarantine,

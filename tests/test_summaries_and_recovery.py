@@ -65,6 +65,28 @@ def test_the_best_brand_needs_viewers(spark):
     assert {r.priority: r.opportunity for r in summaries.opportunity_sizes(cp).collect()}[3] == "large"
 
 
+def test_headline_figures_name_their_subjects(spark):
+    rows = [event(1, u) for u in range(1000)] + [event(2, u, kind="cart") for u in range(10)]
+    rows += [event(3, u, "20.00", "purchase") for u in range(4)] + [event(3, 5, "300.00", "purchase")]
+    all_events = clean.clean_events(table(spark, *rows))
+    found = summaries.final_summary_kpis(all_events, clean.clean_priced(all_events)).collect()
+    assert {r.kpi: (r.subject, r.value and float(r.value), r.users) for r in found} == {
+        "Overall conversion rate": (None, 0.5, 1000),
+        "Biggest drop-off stage": ("Repeat buy", 100.0, 5),
+        "View to cart drop-off": ("Cart", 99.0, 990),
+        "Cart abandonment rate": (None, 50.0, 5),
+        "Total revenue": (None, 380.0, None),
+        "Peak week revenue share": ("2019-09-30", 100.0, None),
+        "Best converting category": ("c", 0.5, 1000),
+        "Best converting day": ("Thursday", 100.0, 5),
+        "Top 10% users revenue share": (None, 78.95, 1),
+        "Most efficient brand": ("b", 0.38, 1000),
+        "Most efficient category": ("c", 0.38, 1000),
+        "Premium tier revenue share": (None, 78.95, 1),
+        "Total unique users": (None, None, 1000),
+    }
+
+
 def test_price_reports_aggregate_by_hash_and_read_no_texts_they_drop(spark, sf001):
     raw = spark.read.parquet(f"{sf001}/event_log.parquet")
     plan = funnel.funnel_conversion(clean.clean_priced(clean.clean_events(raw)))
