@@ -20,8 +20,10 @@ from stagewise.operators import (
     funnel,
     outliers,
     profile,
+    propensity,
     quality,
     recovery,
+    related,
     retention,
     segments,
     sessions,
@@ -442,3 +444,11 @@ def long_session_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the visits with their length flag and report what long ones hold."""
     flagged = stored(sessions.flag_long_visits(tables.visits(spark, data_dir)), "flagged-visits")
     return sessions.long_session_impact(_clean(spark, data_dir), flagged)
+
+
+def related_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return related.related_products(_clean(spark, data_dir))
+
+
+def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return propensity.purchase_propensity(_cp(spark, data_dir))

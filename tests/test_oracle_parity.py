@@ -15,6 +15,7 @@ from stagewise.operators import (
     profile,
     quality,
     recovery,
+    related,
     retention,
     segments,
     sessions,
@@ -31,6 +32,7 @@ CASES = {
     "load_and_clean_files": (jobs.load_and_clean_files, LOAD_AND_CLEAN_SQL),
     "multi_touch_attribution": (jobs.multi_touch_attribution, attribution.MULTI_TOUCH_ATTRIBUTION_SQL),
     "cart_recovery_list": (jobs.cart_recovery_list, recovery.CART_RECOVERY_LIST_SQL),
+    "related_products": (jobs.related_products, related.RELATED_PRODUCTS_SQL),
     "long_session_impact": (jobs.long_session_impact, sessions.LONG_SESSION_IMPACT_SQL),
     "stage_row_count": (jobs.stage_row_count, text_load.STAGE_ROW_COUNT_SQL),
     "load_event_files_quarantine": (
