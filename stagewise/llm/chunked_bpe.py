@@ -31,8 +31,10 @@ from stagewise.llm.arrow_rows import id_and_text, id_type, slices
 CUT_BITS = 8
 #: The hash covers twice this often doubled number of bytes: 16.
 DOUBLINGS = 4
-#: Chunks that a worker remembers before it starts afresh (about 1 kB each).
-REMEMBERED_CHUNKS = 100_000
+#: Chunks that a worker remembers before it starts afresh (about 2 kB each).
+REMEMBERED_CHUNKS = 20_000
+#: Pieces that a worker remembers before it starts afresh (about 200 bytes each).
+REMEMBERED_PIECES = 200_000
 #: Pieces at the head of a chunk where its encoding can be picked up.
 JOINTS = 6
 #: Pieces at the end of a text that more text can change: "'l" becomes "'ll".
@@ -97,22 +99,24 @@ def cut_points(text: bytes) -> np.ndarray:
     return found[(data[found] & 0xC0) != 0x80]
 
 
+def spellings(content: bytes) -> tuple[dict[bytes, int], dict[str, int]]:
+    """The usual tokens of a byte-level vocabulary as bytes, and its special ones, with their ids."""
+    described = json.loads(content)
+    letters = vocabulary.byte_of_letter()
+    special = {x["content"]: x["id"] for x in described["added_tokens"]}
+    ids = described["model"]["vocab"].items()
+    return {bytes(letters[c] for c in token): i for token, i in ids if token not in special}, special
+
+
 class ChunkEncoder:
-    """Encodes and decodes texts with a byte-level BPE vocabulary."""
+    """Encodes texts with a byte-level BPE vocabulary."""
 
     def __init__(self, content: bytes):
         self.library = vocabulary.without_padding(content)
-        described = json.loads(content)
-        ids = described["model"]["vocab"]
-        letters = vocabulary.byte_of_letter()
-        self.special = {x["content"]: x["id"] for x in described["added_tokens"]}
-        usual = {token: i for token, i in ids.items() if token not in self.special}
-        ranks = {bytes(letters[c] for c in token): i for token, i in usual.items()}
+        ranks, self.special = spellings(content)
         self.pairs = tiktoken.Encoding(
             "pieces", pat_str=PIECE_PATTERN, mergeable_ranks=ranks, special_tokens={}
         )
-        self.bytes_of = {i: token for token, i in ranks.items()}
-        self.bytes_of |= {i: token.encode() for token, i in self.special.items()}
         self.splits_at = re.compile("|".join(map(re.escape, self.special)) or r"(?!)")
         self.pieces = PieceIds(self.pairs)
         self.chunks: dict[str, tuple[dict[int, int], int, bytes]] = {}
@@ -164,7 +168,7 @@ class ChunkEncoder:
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text as little-endian unsigned 32-bit integers."""
-        if len(self.pieces) > vocabulary.REMEMBERED_WORDS:
+        if len(self.pieces) > REMEMBERED_PIECES:
             self.pieces.clear()
         if len(self.chunks) > REMEMBERED_CHUNKS:
             self.chunks.clear()
@@ -178,11 +182,6 @@ class ChunkEncoder:
             start = special.end()
         return b"".join([*encoded, self._encode_plain(text[start:])])
 
-    def decode(self, ids: bytes) -> str:
-        """The text of ids, special tokens included."""
-        spelt = map(self.bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist())
-        return b"".join(spelt).decode(errors="replace")
-
 
 @lru_cache(maxsize=2)
 def chunk_encoder(content: bytes) -> ChunkEncoder:
@@ -190,6 +189,13 @@ def chunk_encoder(content: bytes) -> ChunkEncoder:
     return ChunkEncoder(content)
 
 
+@lru_cache(maxsize=2)
+def bytes_of_ids(content: bytes) -> dict[int, bytes]:
+    """What each id spells, special tokens included; all that decoding needs."""
+    usual, special = spellings(content)
+    return {i: token for token, i in usual.items()} | {i: token.encode() for token, i in special.items()}
+
+
 def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Token ids of every whole text of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``ids``.
 
@@ -218,9 +224,10 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     content = encoded.sparkSession.sparkContext.broadcast(vocabulary.read_file(tokenizer_path))
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = chunk_encoder(content.value)
+        spelt = bytes_of_ids(content.value).__getitem__
         for batch in slices(batches):
-            texts = [encoder.decode(ids) for ids in batch.column("ids").to_pylist()]
+            found = [np.frombuffer(ids, "<u4").tolist() for ids in batch.column("ids").to_pylist()]
+            texts = [b"".join(map(spelt, ids)).decode(errors="replace") for ids in found]
             yield pa.record_batch(
                 {
                     "doc_id": batch.column("doc_id"),
