@@ -14,10 +14,20 @@ from pyspark.sql import functions as F
 from stagewise.llm import exact_dedup, near_dedup, packing, quality, secret_scan
 from stagewise.llm.queries import WORD_VOCABULARY
 from stagewise.llm.vocabulary import default_path
-from stagewise.session import new_scratch_dir
+from stagewise.session import new_scratch_dir, stored
 from stagewise.sources.tables import read_table
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` stored with a number for each row, since ``doc_id`` can be missing or repeated."""
+    return stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
+
+
+def _by_row(numbered: DataFrame) -> DataFrame:
+    """The same rows with their number as ``doc_id``."""
+    return numbered.withColumn("doc_id", F.col("row")).drop("row")
+
+
 def _without(docs: DataFrame, judged: DataFrame) -> DataFrame:
     """``docs`` but for those that ``judged`` does not keep."""
     dropped = judged.where("not kept").select(F.col("doc_id").alias("dropped"))
@@ -25,8 +35,14 @@ def _without(docs: DataFrame, judged: DataFrame) -> DataFrame:
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return _without(docs, quality.judge(docs))
+    """Documents that pass the quality rules, without the lines that their host repeats."""
+    numbered = _numbered(docs)
+    judged = quality.judge(_by_row(numbered)).where("kept")
+    kept = numbered.join(judged.select(F.col("doc_id").alias("row"), "boilerplate_lines"), "row")
+    clean = kept.withColumn("text", quality.without_lines(F.col("text"), F.col("boilerplate_lines")))
+    if "n_chars" in docs.columns:
+        clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return clean.select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -59,17 +59,20 @@ def measure(docs: DataFrame) -> DataFrame:
     Per row: ``doc_id``; ``n_words``; ``word_chars``; ``n_symbols``;
     ``n_dup_lines``, lines with a word that equal an earlier line;
     ``n_repeat_words``, words in windows of three that the text has twice or more;
-    and ``lines``, for each line with a word ``line``, a hash of its host and
-    normalised text, ``words``, their number, and ``least``, the smallest hash of
-    two neighbouring ones.
+    and ``lines``, for each line with a word ``place``, its position in the text,
+    ``line``, a hash of its host and normalised text, ``words``, their number, and
+    ``least``, the smallest hash of two neighbouring ones.
     """
     text = F.coalesce(docs["text"], F.lit(""))
+    placed = F.transform(
+        F.split("text", "\n"), lambda line, place: F.struct(place.alias("place"), line.alias("text"))
+    )
     split = docs.select(docs["doc_id"], docs["source"], text.alias("text")).select(
         "doc_id",
         "source",
         (F.length("text") - F.length(F.regexp_replace("text", SYMBOLS, ""))).alias("n_symbols"),
         words_of(F.col("text")).alias("words"),
-        F.filter(F.split("text", "\n"), lambda line: line.rlike("[^\\x20\\x09-\\x0D]")).alias("lines"),
+        F.filter(placed, lambda held: held["text"].rlike("[^\\x20\\x09-\\x0D]")).alias("lines"),
     )
 
     def window(start: Column) -> Column:
@@ -79,11 +82,13 @@ def measure(docs: DataFrame) -> DataFrame:
     last = F.size("words") - WINDOW
     windows = F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), window))
 
-    def hashed(line: Column) -> Column:
+    def hashed(held: Column) -> Column:
+        line = held["text"]
         usual = F.regexp_replace(F.lower(F.trim(line)), "[0-9]+", "0")
         words = words_of(line)
         pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.xxhash64(a, b))
         return F.struct(
+            held["place"].alias("place"),
             F.xxhash64("source", F.regexp_replace(usual, SPACES, " ")).alias("line"),
             F.size(words).alias("words"),
             F.array_min(pairs).alias("least"),
@@ -94,7 +99,7 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_symbols",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+        (F.size("lines") - F.size(F.array_distinct("lines.text"))).cast("long").alias("n_dup_lines"),
         F.transform("lines", hashed).alias("lines"),
         F.sort_array(windows).alias("windows"),
     )
@@ -132,11 +137,23 @@ def boilerplate(measured: DataFrame, line_limit: int = LINE_LIMIT) -> DataFrame:
     ).select("line")
 
 
+def without_lines(text: Column, places: Column) -> Column:
+    """``text`` without the lines at the positions ``places``."""
+
+    def rest(lines: Column) -> Column:
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)
+        return F.array_join(F.transform(left, lambda place: F.get(lines, place)), "\n")
+
+    split_once = F.transform(F.array(F.split(text, "\n")), rest)
+    return F.when(F.size(places) > 0, split_once[0]).otherwise(text)
+
+
 def judge(docs: DataFrame, line_limit: int = LINE_LIMIT) -> DataFrame:
     """Apply all rules to ``docs`` (``doc_id``, ``text``, ``source``), one row for each row.
 
     To the measures come ``base_failed`` (fewer than 50 words, or over half of
-    them in repeated windows), ``boilerplate_words``, and ``kept``: false for
+    them in repeated windows), ``boilerplate_words``, ``boilerplate_lines``, the
+    positions of these lines in the text, from 0, and ``kept``: false for
     ``base_failed`` and where boilerplate leaves less than 30% of the words.
 
     A missing text is an empty one and fails, a missing source is a host of
@@ -151,7 +168,10 @@ def judge(docs: DataFrame, line_limit: int = LINE_LIMIT) -> DataFrame:
     removed = (
         held.join(boilerplate(measured, line_limit), "line")
         .groupBy("row")
-        .agg(F.sum("words").alias("boilerplate_words"))
+        .agg(
+            F.sum("words").alias("boilerplate_words"),
+            F.sort_array(F.collect_list("place")).alias("boilerplate_lines"),
+        )
     )
     base_failed = (F.col("n_words") < LEAST_WORDS) | (
         100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words")
@@ -160,6 +180,7 @@ def judge(docs: DataFrame, line_limit: int = LINE_LIMIT) -> DataFrame:
         measured.drop("lines")
         .join(removed, "row", "left")
         .withColumn("boilerplate_words", F.coalesce("boilerplate_words", F.lit(0)))
+        .withColumn("boilerplate_lines", F.coalesce("boilerplate_lines", F.array().cast("array<int>")))
         .withColumn("base_failed", base_failed)
     )
     left = F.col("n_words") - F.col("boilerplate_words")

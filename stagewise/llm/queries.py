@@ -107,8 +107,9 @@ def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Measures of every document and the verdict of the quality rules."""
-    return quality.judge(read_table(spark, sf_dir, "documents"))
+    """Measures of every document, its boilerplate lines and the verdict of the quality rules."""
+    judged = quality.judge(read_table(spark, sf_dir, "documents"))
+    return judged.withColumn("boilerplate_lines", F.array_join("boilerplate_lines", ","))
 
 
 def encoded_and_decoded(spark: SparkSession, sf_dir: str) -> DataFrame:

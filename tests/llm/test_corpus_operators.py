@@ -89,6 +89,18 @@ def test_boilerplate_is_removed_and_copies_are_not(spark):
     assert judged[302].n_repeat_words == 90
 
 
+def test_kept_documents_lose_the_lines_their_host_repeats(spark):
+    drawn = np.random.default_rng(3)
+    own = [" ".join(f"w{k}" for k in drawn.integers(0, 10**6, 90)) for _ in range(20)]
+    rows = [(i, f"{text}\n\nall rights are reserved\n{i} end", "a", 0) for i, text in enumerate(own)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
+    kept = corpus_pipeline.drop_poor_documents(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {(r.doc_id, r.text, r.n_chars) for r in kept.collect()} == {
+        (i, f"{text}\n", len(text) + 1) for i, text in enumerate(own)
+    }
+
+
 def test_pipeline_runs_over_the_odd_table(spark, odd):
     packed = corpus_pipeline.run(spark, odd)
     assert packed.columns[:3] == ["doc_id", "start", "length"] and packed.count() > 0
