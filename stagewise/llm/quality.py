@@ -56,7 +56,7 @@ def _covered_words(starts: Column) -> Column:
 def measure(docs: DataFrame) -> DataFrame:
     """Measures of every whole text of ``docs`` (``doc_id``, ``text``, ``source``).
 
-    Per row: ``doc_id``; ``n_words``; ``word_chars``; ``n_symbols``;
+    Per row: ``doc_id``; ``text_hash``, equal for equal texts; ``n_words``; ``word_chars``; ``n_symbols``;
     ``n_dup_lines``, lines with a word that equal an earlier line;
     ``n_repeat_words``, words in windows of three that the text has twice or more;
     and ``lines``, for each line with a word ``place``, its position in the text,
@@ -70,6 +70,7 @@ def measure(docs: DataFrame) -> DataFrame:
     split = docs.select(docs["doc_id"], docs["source"], text.alias("text")).select(
         "doc_id",
         "source",
+        F.xxhash64("text").alias("text_hash"),
         (F.length("text") - F.length(F.regexp_replace("text", SYMBOLS, ""))).alias("n_symbols"),
         words_of(F.col("text")).alias("words"),
         F.filter(placed, lambda held: held["text"].rlike("[^\\x20\\x09-\\x0D]")).alias("lines"),
@@ -96,6 +97,7 @@ def measure(docs: DataFrame) -> DataFrame:
 
     sorted_windows = split.select(
         "doc_id",
+        "text_hash",
         "n_symbols",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
@@ -113,6 +115,7 @@ def measure(docs: DataFrame) -> DataFrame:
     again = F.sort_array(F.transform(F.filter("windows", repeated), lambda w: w["start"]))
     return sorted_windows.select(
         "doc_id",
+        "text_hash",
         "n_words",
         "word_chars",
         F.col("n_symbols").cast("long").alias("n_symbols"),
@@ -123,14 +126,16 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def boilerplate(measured: DataFrame, line_limit: int = LINE_LIMIT) -> DataFrame:
-    """Hashes of lines that more than ``line_limit`` distinct documents of a host hold."""
+    """Hashes of lines that more than ``line_limit`` distinct documents of a host hold.
+
+    Equal texts count as one, and so does a line that stands in a text more than once.
+    """
     least = F.sort_array(F.array_distinct("lines.least"))
-    held = measured.select(least.alias("least"), F.explode("lines").alias("held"))
+    held = measured.select("text_hash", least.alias("least"), F.explode("lines").alias("held"))
     first, second = F.get("least", F.lit(0)), F.get("least", F.lit(1))
     around = F.when(F.col("held.least") == first, second).otherwise(first)
-    by_document = held.groupBy(F.col("held.line").alias("line"), around.alias("around")).agg(
-        F.count("*").alias("n")
-    )
+    once = held.groupBy(F.col("held.line").alias("line"), "text_hash").agg(F.min(around).alias("around"))
+    by_document = once.groupBy("line", "around").agg(F.count("*").alias("n"))
     counted = by_document.groupBy("line").agg(F.count("*").alias("distinct"), F.sum("n").alias("n"))
     return counted.where(
         (F.col("distinct") > line_limit) & (100 * F.col("distinct") >= LEAST_DISTINCT * F.col("n"))
@@ -177,7 +182,7 @@ def judge(docs: DataFrame, line_limit: int = LINE_LIMIT) -> DataFrame:
         100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words")
     )
     judged = (
-        measured.drop("lines")
+        measured.drop("lines", "text_hash")
         .join(removed, "row", "left")
         .withColumn("boilerplate_words", F.coalesce("boilerplate_words", F.lit(0)))
         .withColumn("boilerplate_lines", F.coalesce("boilerplate_lines", F.array().cast("array<int>")))

@@ -89,9 +89,25 @@ def test_boilerplate_is_removed_and_copies_are_not(spark):
     assert judged[302].n_repeat_words == 90
 
 
+def prose(drawn: np.random.Generator, n: int) -> str:
+    """Words of letters only, since lines that differ in digits alone are taken for equal."""
+    return " ".join("".join(chr(97 + k) for k in word) for word in drawn.integers(0, 26, (n, 7)))
+
+
+def test_repeats_on_a_page_and_copies_do_not_hide_boilerplate(spark):
+    drawn = np.random.default_rng(4)
+    pages = [[prose(drawn, 30) for _ in range(3)] for _ in range(21)]
+    rows = [(i, "\nread more\n".join([*page, ""]), "a") for i, page in enumerate(pages[:10])]
+    rows += [(10 + i, "\n".join([*page, "a notice"]), "a") for i, page in enumerate(pages[10:])]
+    rows += [(100 + i, rows[-1][1], "a") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r.doc_id: r.boilerplate_lines for r in quality.judge(docs).collect()}
+    assert found == {i: [1, 3, 5] if i < 10 else [3] for i, _, _ in rows}
+
+
 def test_kept_documents_lose_the_lines_their_host_repeats(spark):
     drawn = np.random.default_rng(3)
-    own = [" ".join(f"w{k}" for k in drawn.integers(0, 10**6, 90)) for _ in range(20)]
+    own = [prose(drawn, 90) for _ in range(20)]
     rows = [(i, f"{text}\n\nall rights are reserved\n{i} end", "a", 0) for i, text in enumerate(own)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
     kept = corpus_pipeline.drop_poor_documents(spark, docs, "")
