@@ -7,9 +7,11 @@ host: a line that too many distinct documents hold is removed, and a
 document of which too little is left is rejected.
 
 Copies of one document share all lines without any being boilerplate. So a
-line counts only if what stands around it differs in most of the rows that hold
-it. The smallest hash of two neighbouring words outside the line tells: copies and
-near copies mostly agree on it, and other documents hardly ever.
+line counts only if what stands around it differs more than it does in near copies.
+The smallest hash of two neighbouring words outside the line tells: texts with one
+of their own are as frequent as words of their own. Further boilerplate
+around the line makes them fewer, so they are averaged over several independent
+hashes and held against the few that near copies would give.
 
 Everything is built from Spark's own functions.
 """
@@ -29,8 +31,13 @@ LEAST_WORDS = 50
 MOST_REPEATED = 50
 #: Distinct documents of one host that may share a line.
 LINE_LIMIT = 6
-#: Rows with a boilerplate line that are distinct documents, at least, in percent.
-LEAST_DISTINCT = 50
+#: Word pairs that a near copy has for itself, at most, in percent. Texts that share 80% of
+#: their five-word shingles have 11% of these for themselves, which makes 5% of their pairs.
+NEAR_COPY_OWN = 5
+#: Orders of the word pairs; the first pair in each stands for what is around a line.
+ORDERS = 16
+#: Comes after every pair.
+NO_PAIR = 2**63 - 1
 #: Words that must be left without boilerplate, in percent.
 LEAST_LEFT = 30
 
@@ -60,8 +67,9 @@ def measure(docs: DataFrame) -> DataFrame:
     ``n_dup_lines``, lines with a word that equal an earlier line;
     ``n_repeat_words``, words in windows of three that the text has twice or more;
     and ``lines``, for each line with a word ``place``, its position in the text,
-    ``line``, a hash of its host and normalised text, ``words``, their number, and
-    ``least``, the smallest hash of two neighbouring ones.
+    ``line``, a hash of its host and normalised text, and ``words``, their number.
+    ``around`` has for each order of the word pairs ``first``, the first pair of
+    the text, ``line``, where it stands, and ``second``, the first in other lines.
     """
     text = F.coalesce(docs["text"], F.lit(""))
     placed = F.transform(
@@ -92,9 +100,21 @@ def measure(docs: DataFrame) -> DataFrame:
             held["place"].alias("place"),
             F.xxhash64("source", F.regexp_replace(usual, SPACES, " ")).alias("line"),
             F.size(words).alias("words"),
-            F.array_min(pairs).alias("least"),
+            pairs.alias("pairs"),
         )
 
+    def flipped(order: int):
+        bits = F.lit((order - ORDERS // 2) * (2**64 // ORDERS))
+        return lambda pair: pair.bitwiseXOR(bits)
+
+    def with_firsts(line: Column) -> Column:
+        # Hashes with other leading bits flipped have another smallest one.
+        firsts = [
+            F.coalesce(F.array_min(F.transform(line["pairs"], flipped(order))), F.lit(NO_PAIR))
+            for order in range(ORDERS)
+        ]
+        return F.struct(line["place"], line["line"], line["words"], F.array(*firsts).alias("firsts"))
+
     sorted_windows = split.select(
         "doc_id",
         "text_hash",
@@ -102,7 +122,7 @@ def measure(docs: DataFrame) -> DataFrame:
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.size("lines") - F.size(F.array_distinct("lines.text"))).cast("long").alias("n_dup_lines"),
-        F.transform("lines", hashed).alias("lines"),
+        F.transform(F.transform("lines", hashed), with_firsts).alias("sketched"),
         F.sort_array(windows).alias("windows"),
     )
 
@@ -112,6 +132,21 @@ def measure(docs: DataFrame) -> DataFrame:
             beside[1] == window["hash"], F.lit(False)
         )
 
+    def first_and_second(order: Column) -> Column:
+        firsts = F.transform(
+            "sketched", lambda line: F.struct(F.get(line["firsts"], order).alias("pair"), line["line"].alias("line"))
+        )
+        return F.struct(firsts.alias("all"), F.array_min(firsts).alias("first"))
+
+    def without_the_rest(found: Column) -> Column:
+        elsewhere = F.filter(found["all"], lambda x: x["line"] != found["first"]["line"])
+        return F.struct(
+            found["first"]["pair"].alias("first"),
+            found["first"]["line"].alias("line"),
+            F.coalesce(F.array_min(elsewhere)["pair"], F.lit(NO_PAIR)).alias("second"),
+        )
+
+    orders = F.sequence(F.lit(0), F.lit(ORDERS - 1))
     again = F.sort_array(F.transform(F.filter("windows", repeated), lambda w: w["start"]))
     return sorted_windows.select(
         "doc_id",
@@ -121,7 +156,8 @@ def measure(docs: DataFrame) -> DataFrame:
         F.col("n_symbols").cast("long").alias("n_symbols"),
         "n_dup_lines",
         F.coalesce(_covered_words(again), F.lit(0)).cast("long").alias("n_repeat_words"),
-        "lines",
+        F.transform("sketched", lambda line: F.struct(line["place"], line["line"], line["words"])).alias("lines"),
+        F.transform(F.transform(orders, first_and_second), without_the_rest).alias("around"),
     )
 
 
@@ -130,16 +166,20 @@ def boilerplate(measured: DataFrame, line_limit: int = LINE_LIMIT) -> DataFrame:
 
     Equal texts count as one, and so does a line that stands in a text more than once.
     """
-    least = F.sort_array(F.array_distinct("lines.least"))
-    held = measured.select("text_hash", least.alias("least"), F.explode("lines").alias("held"))
-    first, second = F.get("least", F.lit(0)), F.get("least", F.lit(1))
-    around = F.when(F.col("held.least") == first, second).otherwise(first)
-    once = held.groupBy(F.col("held.line").alias("line"), "text_hash").agg(F.min(around).alias("around"))
-    by_document = once.groupBy("line", "around").agg(F.count("*").alias("n"))
-    counted = by_document.groupBy("line").agg(F.count("*").alias("distinct"), F.sum("n").alias("n"))
-    return counted.where(
-        (F.col("distinct") > line_limit) & (100 * F.col("distinct") >= LEAST_DISTINCT * F.col("n"))
-    ).select("line")
+    texts = measured.groupBy("text_hash").agg(F.min("row").alias("row")).select("row")
+    held = measured.join(texts, "row", "left_semi").select(
+        "row", F.explode(F.array_distinct("lines.line")).alias("line")
+    )
+    common = held.groupBy("line").agg(F.count("*").alias("n")).where(F.col("n") > line_limit)
+    places = held.join(common.select("line"), "line", "left_semi")
+    around = places.join(measured.select("row", "around"), "row").select(
+        "line", F.posexplode("around").alias("order", "pair")
+    )
+    value = F.when(F.col("pair.line") == F.col("line"), F.col("pair.second")).otherwise(F.col("pair.first"))
+    values = around.groupBy("line", F.xxhash64("order", value).alias("value")).agg(F.count("*").alias("n"))
+    counted = values.groupBy("line").agg(F.count("*").alias("distinct"), F.sum("n").alias("n"))
+    of_near_copies = NEAR_COPY_OWN * F.col("n")
+    return counted.where(100 * F.col("distinct") > 100 * ORDERS * line_limit + of_near_copies).select("line")
 
 
 def without_lines(text: Column, places: Column) -> Column:
@@ -182,7 +222,7 @@ def judge(docs: DataFrame, line_limit: int = LINE_LIMIT) -> DataFrame:
         100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words")
     )
     judged = (
-        measured.drop("lines", "text_hash")
+        measured.drop("lines", "around", "text_hash")
         .join(removed, "row", "left")
         .withColumn("boilerplate_words", F.coalesce("boilerplate_words", F.lit(0)))
         .withColumn("boilerplate_lines", F.coalesce("boilerplate_lines", F.array().cast("array<int>")))

@@ -105,6 +105,21 @@ def test_repeats_on_a_page_and_copies_do_not_hide_boilerplate(spark):
     assert found == {i: [1, 3, 5] if i < 10 else [3] for i, _, _ in rows}
 
 
+def test_boilerplate_of_several_lines_is_found_and_near_copies_are_not(spark):
+    drawn = np.random.default_rng(6)
+    notice, wide, original = [prose(drawn, 30) for _ in range(2)], [prose(drawn, 30) for _ in range(2)], prose(drawn, 300)
+    rows = [(i, "\n".join([prose(drawn, 5), *notice]), "a") for i in range(300)]
+    rows += [(1000 + i, "\n".join([*wide, prose(drawn, 25)]), "b") for i in range(40)]
+    for i in range(100):
+        words = original.split()
+        for place in drawn.integers(0, 300, 5):
+            words[place] = prose(drawn, 1)
+        rows.append((2000 + i, "\n".join(" ".join(words[k : k + 30]) for k in range(0, 300, 30)), "c"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r.doc_id: r.boilerplate_lines for r in quality.judge(docs).collect()}
+    assert found == {i: [1, 2] if i < 1000 else [0, 1] if i < 2000 else [] for i, _, _ in rows}
+
+
 def test_kept_documents_lose_the_lines_their_host_repeats(spark):
     drawn = np.random.default_rng(3)
     own = [prose(drawn, 90) for _ in range(20)]
