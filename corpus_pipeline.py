@@ -8,7 +8,7 @@ part of one stage at most. All stages but the last return the columns of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagewise.llm import exact_dedup, near_dedup, packing, quality, secret_scan
@@ -28,10 +28,11 @@ def _by_row(numbered: DataFrame) -> DataFrame:
     return numbered.withColumn("doc_id", F.col("row")).drop("row")
 
 
-def _without(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    """``docs`` but for those that ``judged`` does not keep."""
-    dropped = judged.where("not kept").select(F.col("doc_id").alias("dropped"))
-    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("dropped")), "left_anti")
+def _one_of_each(numbered: DataFrame, groups: DataFrame, *order: Column) -> DataFrame:
+    """The first row of each group by ``order`` and ``doc_id``; ``groups`` has ``row`` and ``group``."""
+    place = F.struct(*order, F.col("doc_id").isNull(), "doc_id", "row").alias("place")
+    firsts = groups.join(numbered.select("row", place), "row").groupBy("group").agg(F.min("place").alias("first"))
+    return numbered.join(firsts.select("first.row"), "row", "left_semi").drop("row")
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,12 +48,18 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that is equal but for white space."""
-    return _without(docs, exact_dedup.find_copies(docs))
+    numbered = _numbered(docs)
+    found = exact_dedup.find_copies(_by_row(numbered))
+    groups = found.select(F.col("doc_id").alias("row"), F.col("keep_id").alias("group"))
+    return _one_of_each(numbered, groups, -F.length(F.coalesce("text", F.lit(""))))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares 80% of its five-word shingles."""
-    return _without(docs, near_dedup.find_near_copies(docs))
+    numbered = _numbered(docs)
+    found = near_dedup.find_near_copies(_by_row(numbered))
+    groups = found.select(F.col("doc_id").alias("row"), F.col("component_id").alias("group"))
+    return _one_of_each(numbered, groups)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

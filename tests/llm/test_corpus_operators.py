@@ -132,6 +132,19 @@ def test_kept_documents_lose_the_lines_their_host_repeats(spark):
     }
 
 
+def test_stages_decide_for_each_row(spark):
+    drawn = np.random.default_rng(7)
+    a, b, c, d, e = (prose(drawn, 60) for _ in range(5))
+    rows = [(None, a), (None, b), (None, "a stub"), (1, c), (1, d), (1, "a stub"), (2, e), (2, e), (3, e), (None, a)]
+    docs = spark.createDataFrame([(*row, "host") for row in rows], "doc_id long, text string, source string")
+    good = sorted((row for row in rows if row[1] != "a stub"), key=str)
+    kept = corpus_pipeline.drop_poor_documents(spark, docs, "").select("doc_id", "text")
+    assert sorted(map(tuple, kept.collect()), key=str) == good
+    for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies):
+        once = sorted(map(tuple, stage(spark, kept, "").collect()), key=str)
+        assert once == sorted({(None, a), (None, b), (1, c), (1, d), (2, e)}, key=str)
+
+
 def test_pipeline_runs_over_the_odd_table(spark, odd):
     packed = corpus_pipeline.run(spark, odd)
     assert packed.columns[:3] == ["doc_id", "start", "length"] and packed.count() > 0
