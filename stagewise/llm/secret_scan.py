@@ -49,11 +49,11 @@ SHORTEST_ACCESS_KEY = 16
 
 #: A name, optionally quoted, an assignment sign, and the first part of the value.
 _PAIR = re.compile(
-    r"""(?P<quote>["']?)(?P<name>[A-Za-z_][A-Za-z0-9_.-]{0,99})(?P=quote)\x20{0,9}(?:=>|:=|=(?!=)|:)\x20{0,9}"""
+    r"""(?P<quote>["']?)(?P<name>[A-Za-z_][A-Za-z0-9_.-]{0,99})(?P=quote)[\x20\t]*+(?:=>|:=|=(?!=)|:)[\x20\t]*+"""
     r"""(?=["'A-Za-z_0-9])"""
 )
 _PART = re.compile(r""""([^"\n]*)"|'([^'\n]*)'|([A-Za-z0-9_+/=.-]+)""")
-_PLUS = re.compile(r"\x20*\+\x20*")
+_PLUS = re.compile(r"[\x20\t]*+\+[\x20\t]*+")
 
 #: How much a word in a name says that its value is secret.
 SENSITIVE = {
