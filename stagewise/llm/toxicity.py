@@ -47,10 +47,12 @@ REPEAT_COST = -0.5
 _SIGNS = re.escape("".join(READINGS))
 #: A word with signs between letters or with a letter drawn out.
 DISGUISED = re.compile(rf"[^\W\d_][{_SIGNS}]+[^\W\d_]|([^\W\d_])\1\1")
-#: Letters set apart.
-SPACED = re.compile(r"(?<!\w)[^\W\d_](?:[ .*_-][^\W\d_]){3,}(?!\w)")
-_WORD = re.compile(r"[^\W\d_]+")
-_DISGUISED_WORD = re.compile(rf"[^\W\d_](?:[^\W\d_]|[{_SIGNS}])*[^\W\d_]")
+#: Letters, or signs for them, set apart.
+SPACED = re.compile(rf"(?<!\w)(?:[^\W\d_]|[{_SIGNS}])(?:[ .*_-](?:[^\W\d_]|[{_SIGNS}])){{3,}}(?!\w)")
+_LETTER = re.compile(r"[^\W\d_]")
+_WORD = re.compile(rf"[{_SIGNS}]*+[^\W\d_](?:[^\W\d_]|[{_SIGNS}])*+")
+_EDGES = "".join(READINGS) + " .*_-"
+_SIGN_TWICE = re.compile(rf"([{_SIGNS}])\1")
 
 #: Beginnings of words that are features beside the word itself.
 BEGINNINGS = (4, 5, 6)
@@ -97,58 +99,83 @@ class ToxicityModel:
     def __getstate__(self) -> dict:
         return self.__dict__ | {"known": {}}
 
-    def restore(self, word: str) -> str:
-        """The likeliest letters behind a disguised word, in lower case."""
-        paths: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+    def restore(self, word: str, drawn_out: bool = True) -> str:
+        """The likeliest letters behind a disguised word, in lower case.
+
+        Unless ``drawn_out``, each sign is a letter of its own.
+        """
+        # Texts are chains of (the text before, its last letter), so that long words take linear time.
+        paths: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
         previous = ""
         for sign in word.lower():
             readings = [(sign, 0.0)] if sign in LETTERS else [(r, SIGN_COST) for r in READINGS.get(sign, "")]
             if not readings:
                 previous = ""
                 continue
-            reached: dict[tuple[int, int], tuple[float, str]] = {}
+            reached: dict[tuple[int, int], tuple[float, tuple]] = {}
             for (first, second), (score, text) in paths.items():
                 steps = [
-                    ((second, n), score + cost + self.follows[first, second, n], text + letter)
+                    ((second, n), score + cost + self.follows[first, second, n], (text, letter))
                     for letter, cost in readings
                     for n in [_NUMBERS[ord(letter)]]
                 ]
-                if sign == previous:
+                if drawn_out and sign == previous:
                     steps.append(((first, second), score + REPEAT_COST, text))
                 for state, total, letters in steps:
                     if state not in reached or total > reached[state][0]:
                         reached[state] = total, letters
             paths, previous = reached, sign
         ends = ((score + self.follows[a, b, 0], text) for (a, b), (score, text) in paths.items())
-        return max(ends)[1]
-
-    def words(self, token: str) -> list[str]:
-        """Words in a part of a text without spaces, disguises lifted."""
-        if not DISGUISED.search(token) or len(token) > vocabulary.LONGEST_REMEMBERED:
-            return _WORD.findall(token)
-        return [self.restore(word) for word in _DISGUISED_WORD.findall(token)]
+        _, text = max(ends, key=lambda end: end[0])
+        letters = []
+        while text:
+            text, letter = text
+            letters.append(letter)
+        return "".join(reversed(letters))
+
+    def readings(self, word: str) -> set[str]:
+        """What a word of letters and signs can be, in lower case.
+
+        Signs at its edges are letters (``$hit``) or stand beside it (``no!``), and
+        a sign written twice is one letter or two (``a$$``).
+        """
+        word = word.lower()
+        inner = word.strip(_EDGES)
+        found = {inner if inner.isalpha() and not DISGUISED.search(inner) else self.restore(inner)}
+        if inner != word:
+            found.add(self.restore(word))
+        if _SIGN_TWICE.search(word):
+            found.add(self.restore(word, drawn_out=False))
+        return found
+
+    def words(self, token: str) -> set[str]:
+        """Words in a part of a text without white space, disguises lifted."""
+        return {reading for word in _WORD.findall(token) for reading in self.readings(word)}
+
+    def spaced_words(self, text: str) -> list[set[str]]:
+        """Readings of each word of a text whose letters are set apart."""
+        found = (spaced[0] for spaced in SPACED.finditer(text))
+        return [self.readings(word) for word in found if _LETTER.search(word)]
 
     def text_words(self, text: str) -> set[str]:
         """Distinct words of the restored text."""
-        tokens = set(text.lower().replace("\n", " ").split(" "))
-        found = {word for token in tokens for word in self.words(token)}
-        return found | {self.restore(spaced[0]) for spaced in SPACED.finditer(text)}
+        found = {word for token in set(text.lower().split()) for word in self.words(token)}
+        return found.union(*self.spaced_words(text))
 
-    def _weight(self, token: str) -> float:
-        heavy = (self.weights[_features(word)].max() for word in self.words(token))
-        return float(max(heavy, default=0.0))
+    def _weight(self, words: set[str]) -> float:
+        return float(max((self.weights[_features(word)].max() for word in words), default=0.0))
 
     def score(self, text: str) -> float:
         """How likely a whole text is toxic, from 0 to 1."""
         known = self.known
         if len(known) > vocabulary.REMEMBERED_WORDS:
             known.clear()
-        tokens = set(text.lower().replace("\n", " ").split(" "))
+        tokens = set(text.lower().split())
         for token in tokens:
             if token not in known:
-                known[token] = self._weight(token)
+                known[token] = self._weight(self.words(token))
         weights = list(map(known.__getitem__, tokens))
-        weights += [self._weight(self.restore(spaced[0])) for spaced in SPACED.finditer(text)]
+        weights += map(self._weight, self.spaced_words(text))
         evidence = sum(sorted(weights)[-HEAVIEST:])
         return float(1 / (1 + np.exp(-self.slope * evidence - self.offset)))
 
