@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from stagewise.llm import (
     chunked_bpe,
     exact_dedup,
+    fill_middle,
     near_dedup,
     packing,
     quality,
     secret_scan,
+    source_divergence,
     token_count,
     token_files,
     toxicity,
@@ -122,3 +124,22 @@ def encoded_and_decoded(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"),
     )
+
+
+def source_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the sources of each language are from each other, and the terms that set each apart."""
+    return source_divergence.audit(read_table(spark, sf_dir, "documents"))
+
+
+def fill_middle_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Move the middle lines of every document to its end and back again, with digests of both texts."""
+    cut = fill_middle.transform(read_table(spark, sf_dir, "documents"))
+    return cut.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2(F.encode("output", "UTF-8"), 256).alias("output_sha256"),
+        F.sha2(F.encode(fill_middle.restore(F.col("output"), F.col("form")), "UTF-8"), 256).alias("restored_sha256"),
+    )
