@@ -13,6 +13,7 @@ from stagewise.llm import (
     chunked_bpe,
     exact_dedup,
     fill_middle,
+    language_model,
     near_dedup,
     packing,
     quality,
@@ -33,6 +34,9 @@ PIECE_VOCABULARY = "piece_bpe_32k.model"
 #: Labels of every fifth document are kept back to measure the toxicity model.
 FOLDS = 5
 
+#: Every seventh document is kept back to measure the language model.
+LANGUAGE_FOLDS, HELD_OUT_FOLD = 7, 2
+
 
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share 80% of their two-word shingles."""
@@ -143,3 +147,20 @@ def fill_middle_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(F.encode("output", "UTF-8"), 256).alias("output_sha256"),
         F.sha2(F.encode(fill_middle.restore(F.col("output"), F.col("form")), "UTF-8"), 256).alias("restored_sha256"),
     )
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log probability of every document, by a model that has not seen every seventh."""
+    docs = read_table(spark, sf_dir, "documents")
+    fold = F.crc32(F.col("doc_id").cast("string")) % LANGUAGE_FOLDS
+    held_out = F.coalesce(fold == HELD_OUT_FOLD, F.lit(False))
+    model = language_model.fit(docs.where(~held_out))
+    return language_model.score(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )

@@ -23,14 +23,14 @@ _LOWER[65:91] += 32
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
+def mixed(x: np.ndarray) -> np.ndarray:
     """A bijection of 64-bit numbers that spreads every bit over all others."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
 
 
-_VALUES = _mixed(np.arange(1, 257, dtype=np.uint64))
+_VALUES = mixed(np.arange(1, 257, dtype=np.uint64))
 _BASE = 0x9E3779B97F4A7C15
 _POWERS: dict[int, np.ndarray] = {}
 
@@ -50,7 +50,7 @@ def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_VALUES[data] * _powers(_BASE, len(data)), out=sums[1:])
     back = _powers(pow(_BASE, -1, 1 << 64), len(data) + 1)[starts]
-    return _mixed((sums[ends] - sums[starts]) * back + (ends - starts).astype(np.uint64))
+    return mixed((sums[ends] - sums[starts]) * back + (ends - starts).astype(np.uint64))
 
 
 def _slices(texts: list[bytes]) -> Iterator[list[bytes]]:
@@ -65,30 +65,37 @@ def _slices(texts: list[bytes]) -> Iterator[list[bytes]]:
         yield taken
 
 
-def shingle_sets(texts: list[str], words: int) -> Iterator[np.ndarray]:
-    """The sorted distinct hashes of each text's shingles of ``words`` words.
+def word_hashes(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashes of the words of one slice of texts after the other, and how many come up to each text's end.
 
-    Words are runs without ASCII white space, A to Z in lower case. A text with
-    fewer words is one shingle, a text without words has none.
+    Words are runs without ASCII white space, A to Z in lower case.
     """
     for part in _slices([text.encode() for text in texts]):
         data = _LOWER[np.frombuffer(b" ".join(part) + b" ", np.uint8)]
         edges = np.diff(_SPACE[data].astype(np.int8), prepend=np.int8(1))
         starts, ends = np.flatnonzero(edges == -1), np.flatnonzero(edges == 1)
-        hashes = _hashes(data, starts, ends)
         stops = np.cumsum([len(text) + 1 for text in part])
-        bounds = np.searchsorted(starts, stops).tolist()
+        yield _hashes(data, starts, ends), np.searchsorted(starts, stops)
+
+
+def shingle_sets(texts: list[str], words: int) -> Iterator[np.ndarray]:
+    """The sorted distinct hashes of each text's shingles of ``words`` words.
+
+    Words are those of ``word_hashes``. A text with fewer words is one shingle, a
+    text without words has none.
+    """
+    for hashes, bounds in word_hashes(texts):
         wide = np.zeros_like(hashes)
         for k in range(min(words, len(hashes))):
             wide[: len(hashes) - k] += hashes[k:] * np.uint64(pow(_BASE, k + 1, 1 << 64))
-        wide = _mixed(wide)
+        wide = mixed(wide)
         first = 0
-        for last in bounds:
+        for last in bounds.tolist():
             if last - first >= words:
                 yield np.unique(wide[first : last - words + 1])
             elif last > first:
                 own = hashes[first:last] * _powers(_BASE, last - first + 1)[1:]
-                yield _mixed(own.sum(keepdims=True) + np.uint64(last - first))
+                yield mixed(own.sum(keepdims=True) + np.uint64(last - first))
             else:
                 yield np.empty(0, np.uint64)
             first = last
@@ -96,7 +103,7 @@ def shingle_sets(texts: list[str], words: int) -> Iterator[np.ndarray]:
 
 def _donor_ranks() -> np.ndarray:
     """For each bin, the place of every bin in its own order, which it leads itself."""
-    drawn = _mixed(np.arange(1, BINS * BINS + 1, dtype=np.uint64)).reshape(BINS, BINS)
+    drawn = mixed(np.arange(1, BINS * BINS + 1, dtype=np.uint64)).reshape(BINS, BINS)
     np.fill_diagonal(drawn, 0)
     return drawn.argsort(1).argsort(1)
 
@@ -127,5 +134,5 @@ class Bands:
     def buckets(self, shingles: np.ndarray) -> np.ndarray:
         """One signed 64-bit bucket number for each band."""
         bins = sketch(shingles)[: self.count * self.rows].reshape(self.count, self.rows)
-        mixed = _mixed(bins + np.arange(1, self.rows + 1, dtype=np.uint64))
-        return _mixed(mixed.sum(1) + np.arange(self.count, dtype=np.uint64)).view(np.int64)
+        rows = mixed(bins + np.arange(1, self.rows + 1, dtype=np.uint64))
+        return mixed(rows.sum(1) + np.arange(self.count, dtype=np.uint64)).view(np.int64)

@@ -6,6 +6,7 @@ All texts are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections import Counter, defaultdict
 
@@ -13,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stagewise.llm import fill_middle, source_divergence
+from stagewise.llm import fill_middle, language_model, source_divergence
 
 TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
 
@@ -146,3 +147,98 @@ def test_other_units_and_units_that_do_not_cover_a_text(spark):
 
 def test_no_documents_to_cut(spark):
     assert fill_middle.transform(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+WORD = re.compile(r"[^\x20\x09-\x0D]+")
+END = ""
+
+
+def tokens_of(text: str | None) -> list[str]:
+    return [*WORD.findall(ascii_lower(text or "")), END]
+
+
+@pytest.fixture(scope="module")
+def sentences(spark):
+    """Texts from a chain of words with three likely successors each, besides odd rows."""
+    drawn = np.random.default_rng(9)
+    rows = [(None, None), (1, ""), (2, " \n"), (3, "ÉCOLE École école"), (4, "never before"), (4, "never before")]
+    for i in range(300):
+        word, words = 0, []
+        for _ in range(int(drawn.integers(1, 80))):
+            word = (3 * word + int(drawn.integers(0, 3))) % 50
+            words.append(f"W{word}")
+        rows.append((10 + i, " ".join(words)))
+    rows.append((999, "w1 w3 w9 " * 40_000))
+    return spark.createDataFrame([(*row, -1) for row in rows], "doc_id long, text string, score int").repartition(3)
+
+
+def plain_scores(train: list, texts: list, smoothing: float) -> list[tuple]:
+    """Scores from dictionaries of exact counts, pairs reduced to the mean of their power of two."""
+    words, pairs = Counter(), Counter()
+    for text in train:
+        words.update(tokens_of(text))
+        pairs.update(zip([END, *tokens_of(text)], tokens_of(text), strict=False))
+    orders = defaultdict(list)
+    for n in pairs.values():
+        orders[n.bit_length()].append(n)
+    size = words.total() + len(words) + 1
+    found = []
+    for text in texts:
+        base, score = 0.0, 0.0
+        tokens = tokens_of(text)
+        for before, word in zip([END, *tokens], tokens, strict=False):
+            alone = (words[word] + 1) / size
+            order = orders[pairs[before, word].bit_length()]
+            together = min(sum(order) / len(order) if order else 0, words[before], words[word])
+            base += math.log10(alone)
+            score += math.log10((together + smoothing * alone) / (words[before] + smoothing))
+        found.append((len(tokens), sum(t in words for t in tokens), base, score))
+    return found
+
+
+@pytest.mark.parametrize("in_parts", [False, True])
+def test_scores_match_exact_counts(sentences, monkeypatch, in_parts):
+    if in_parts:
+        monkeypatch.setattr(language_model, "BLOCK_CHARS", 100_000)
+        monkeypatch.setattr(language_model, "PART_BYTES", 1_000)
+    train = sentences.where("coalesce(doc_id, 0) % 7 != 4")
+    model = language_model.fit(train)
+    assert (model.parts > 1) == in_parts == (model.blocks > 1)
+    found = language_model.score(sentences, model, 30).collect()
+    rows = sentences.collect()
+    expected = plain_scores([r.text for r in train.collect()], [r.text for r in rows], 30)
+    assert Counter((r.doc_id, r.n_tokens, r.n_known) for r in found) == Counter(
+        (r.doc_id, *x[:2]) for r, x in zip(rows, expected, strict=True)
+    )
+    by_id = {r.doc_id: x for r, x in zip(rows, expected, strict=True)}
+    for r in found:
+        n, _, base, score = by_id[r.doc_id]
+        assert r.base_score == pytest.approx(base)
+        # The filter takes one pair in a hundred for twice as frequent as it is.
+        assert r.score == pytest.approx(score, abs=0.1 * n)
+    assert sum(r.score == pytest.approx(by_id[r.doc_id][3]) for r in found) > 0.6 * len(found)
+
+
+def test_filter_never_forgets_and_rarely_invents():
+    pairs = np.unique(np.random.default_rng(3).integers(0, 2**63, 60_000).astype(np.uint64) * np.uint64(2))
+    seen, unseen = pairs[::2], pairs[1::2]
+    levels = 1 + np.arange(len(seen)) % 9
+    rows = {"block": [0], "words": [b""], "counts": [b""], "filter": [language_model._filter(seen, levels)]}
+    part = language_model.Part(language_model.pa.table(rows), 1)
+    found = part.pair_levels(seen)
+    assert (found >= levels).all() and (found > levels).mean() < 0.02
+    assert (part.pair_levels(unseen) > 0).mean() < 0.02
+
+
+def test_unseen_texts_are_likelier_than_with_independent_words(sentences):
+    model = language_model.fit(sentences.where("doc_id % 7 != 2"))
+    held_out = language_model.score(sentences.where("doc_id % 7 = 2 and doc_id >= 10"), model, 30)
+    gain, tokens = held_out.agg(F.sum(F.col("score") - F.col("base_score")), F.sum("n_tokens")).first()
+    assert gain / tokens > 0.7
+
+
+def test_models_of_nothing_and_scores_of_nothing(spark, sentences):
+    none = sentences.limit(0)
+    assert language_model.score(none, language_model.fit(sentences)).collect() == []
+    row = language_model.score(sentences.where("doc_id = 1"), language_model.fit(none)).first()
+    assert tuple(row) == (1, 1, 0, 0.0, 0.0)
