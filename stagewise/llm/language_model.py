@@ -36,7 +36,7 @@ END = np.uint64(0x6A09E667F3BCC909)
 #: Characters of training text for each block.
 BLOCK_CHARS = 8_000_000
 #: Bytes of the model that are broadcast at once.
-PART_BYTES = 192_000_000
+PART_BYTES = 128_000_000
 #: Tokens that a task counts before it hands them on.
 COUNTED_TOKENS = 4_000_000
 #: With ten bits an entry and seven probes, 0.8% of the questions about absent entries get a yes.
@@ -88,6 +88,15 @@ def _summed(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndar
     return hashes[first], np.add.reduceat(counts[order], first)
 
 
+def _counts(data: pa.Buffer, words: pa.Buffer) -> np.ndarray:
+    """The counts of a block's words: four bytes each, or eight in blocks where one needs them."""
+    return np.frombuffer(data, "<u8" if len(data) == len(words) else "<u4")
+
+
+def _joined(arrays: list[np.ndarray], kind) -> np.ndarray:
+    return np.concatenate([np.empty(0, kind), *arrays])
+
+
 def _level(counts: np.ndarray) -> np.ndarray:
     """One for a count of 1, two for 2 and 3, three for 4 to 7, and so on."""
     return np.frexp(counts.astype(np.float64))[1]
@@ -160,7 +169,7 @@ def fit(docs: DataFrame) -> LanguageModel:
         block = {
             "block": rows.column("block")[0].as_py(),
             "words": words.tobytes(),
-            "counts": word_counts.tobytes(),
+            "counts": word_counts.astype("<u4" if word_counts.max(initial=0) < 1 << 32 else "<u8").tobytes(),
             "filter": _filter(pairs, levels),
             "tokens": int(word_counts.sum()),
             "level_pairs": np.bincount(levels, minlength=LEVELS).tolist(),
@@ -205,23 +214,24 @@ class Part:
 
     def __init__(self, rows: pa.Table, blocks: int):
         self.blocks = blocks
-        self.words, self.counts, self.filter = (
-            np.frombuffer(b"".join(rows.column(c).to_pylist()), kind)
-            for c, kind in (("words", "<u8"), ("counts", "<i8"), ("filter", np.uint8))
-        )
+        # Views of the rows' own memory, so that only one copy is made.
+        held = {c: [x.as_buffer() for x in rows.column(c)] for c in ("words", "counts", "filter")}
+        self.words = _joined([np.frombuffer(x, "<u8") for x in held["words"]], "<u8")
+        self.counts = _joined([_counts(*x) for x in zip(held["counts"], held["words"], strict=True)], "<u4")
+        self.filter = _joined([np.frombuffer(x, np.uint8) for x in held["filter"]], np.uint8)
         #: Of every block, the bits of its filter and where it begins; none for blocks elsewhere.
         self.bits, self.first = np.zeros((2, blocks), np.uint64)
-        held = rows.column("block").to_numpy()
-        sizes = np.array([len(x) for x in rows.column("filter").to_pylist()], np.uint64)
-        self.bits[held] = 8 * sizes
-        self.first[held] = 8 * (np.cumsum(sizes) - sizes)
+        its = rows.column("block").to_numpy()
+        sizes = np.array([len(x) for x in held["filter"]], np.uint64)
+        self.bits[its] = 8 * sizes
+        self.first[its] = 8 * (np.cumsum(sizes) - sizes)
 
     def word_counts(self, tokens: np.ndarray) -> np.ndarray:
         """How often each token occurs in the training texts, 0 for tokens of other parts."""
         if not len(self.words):
             return np.zeros(len(tokens), np.int64)
         place = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
-        return np.where(self.words[place] == tokens, self.counts[place], 0)
+        return np.where(self.words[place] == tokens, self.counts[place], 0).astype(np.int64)
 
     def pair_levels(self, pairs: np.ndarray) -> np.ndarray:
         """The order of each pair's count, 0 for unseen ones and those of other parts."""
@@ -264,8 +274,8 @@ def score(docs: DataFrame, model: LanguageModel, smoothing: float = SMOOTHING) -
     def looked_up(part: int):
         first, after = (k * model.blocks // parts for k in (part, part + 1))
         rows = model.table.where(F.col("block").between(first, after - 1)).orderBy("block")
-        arrow = rows.select("block", "words", "counts", "filter").toArrow()
-        shared = docs.sparkSession.sparkContext.broadcast(Part(arrow, model.blocks))
+        rows = rows.select("block", "words", "counts", "filter")
+        shared = docs.sparkSession.sparkContext.broadcast(Part(rows.toArrow(), model.blocks))
         last = part == parts - 1
 
         def of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
