@@ -129,9 +129,14 @@ def multi_touch_attribution(cp: DataFrame, visits: DataFrame) -> DataFrame:
     )
     # At equal times a session comes before the purchases that it touches.
     is_start = F.col("user_session").isNotNull()
-    line = Window.partitionBy("user_id").orderBy("time", F.col("user_session").asc_nulls_last())
-    so_far = line.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    later = line.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    users = Window.partitionBy("user_id")
+    so_far = users.orderBy("time", F.asc_nulls_last("user_session")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    # What is yet to come is what a reversed line has seen: running sums, not a new sum for each row.
+    later = users.orderBy(F.desc("time"), F.desc_nulls_first("user_session")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
     of_source = Window.partitionBy("user_id", "traffic_source").orderBy("touch_no")
     touches = (
         starts.unionByName(bought, allowMissingColumns=True)

@@ -157,24 +157,28 @@ def weekend_vs_weekday(cp: DataFrame) -> DataFrame:
 
 
 def revenue_by_price_tier(clean: DataFrame) -> DataFrame:
-    """Purchases, buyers and revenue per price tier; outliers kept, zero prices out."""
-    bought = clean.filter(
-        (F.col("event_type") == PURCHASE) & (F.col("price") > 0) & F.col("user_id").isNotNull()
-    )
-    per_user = bought.groupBy("price_tier", "user_id").agg(
-        F.count("*").alias("purchases"), F.sum("price").alias("revenue")
+    """Purchases, buyers and revenue per price tier; outliers kept, zero prices out.
+
+    Every tier with a priced row is listed, bought from or not. Revenue per user spreads
+    over all users of the tier, those who only viewed or carted included. Rows without a
+    user count towards purchases and revenue.
+    """
+    bought = F.col("event_type") == PURCHASE
+    per_user = clean.filter(F.col("price") > 0).groupBy("price_tier", "user_id").agg(
+        F.count_if(bought).alias("purchases"), F.sum(F.when(bought, F.col("price"))).alias("revenue")
     )
     tiers = per_user.groupBy("price_tier").agg(
         F.sum("purchases").alias("total_purchases"),
-        F.count("*").alias("unique_buyers"),
-        F.sum("revenue").alias("total_revenue"),
+        F.count_if((F.col("purchases") > 0) & F.col("user_id").isNotNull()).alias("unique_buyers"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).alias("total_revenue"),
+        F.count("user_id").alias("users"),
     )
     return tier_shares(tiers)
 
 
 def tier_shares(tiers: DataFrame) -> DataFrame:
-    """Average price, share of all revenue and revenue per buyer from
-    per-tier purchases, buyers and revenue (one row per tier)."""
+    """Average price, share of all revenue and revenue per user from per-tier
+    purchases, buyers, revenue and users (one row per tier)."""
     everything = Window.partitionBy()
     return tiers.select(
         "price_tier",
@@ -185,7 +189,7 @@ def tier_shares(tiers: DataFrame) -> DataFrame:
         pct("total_revenue", F.sum("total_revenue").over(everything)).alias(
             "pct_of_total_revenue"
         ),
-        div_round("total_revenue", "unique_buyers", 2).alias("revenue_per_user"),
+        div_round("total_revenue", "users", 2).alias("revenue_per_user"),
     ).orderBy(F.desc("total_revenue"), "price_tier")
 
 
@@ -368,15 +372,16 @@ FROM per_user GROUP BY day_type
 # SQL of purchases, buyers and revenue per price tier (outliers kept).
 REVENUE_BY_PRICE_TIER_SQL = CLEAN_EVENTS_SQL + f""",
 t AS (
-    SELECT price_tier, count(*) AS total_purchases, count(DISTINCT user_id) AS unique_buyers,
-           sum(price) AS total_revenue
-    FROM clean WHERE event_type = 'purchase' AND price > 0 AND user_id IS NOT NULL
-    GROUP BY price_tier
+    SELECT price_tier, count(*) FILTER (WHERE event_type = 'purchase') AS total_purchases,
+           count(DISTINCT user_id) FILTER (WHERE event_type = 'purchase') AS unique_buyers,
+           coalesce(sum(price) FILTER (WHERE event_type = 'purchase'), 0) AS total_revenue,
+           count(DISTINCT user_id) AS users
+    FROM clean WHERE price > 0 GROUP BY price_tier
 )
 SELECT price_tier, total_purchases, unique_buyers, total_revenue,
        {sql_div('total_revenue', 'total_purchases', 2)} AS avg_purchase_price,
        {sql_pct('total_revenue', 'sum(total_revenue) OVER ()')} AS pct_of_total_revenue,
-       {sql_div('total_revenue', 'unique_buyers', 2)} AS revenue_per_user
+       {sql_div('total_revenue', 'users', 2)} AS revenue_per_user
 FROM t
 """
 

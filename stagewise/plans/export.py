@@ -48,8 +48,9 @@ REPORTS = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Replace ``path`` with one CSV file (header row) holding a small result."""
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    """Replace ``path`` with one CSV file (header row) holding a small result, texts as they are."""
+    as_it_is = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.coalesce(1).write.mode("overwrite").options(**as_it_is).csv(path)
 
 
 def export_reports(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:

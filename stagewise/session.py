@@ -15,6 +15,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -83,6 +85,10 @@ def new_scratch_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(scratch_root(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
+#: Folders of the tables that this process has stored, by their unique names.
+_stored: dict[str, str] = {}
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written as Parquet under the scratch root and read back.
 
@@ -90,10 +96,39 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     columns they need.
     """
     path = new_scratch_dir(df.sparkSession, purpose)
+    _stored[os.path.basename(path)] = path
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def discard(spark: SparkSession, name: str) -> None:
+    """Delete the table that ``stored`` wrote to the folder ``name``, if this process did."""
+    if path := _stored.pop(name, None):
+        context = spark.sparkContext
+        folder = context._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def discarding(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Delete the tables that are stored within the block, once it has succeeded.
+
+    The block gets a function like ``stored`` for its results, whose tables outlast it.
+    After an error all tables stay where they are.
+    """
+    before, results = set(_stored), set()
+
+    def lasting(df: DataFrame, purpose: str) -> DataFrame:
+        earlier = set(_stored)
+        result = stored(df, purpose)
+        results.update(set(_stored) - earlier)
+        return result
+
+    yield lasting
+    for name in set(_stored) - before - results:
+        discard(spark, name)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` written once to the scratch root and read back, lineage cut.
 

@@ -9,8 +9,8 @@ idempotent and order-free, merging the same rows twice, merging in any
 order, or re-running a merge after a failure all give the table that one
 batch clean of all rows would give. The merged days are written aside and noted
 before the table is touched, so a merge stopped half-way is completed by the
-next one. Late rows simply land in their older
-partition; nothing is dropped by a watermark.
+next one, and deleted once they stand in the table. Late rows simply land in
+their older partition; nothing is dropped by a watermark.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.errors import AnalysisException
 from stagewise.functions import calendar as cal
 from stagewise.operators import clean
 from stagewise.schema import CLEAN_COLUMNS, EVENT_COLUMNS
-from stagewise.session import checkpointed, stored
+from stagewise.session import checkpointed, discard, stored
 
 PARTITION = "event_date"
 
@@ -61,8 +61,7 @@ def merge_into_clean(new_raw: DataFrame, table_path: str) -> None:
         in_touched = in_touched | F.col(PARTITION).isNull()
     existing = current.filter(in_touched).select(*EVENT_COLUMNS)
     merged = clean.derive_columns(clean.remove_repeats(existing.unionByName(incoming)))
-    pending = stored(merged, "merged-days")
-    location = pending.inputFiles()
+    location = stored(merged, "merged-days").inputFiles()
     if not location:
         return
     _note_pending(spark, table_path, os.path.dirname(location[0]))
@@ -99,6 +98,7 @@ def publish_pending(spark: SparkSession, table_path: str) -> None:
         .parquet(table_path)
     )
     _note_pending(spark, table_path, None)
+    discard(spark, os.path.basename(note["folder"]))
 
 
 def read_merged(spark: SparkSession, table_path: str) -> DataFrame:

@@ -6,7 +6,9 @@ import os
 
 import pytest
 
+from stagewise.operators import clean
 from stagewise.plans import jobs
+from stagewise.sources.tables import event_log
 
 
 def _sum(df, column):
@@ -31,9 +33,13 @@ def test_purchases_and_revenue_agree_across_reports(spark, tables_dir):
     assert _sum(hourly, "total_purchases") == _sum(weekly, "total_purchases")
     assert _sum(hourly, "total_revenue") == _sum(weekly, "total_revenue")
 
-    assert _sum(weekend, "total_purchases") == _sum(tiers, "total_purchases")
+    # Price tiers also count purchases without a user.
+    unowned = clean.clean_events(event_log(spark, tables_dir)).filter(
+        "event_type = 'purchase' and user_id is null and price > 0 and not is_price_outlier"
+    )
+    assert _sum(weekend, "total_purchases") + unowned.count() == _sum(tiers, "total_purchases")
     revenue = _sum(weekend, "total_revenue")
-    assert revenue == _sum(tiers, "total_revenue")
+    assert revenue + (_sum(unowned, "price") or 0) == _sum(tiers, "total_revenue")
     assert revenue == _sum(deciles, "decile_revenue") == _sum(segments, "total_spend")
     assert revenue >= _sum(hourly, "total_revenue")
 

@@ -228,15 +228,12 @@ def test_tier_shares_match_published_tiers(spark):
     from stagewise.operators import segments
 
     header, want = _rows(PRICE_TIERS)
-    schema = "price_tier string, total_purchases bigint, unique_buyers bigint, total_revenue decimal(18,2)"
-    tiers = spark.createDataFrame([(r[0], int(r[1]), int(r[2]), Decimal(r[3])) for r in want], schema)
-    out = segments.tier_shares(tiers)
+    # The published table leaves out the users of a tier; its revenue per user gives them back.
+    schema = "price_tier string, total_purchases bigint, unique_buyers bigint, total_revenue decimal(18,2), users bigint"
+    rows = [(r[0], int(r[1]), int(r[2]), Decimal(r[3]), round(Decimal(r[3]) / Decimal(r[6]))) for r in want]
+    out = segments.tier_shares(spark.createDataFrame(rows, schema))
     assert out.columns == header
-    # revenue_per_user here is revenue per buyer of the tier; the published
-    # column divides by every user active in the tier, a different measure,
-    # so it is left out of the comparison.
-    got = [[_text(v) for v in row][:-1] for row in out.collect()]
-    assert got == [row[:-1] for row in want]
+    assert [[_text(v) for v in row] for row in out.collect()] == want
 
 
 def test_decile_shares_match_published_tenths(spark):

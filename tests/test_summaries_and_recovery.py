@@ -10,9 +10,10 @@ import os
 import shutil
 from decimal import Decimal
 
-from stagewise.operators import clean, funnel, profile, segments
+from stagewise import session
+from stagewise.operators import attribution, clean, funnel, profile, segments
 from stagewise.operators.shoppers import clean_shoppers
-from stagewise.plans import summaries
+from stagewise.plans import export, summaries
 from stagewise.schema import EVENT_SCHEMA
 from stagewise.streaming import jobs, merge
 
@@ -44,6 +45,51 @@ def test_a_merge_stopped_after_a_day_was_deleted_is_completed(spark, scratch, mo
     assert sorted(map(str, merge.read_merged(spark, path).collect())) == sorted(map(str, expected.collect()))
 
 
+def test_a_finished_merge_leaves_nothing_aside(spark, scratch):
+    path, aside = os.path.join(scratch, "clean"), session.scratch_root(spark).removeprefix("file:")
+    before = {name for name in os.listdir(aside) if name.startswith("merged-days")}
+    for user in range(3):
+        merge.merge_into_clean(table(spark, event(1, user)), path)
+    assert merge.read_merged(spark, path).count() == 3
+    assert {name for name in os.listdir(aside) if name.startswith("merged-days")} == before
+
+
+def test_tiers_count_all_their_users_and_purchases_without_one(spark):
+    rows = [event(1, 1, "20.00", "purchase"), event(1, None, "30.00", "purchase"), event(2, 2, "20.00", "cart")]
+    rows += [event(3, 3, "100.00"), event(3, 4, "100.00"), event(4, 1, "0.00"), event(5, 1, "900.00", "purchase")]
+    all_events = clean.clean_events(table(spark, *rows))
+    found = {r[0]: tuple(float(x) if x is not None else None for x in r[1:]) for r in segments.revenue_by_price_tier(all_events).collect()}
+    assert found == {
+        "Budget (0-50)": (2, 1, 50.0, 25.0, 5.26, 25.0),
+        "Mid-range (50-200)": (0, 0, 0.0, None, 0.0, 0.0),
+        "High-value (798+)": (1, 1, 900.0, 900.0, 94.74, 900.0),
+    }
+    by_metric = {r.metric: r.value for r in summaries.revenue_summary(all_events, clean.clean_priced(all_events)).collect()}
+    assert by_metric["Revenue incl. high-value tier"] == "950.00"
+    assert by_metric["High-value tier share"] == "94.74"
+
+
+def test_texts_come_back_from_csv_files_as_they_are(spark, scratch):
+    brands = ["samsung ", " samsung", "samsung", 'a "b", c', "é\t"]
+    written = spark.createDataFrame([(b,) for b in brands], "brand string")
+    export.write_csv(written, f"{scratch}/brands")
+    as_it_is = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": "\\"}
+    assert sorted(r.brand for r in spark.read.options(**as_it_is).csv(f"{scratch}/brands").collect()) == sorted(brands)
+
+
+def test_credit_of_a_very_busy_user(spark):
+    """A sum for each session over all later ones would take minutes here."""
+    sessions = spark.range(60_000).selectExpr(
+        "timestamp_seconds(1570000000 + id * 60) event_time", "if(id % 2 = 0, 'view', 'purchase') event_type",
+        "cast(2 as decimal(10, 2)) price", "7L user_id", "concat('s', id) user_session",
+    )
+    visits = sessions.selectExpr("user_session", "if(user_session = 's0', 'email', 'social') traffic_source")
+    found = {r[0]: tuple(r)[1:] for r in attribution.multi_touch_attribution(sessions, visits).collect()}
+    first, last, even, touched = found["email"]
+    assert (first, last, touched) == (60_000, 0, 30_000) and 0 < even < 20
+    assert found["social"][1] == 60_000
+
+
 def test_a_week_that_becomes_empty_leaves_the_weekly_funnel(spark, scratch):
     path, weekly = os.path.join(scratch, "clean"), os.path.join(scratch, "weekly")
     assert jobs.read_weeks(spark, weekly).count() == 0
