@@ -31,6 +31,8 @@ SHINGLE_WORDS = 5
 SIMILAR = 80
 #: At a similarity of 0.8, 25 bands of 5 bins miss one pair in 20,000.
 BANDS = Bands()
+#: Tasks over which the members of one star are dealt out.
+SHARES = 16
 
 
 def sketches(docs: DataFrame, shingle_words: int, bands: Bands = BANDS) -> DataFrame:
@@ -108,8 +110,14 @@ def _links_of_strays(
         placed.join(apart, "a", "left_semi").join(sets, F.col("b") == F.col("doc")).drop("doc", "main"),
         "members",
     )
+    # A large star is dealt out over several tasks, each with all of its strays.
+    members = members.withColumn("share", F.pmod(F.xxhash64("b"), F.lit(SHARES)))
     strays = members.where("stray").select(
-        "a", F.col("b").alias("c"), F.col("group").alias("group_of_c"), F.col("shingles").alias("of_c")
+        "a",
+        F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1)).cast("array<long>")).alias("share"),
+        F.col("b").alias("c"),
+        F.col("group").alias("group_of_c"),
+        F.col("shingles").alias("of_c"),
     )
     smaller, larger = F.least(F.size("shingles"), F.size("of_c")), F.greatest(F.size("shingles"), F.size("of_c"))
     linked = (
@@ -118,7 +126,7 @@ def _links_of_strays(
         & (100 * smaller >= similar * larger)
         & _similar("shingles", "of_c", similar)
     )
-    return members.join(strays, "a").where(linked).select(F.col("b").alias("a"), F.col("c").alias("b")).distinct()
+    return members.join(strays, ["a", "share"]).where(linked).select(F.col("b").alias("a"), F.col("c").alias("b")).distinct()
 
 
 def find_near_copies(
@@ -151,8 +159,8 @@ def find_near_copies(
     company = stored(heads.join(crowded, "bucket"), "company")
 
     popular = company.groupBy("doc").agg(F.sum("size").alias("company"))
-    order = F.struct("company", -F.col("doc"))
-    centres = company.join(popular, "doc").groupBy("bucket").agg(F.max_by("doc", order).alias("a"))
+    order = F.struct(-F.col("company"), "doc")
+    centres = company.join(popular, "doc").groupBy("bucket").agg(F.min_by("doc", order).alias("a"))
     stars = company.join(centres, "bucket").where("a != doc").select("a", F.col("doc").alias("b"))
     stars = stored(stars.distinct(), "stars")
     sets = stored(_shingled(docs, popular.select("doc"), shingle_words), "sets")

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stagewise.session import new_scratch_dir
+from stagewise.session import stored
 
 SPACES = "[\\x20\\x09-\\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
@@ -205,10 +205,7 @@ def judge(docs: DataFrame, line_limit: int = LINE_LIMIT) -> DataFrame:
     its own, a missing ``doc_id`` stays missing, repeated rows are judged
     alike, no rows give none, and other columns are ignored.
     """
-    spark = docs.sparkSession
-    path = new_scratch_dir(spark, "quality")
-    measure(docs).withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
-    measured = spark.read.parquet(path)
+    measured = stored(measure(docs).withColumn("row", F.monotonically_increasing_id()), "quality")
     held = measured.select("row", F.explode("lines").alias("held")).select("row", "held.*")
     removed = (
         held.join(boilerplate(measured, line_limit), "line")

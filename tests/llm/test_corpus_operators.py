@@ -148,3 +148,35 @@ def test_stages_decide_for_each_row(spark):
 def test_pipeline_runs_over_the_odd_table(spark, odd):
     packed = corpus_pipeline.run(spark, odd)
     assert packed.columns[:3] == ["doc_id", "start", "length"] and packed.count() > 0
+
+
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]])
+def test_stages_keep_columns_named_like_their_own(spark, stage, scratch):
+    drawn = np.random.default_rng(11)
+    names = ["row", "boilerplate_lines", "doc", "kept", "group", "place", "file_path"]
+    rows = [(i, prose(drawn, 60), "host", *range(7 * i, 7 * i + 7)) for i in range(5)]
+    schema = "doc_id long, text string, source string, " + ", ".join(f"{name} int" for name in names)
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/docs")
+    kept = stage(spark, spark.read.parquet(f"{scratch}/docs"), "")
+    assert kept.columns == ["doc_id", "text", "source", *names]
+    assert sorted(map(tuple, kept.collect())) == rows
+
+
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
+def test_stages_of_no_documents(spark, stage):
+    none = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
+    assert stage(spark, none, "").collect() == []
+
+
+def test_a_very_long_text_among_short_ones(spark):
+    long = prose(np.random.default_rng(12), 60_000)
+    texts = [long, long + " more", long.replace(" ", "\n"), "short"]
+    rows = [(str(i), text, "a") for i, text in enumerate(texts, 1)]
+    docs = spark.createDataFrame(rows, "doc_id string, text string, source string")
+    assert {(r.doc_id, r.component_id) for r in near_dedup.find_near_copies(docs).collect()} == {
+        ("1", "1"), ("2", "1"), ("3", "1"), ("4", "4"),
+    }
+    assert {(r.doc_id, r.keep_id) for r in exact_dedup.find_copies(docs).collect()} == {
+        ("1", "1"), ("2", "2"), ("3", "1"), ("4", "4"),
+    }
+    assert {r.doc_id: r.n_words for r in quality.judge(docs).collect()} == {"1": 60_000, "2": 60_001, "3": 60_000, "4": 1}
