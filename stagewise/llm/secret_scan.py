@@ -75,41 +75,88 @@ def name_score(name: str) -> float:
     return max((SENSITIVE.get(word, 0.0) for word in words + joined), default=0.0)
 
 
-def randomness(value: str) -> float:
-    """How much a value looks like a credential, from 0 to 1.
+class _Value:
+    """What a name stands for: a literal, or the values that it was put together from.
+
+    Values are shared, not copied, so a text that grows line by line takes no more
+    memory than its lines. ``characters`` counts those of the whole value.
+    """
+
+    __slots__ = ("characters", "parts", "reported", "span")
+
+    def __init__(self, characters: Counter, parts: list[_Value], span: tuple[int, int] | None = None):
+        self.characters, self.parts, self.span, self.reported = characters, parts, span, False
+
+    def report(self) -> Iterator[tuple[int, int]]:
+        """The literals of this value that no sensitive name has reached before."""
+        waiting = [self]
+        while waiting:
+            value = waiting.pop()
+            if not value.reported:
+                value.reported = True
+                waiting += value.parts
+                if value.span:
+                    yield value.span
+
+
+def _joined(values: list[_Value]) -> _Value:
+    """The sum of some values, in which each counts once."""
+    distinct = list({id(value): value for value in values}.values())
+    if len(distinct) == 1:
+        return distinct[0]
+    characters: Counter = Counter()
+    for value in distinct:
+        characters.update(value.characters)
+    return _Value(characters, distinct)
+
+
+def randomness(characters: Counter) -> float:
+    """How much a value with these characters looks like a credential, from 0 to 1.
 
     A value with a space, a short one and a plain word score 0; others by their
     bits per character, 3 or more being full marks.
     """
-    if len(value) < SHORTEST_VALUE or " " in value or value.isalpha() and value.islower():
+    length, distinct = characters.total(), "".join(characters)
+    if length < SHORTEST_VALUE or " " in characters or distinct.isalpha() and distinct.islower():
         return 0.0
-    counts = Counter(value).values()
-    bits = -sum(n / len(value) * math.log2(n / len(value)) for n in counts)
+    bits = -sum(n / length * math.log2(n / length) for n in characters.values())
     return min(1.0, bits / 3)
 
 
 def literals(text: str) -> list[Span]:
     """String literals that reach a sensitive name through assignments."""
-    constants: dict[str, list[tuple[int, int]]] = {}
-    found: set[tuple[int, int]] = set()
+    constants: dict[str, _Value] = {}
+    found: list[tuple[int, int]] = []
     for pair in _PAIR.finditer(text):
         values, at = [], pair.end()
         while part := _PART.match(text, at):
             group = part.lastindex
             quoted, value = group < 3, part[group]
             if not quoted and value in constants:
-                values += constants[value]
-            elif quoted or not value.isalpha():
-                values.append(part.span(group))
+                values.append(constants[value])
+            elif value and (quoted or not value.isalpha()):
+                values.append(_Value(Counter(value), [], part.span(group)))
             if not (plus := _PLUS.match(text, part.end())):
                 break
             at = plus.end()
-        name = pair["name"]
-        constants[name] = values
-        value = "".join(text[a:b] for a, b in values)
-        if (score := name_score(name)) and score * randomness(value) >= LEAST_SCORE:
-            found.update(values)
-    return [Span("literal", a, b) for a, b in found if a < b]
+        value = constants[pair["name"]] = _joined(values)
+        score = name_score(pair["name"])
+        if score and not value.reported and score * randomness(value.characters) >= LEAST_SCORE:
+            found += value.report()
+    return [Span("literal", a, b) for a, b in found]
+
+
+def _uncovered(spans: list[Span], covers: list[Span]) -> list[Span]:
+    """The ``spans`` that lie in none of the ``covers``."""
+    covers = sorted(covers, key=lambda span: span.start)
+    kept, at, reach = [], 0, -1
+    for span in sorted(spans, key=lambda span: span.start):
+        while at < len(covers) and covers[at].start <= span.start:
+            reach = max(reach, covers[at].end)
+            at += 1
+        if span.end > reach:
+            kept.append(span)
+    return kept
 
 
 def find_secrets(text: str) -> list[Span]:
@@ -125,10 +172,7 @@ def find_secrets(text: str) -> list[Span]:
         ]
     spans += [Span("hex", *m.span()) for m in HEX.finditer(text)]
     if "=" in text or ":" in text:
-        covers = list(spans)
-        spans += [
-            x for x in literals(text) if not any(c.start <= x.start and x.end <= c.end for c in covers)
-        ]
+        spans += _uncovered(literals(text), spans)
     return sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind), s.end))
 
 
