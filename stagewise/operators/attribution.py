@@ -9,6 +9,7 @@ The weekly channel spend table is tiny and joined after aggregation.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -107,6 +108,16 @@ def channel_roi_weekly(cp: DataFrame, visits: DataFrame, spend: DataFrame) -> Da
     ).orderBy("week_start", "channel")
 
 
+def _session_starts(timed: DataFrame, visits: DataFrame) -> DataFrame:
+    """When each session of a user began, where it came from, and whether it ``bought``."""
+    return (
+        timed.groupBy("user_id", "user_session")
+        .agg(F.min("event_time").alias("time"), F.max(F.col("event_type") == "purchase").alias("bought"))
+        .join(visits.select("user_session", "traffic_source"), "user_session", "left")
+        .withColumn("traffic_source", F.coalesce("traffic_source", F.lit(UNATTRIBUTED)))
+    )
+
+
 def multi_touch_attribution(cp: DataFrame, visits: DataFrame) -> DataFrame:
     """Purchase revenue per traffic source by first touch, last touch and even split.
 
@@ -115,13 +126,7 @@ def multi_touch_attribution(cp: DataFrame, visits: DataFrame) -> DataFrame:
     it give every session its credit, so purchases are never multiplied by sessions.
     """
     timed = cp.filter(F.col("event_time").isNotNull())
-    sources = visits.select("user_session", "traffic_source")
-    starts = (
-        timed.groupBy("user_id", "user_session")
-        .agg(F.min("event_time").alias("time"))
-        .join(sources, "user_session", "left")
-        .withColumn("traffic_source", F.coalesce("traffic_source", F.lit(UNATTRIBUTED)))
-    )
+    starts = _session_starts(timed, visits).drop("bought")
     bought = (
         timed.filter(F.col("event_type") == "purchase")
         .groupBy("user_id", F.col("event_time").alias("time"))
@@ -163,6 +168,77 @@ def multi_touch_attribution(cp: DataFrame, visits: DataFrame) -> DataFrame:
     )
 
 
+def source_steps(cp: DataFrame, visits: DataFrame) -> DataFrame:
+    """Steps along the paths that sessions form, by where they lead: ``source``, ``target``, ``steps``.
+
+    A user's sessions follow each other. One that buys ends its path, and the next begins a new one. The
+    source of first steps is missing. The last step's ``target`` is missing too, and ``bought`` says how it ended.
+    """
+    line = Window.partitionBy("user_id").orderBy("time", "user_session")
+    sessions = (
+        _session_starts(cp.filter(F.col("event_time").isNotNull()), visits)
+        .withColumn("before", F.when(~F.lag("bought").over(line), F.lag("traffic_source").over(line)))
+        .withColumn("ends", F.col("bought") | F.lead("user_session").over(line).isNull())
+    )
+    step = F.struct(F.col("before").alias("source"), F.col("traffic_source").alias("target"), F.lit(None).cast("boolean").alias("bought"))
+    end = F.struct(F.col("traffic_source").alias("source"), F.lit(None).cast("string").alias("target"), "bought")
+    taken = sessions.select(F.explode(F.when(F.col("ends"), F.array(step, end)).otherwise(F.array(step))).alias("step"))
+    return taken.groupBy("step.source", "step.target", "step.bought").agg(F.count("*").alias("steps"))
+
+
+def removal_effects(steps: list[tuple[str | None, str | None, bool | None, int]]) -> dict[str, float | None]:
+    """The share of purchases that would be lost without each source.
+
+    Paths are taken for a chain whose next step depends on the current source only. Without a source,
+    every step into it is a lost customer. Nothing is known where nobody bought.
+    """
+    names = sorted({target for _, target, _, _ in steps if target is not None})
+    place = {name: k for k, name in enumerate(names, 1)} | {None: 0}
+    moves, buys = np.zeros((len(place), len(place))), np.zeros(len(place))
+    leaving = np.zeros(len(place))
+    for source, target, bought, n in steps:
+        leaving[place[source]] += n
+        if target is not None:
+            moves[place[source], place[target]] += n
+        elif bought:
+            buys[place[source]] += n
+    leaving = np.maximum(leaving, 1)
+    moves, buys = moves / leaving[:, None], buys / leaving
+
+    def purchase_chance(moves: np.ndarray) -> float:
+        return np.linalg.solve(np.eye(len(place)) - moves, buys)[0]
+
+    if not buys.any():
+        return dict.fromkeys(names)
+    chance = purchase_chance(moves)
+    without = (np.where(np.arange(len(place)) == place[name], 0, moves) for name in names)
+    return {name: float(1 - purchase_chance(left) / chance) for name, left in zip(names, without, strict=True)}
+
+
+def markov_attribution(cp: DataFrame, visits: DataFrame) -> DataFrame:
+    """Purchase revenue by how many purchases would be lost without each traffic source.
+
+    Per source: its ``sessions``, its ``removal_effect``, and its ``revenue``, all revenue
+    dealt out in proportion to the effects. Steps are counted on the cluster; what comes back
+    is one count for each pair of sources.
+    """
+    steps = [tuple(row) for row in source_steps(cp, visits).collect()]
+    effects = removal_effects(steps)
+    total = sum(effect or 0.0 for effect in effects.values())
+    rows = [
+        (name, sum(n for _, target, _, n in steps if target == name), effect, effect / total if total else 0.0)
+        for name, effect in effects.items()
+    ]
+    shares = cp.sparkSession.createDataFrame(
+        rows, "traffic_source string, sessions bigint, removal_effect double, share double"
+    )
+    bought = cp.filter((F.col("event_type") == "purchase") & F.col("event_time").isNotNull())
+    revenue = bought.agg(F.coalesce(F.sum("price"), F.lit(0)).cast("double").alias("all_revenue"))
+    return shares.crossJoin(revenue).select(
+        "traffic_source", "sessions", "removal_effect", (F.col("all_revenue") * F.col("share")).alias("revenue")
+    )
+
+
 def session_conversion_sql(attribute: str) -> str:
     """SQL of session conversion per value of a visits attribute."""
     return CLEAN_EVENTS_SQL + f""",

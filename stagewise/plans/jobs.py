@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stagewise.operators import (
     attribution,
+    audiences,
     clean,
     funnel,
     outliers,
@@ -436,6 +437,17 @@ def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.multi_touch_attribution(_cp(spark, data_dir), tables.visits(spark, data_dir))
 
 
+def markov_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return attribution.markov_attribution(stored(_cp(spark, data_dir), "clean-priced"), tables.visits(spark, data_dir))
+
+
+def audience_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the daily summaries of all events, then answer every range from them."""
+    path = new_scratch_dir(spark, "daily-audiences")
+    audiences.write_daily_audiences(_cp(spark, data_dir), path)
+    return audiences.audience_reach(audiences.read_daily_audiences(spark, path))
+
+
 def cart_recovery_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return recovery.cart_recovery_list(_clean(spark, data_dir), tables.shoppers(spark, data_dir))
 
