@@ -1,5 +1,6 @@
 """Repeat purchase: how many buyers of a brand come back for it, and how
-many weeks pass between a buyer's purchases in a category.
+many weeks pass between a buyer's purchases in a category. Also how soon
+users buy at all.
 
 A buyer of a brand repeats when they bought it in at least two different
 weeks (Monday weeks, UTC), i.e. bought it again in a week after their
@@ -19,10 +20,14 @@ from pyspark.sql import functions as F
 
 from stagewise.functions.numeric import money, pct, sql_div, sql_pct
 from stagewise.operators.activity import is_type
+from stagewise.operators.attribution import NO_TIER
 from stagewise.operators.clean import CLEAN_EVENTS_SQL
 from stagewise.operators.sessions import seconds_summary
 from stagewise.schema import BRAND_FILL, CATEGORY_FILL, PURCHASE
 
+#: Microseconds of a day.
+DAY = 86_400_000_000
+
 
 def brand_key(brand):
     """Brand as compared across events: trimmed, lower case."""
@@ -161,3 +166,58 @@ SELECT b.category_code, b.buyers, b.repeat_buyers,
 FROM buyers b LEFT JOIN summary s ON s.category_code = b.category_code
 ORDER BY repeat_buyers DESC, buyers DESC, category_code
 """
+
+
+def purchase_timing_curves(cp: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Share of users who have bought by each day after their first event, per loyalty tier.
+
+    Users who came late have had less time to buy, and counting them as lost would make every
+    tier look slow. So a user counts for as long as they were seen without buying: each
+    day compares those who bought on it with those still ``at_risk``, and the shares of
+    days passed without a purchase are multiplied. One row per tier and day on which
+    somebody bought.
+    """
+    timed = cp.filter(F.col("event_time").isNotNull() & F.col("user_id").isNotNull())
+    bought_at = F.min(F.when(F.col("event_type") == PURCHASE, F.col("event_time")))
+    users = timed.groupBy("user_id").agg(F.min("event_time").alias("first"), bought_at.alias("bought_at"))
+    last = timed.agg(F.max("event_time").alias("last"))
+    seen = F.unix_micros(F.coalesce("bought_at", "last")) - F.unix_micros("first")
+    lengths = (
+        users.join(shoppers.select("user_id", "loyalty_tier"), "user_id", "left")
+        .crossJoin(last)
+        .groupBy(F.coalesce("loyalty_tier", F.lit(NO_TIER)).alias("loyalty_tier"), F.floor(seen / DAY).cast("int").alias("day"))
+        .agg(F.count("*").alias("users"), F.count("bought_at").alias("bought"))
+    )
+    # One row for each tier and length in days from here on.
+    tier = Window.partitionBy("loyalty_tier").orderBy("day")
+    longer = Window.partitionBy("loyalty_tier").orderBy(F.desc("day"))
+    waiting = 1 - F.col("bought") / F.col("at_risk")
+    return (
+        lengths.withColumn("at_risk", F.sum("users").over(longer))
+        .withColumn("bought_share", 1 - F.product(waiting).over(tier))
+        .filter("bought > 0")
+        .select("loyalty_tier", "day", "at_risk", "bought", "bought_share")
+    )
+
+
+# SQL of the share of users who have bought by each day after their first event.
+PURCHASE_TIMING_CURVES_SQL = CLEAN_EVENTS_SQL + f""",
+timed AS (SELECT * FROM cp WHERE event_time IS NOT NULL AND user_id IS NOT NULL),
+users AS (
+    SELECT user_id, min(event_time) AS first, min(event_time) FILTER (WHERE event_type = '{PURCHASE}') AS bought_at
+    FROM timed GROUP BY user_id
+),
+lengths AS (
+    SELECT coalesce(loyalty_tier, '{NO_TIER}') AS loyalty_tier, bought_at IS NOT NULL AS bought,
+           (epoch_us(coalesce(bought_at, (SELECT max(event_time) FROM timed))) - epoch_us(first)) // {DAY} AS day
+    FROM users LEFT JOIN shoppers USING (user_id)
+),
+days AS (
+    SELECT a.loyalty_tier, a.day, count(*) AS at_risk, count(*) FILTER (WHERE b.bought AND b.day = a.day) AS bought
+    FROM (SELECT DISTINCT loyalty_tier, day FROM lengths WHERE bought) a
+    JOIN lengths b ON a.loyalty_tier = b.loyalty_tier AND b.day >= a.day GROUP BY ALL
+)
+SELECT loyalty_tier, day::INT AS day, at_risk, bought,
+       1 - product(1 - bought / at_risk) OVER (PARTITION BY loyalty_tier ORDER BY day) AS bought_share
+FROM days
+"""

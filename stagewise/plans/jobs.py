@@ -441,6 +441,10 @@ def markov_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.markov_attribution(stored(_cp(spark, data_dir), "clean-priced"), tables.visits(spark, data_dir))
 
 
+def purchase_timing_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.purchase_timing_curves(_cp(spark, data_dir), tables.shoppers(spark, data_dir))
+
+
 def audience_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the daily summaries of all events, then answer every range from them."""
     path = new_scratch_dir(spark, "daily-audiences")

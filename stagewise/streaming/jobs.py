@@ -9,6 +9,8 @@
 * ``clean_stream``: raw events stream in and each micro-batch is merged
   into the clean table with ``merge.merge_into_clean``; late rows land in
   their own day and repeats never add rows.
+* ``unique_event_stream``: clean events are appended once each, as soon as no
+  repeat can arrive any more, for consumers that cannot take changed rows.
 * ``weekly_funnel_stream``: after each merge, the weeks the batch touched
   are recomputed from the clean table and replaced in the weekly table.
 * ``late_event_audit``: arrival-order lateness, see its docstring.
@@ -26,11 +28,14 @@ from stagewise.functions import calendar as cal
 from stagewise.operators import clean
 from stagewise.operators.activity import segment_funnel
 from stagewise.functions.numeric import money
-from stagewise.schema import EVENT_SCHEMA, EVENT_TEXT_SCHEMA
+from stagewise.schema import CLEAN_COLUMNS, EVENT_SCHEMA, EVENT_TEXT_SCHEMA
 from stagewise.session import checkpointed, new_scratch_dir
 from stagewise.sources import tables, text_load
 from stagewise.streaming import merge
 
+#: How long after its time an event or a repeat of it may arrive.
+LATEST_ARRIVAL = "72 hours"
+
 
 def file_stream(spark: SparkSession, path_glob: str, schema, max_files: int | None = None):
     """A Parquet file stream over the files matching ``path_glob``."""
@@ -106,6 +111,37 @@ def stream_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.read_merged(spark, table)
 
 
+# --- clean events appended once ----------------------------------------------
+
+
+def unique_event_stream(stream: DataFrame, out_dir: str, checkpoint_dir: str, latest: str = LATEST_ARRIVAL):
+    """Start appending clean events to ``out_dir``, each once and for good; returns the query.
+
+    Consumers that cannot take changed rows, such as message queues and append-only
+    tables, get an event when no repeat of it can arrive any more: ``latest`` after its time,
+    measured by the latest event seen. Until then its best row so far is kept as state, so the
+    state holds the events of that span and no others. The rows are those of the clean
+    table; events without a time, and those that arrive later still, are left out.
+    """
+    timed = merge.prepare(stream).filter("event_time is not null").withWatermark("event_time", latest)
+    return (
+        clean.derive_columns(clean.remove_repeats(timed))
+        .writeStream.partitionBy("event_date")
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True)
+        .start(out_dir)
+    )
+
+
+def stream_unique_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean events that are final, appended from a stream of event_log."""
+    run = new_scratch_dir(spark, "unique-events")
+    out = os.path.join(run, "events")
+    stream = file_stream(spark, tables.stream_glob(data_dir, "event_log"), EVENT_SCHEMA)
+    unique_event_stream(stream, out, os.path.join(run, "_checkpoint")).awaitTermination()
+    return spark.read.parquet(out).select(*CLEAN_COLUMNS)
+
+
 def merge_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the clean table from event_log, then merge the good text lines into it."""
     run = new_scratch_dir(spark, "merge")
@@ -247,3 +283,9 @@ def export_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     from stagewise.plans import export
 
     return export.export_reports(spark, data_dir, new_scratch_dir(spark, "reports"))
+
+
+# SQL of the clean events whose repeats have all had the time to arrive.
+STREAM_UNIQUE_EVENTS_SQL = clean.CLEAN_EVENT_VIEW_SQL.rstrip() + f"""
+WHERE event_time <= (SELECT max(event_time) FROM clean) - INTERVAL {LATEST_ARRIVAL}
+"""

@@ -33,6 +33,8 @@ CASES = {
     "load_and_clean_files": (jobs.load_and_clean_files, LOAD_AND_CLEAN_SQL),
     "multi_touch_attribution": (jobs.multi_touch_attribution, attribution.MULTI_TOUCH_ATTRIBUTION_SQL),
     "audience_reach": (jobs.audience_reach, audiences.AUDIENCE_REACH_SQL),
+    "purchase_timing_curves": (jobs.purchase_timing_curves, retention.PURCHASE_TIMING_CURVES_SQL),
+    "stream_unique_events": (stream_jobs.stream_unique_events, stream_jobs.STREAM_UNIQUE_EVENTS_SQL),
     "cart_recovery_list": (jobs.cart_recovery_list, recovery.CART_RECOVERY_LIST_SQL),
     "related_products": (jobs.related_products, related.RELATED_PRODUCTS_SQL),
     "long_session_impact": (jobs.long_session_impact, sessions.LONG_SESSION_IMPACT_SQL),

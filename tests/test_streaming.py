@@ -95,3 +95,24 @@ def test_ingest_stream_with_restart_equals_batch_load(spark, odd, scratch):
         sj.read_ingested(spark, out, "quarantine").collect(), text_load.bad_lines(parsed).collect()
     )
     assert ok, msg
+
+
+def test_unique_events_equal_batch_clean_over_a_restart(spark, sf001, scratch):
+    for name in ("src", "landing"):
+        os.makedirs(os.path.join(scratch, name))
+    parts = _split(tables.table_path(sf001, "event_log"), os.path.join(scratch, "src"), 8)
+    landing, out, ckpt = (os.path.join(scratch, name) for name in ("landing", "unique", "ckpt"))
+    for upto in (3, 8):
+        _stage(parts, landing, upto)
+        stream = sj.file_stream(spark, landing, EVENT_SCHEMA, max_files=1)
+        query = sj.unique_event_stream(stream, out, ckpt)
+        query.awaitTermination()
+        held = query.lastProgress["stateOperators"][0]["numRowsTotal"]
+    batch = clean.clean_events(tables.event_log(spark, sf001)).filter("event_time is not null")
+    final = "event_time <= (select max(event_time) - interval 72 hours from batch)"
+    batch.createOrReplaceTempView("batch")
+    want = spark.sql(f"select * from batch where {final}")
+    ok, msg = same_rows(spark.read.parquet(out).select(*want.columns).collect(), want.collect())
+    assert ok, msg
+    # Only events that may still be repeated are held.
+    assert held == batch.count() - want.count() < batch.count() / 4
