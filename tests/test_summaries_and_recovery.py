@@ -10,8 +10,11 @@ import os
 import shutil
 from decimal import Decimal
 
+import pytest
+from pyspark.sql import functions as F
+
 from stagewise import session
-from stagewise.operators import attribution, clean, funnel, profile, segments
+from stagewise.operators import attribution, clean, funnel, outliers, profile, segments
 from stagewise.operators.shoppers import clean_shoppers
 from stagewise.plans import export, summaries
 from stagewise.schema import EVENT_SCHEMA
@@ -90,6 +93,68 @@ def test_credit_of_a_very_busy_user(spark):
     assert found["social"][1] == 60_000
 
 
+@pytest.fixture(scope="module")
+def few_events(spark):
+    """Eight rows: a repeat, one without a session, a zero price and an outlier among them."""
+    rows = [event(1, 1), event(1, 1), event(1, 2, "20.00"), event(1, 3, "30.00"), event(1, 4, "40.00")]
+    rows += [event(2, 1, "0.00"), event(2, 2, "900.00"), (*event(3, 5)[:-1], None)]
+    return table(spark, *rows)
+
+
+def test_cleaning_is_summed_up(few_events):
+    cleaned = clean.clean_events(few_events)
+    found = summaries.clean_summary(few_events, cleaned, clean.clean_priced(cleaned)).collect()
+    assert {r.action: (int(r.rows), r.type) for r in found} == {
+        "Raw rows loaded": (8, "input"),
+        "Rows without session dropped": (1, "removed"),
+        "Repeated rows removed": (1, "removed"),
+        "Rows in clean table": (6, "output"),
+        "Clean-priced rows for reports": (4, "output"),
+    }
+    overview = {r.metric: r.value for r in summaries.dataset_overview(few_events, cleaned).collect()}
+    assert overview == {
+        "Raw rows": "8", "Clean rows": "6", "Null category_code": "0", "Null brand": "0", "Null user_session": "1",
+        "Repeated rows": "1", "Price outliers": "1", "Zero prices": "1", "Distinct users": "4", "Distinct products": "1",
+        "Date range": "2019-10-01 12:00:00 to 2019-10-02 12:00:00",
+    }
+
+
+def test_price_fences_are_summed_up(few_events):
+    cleaned = clean.clean_events(few_events)
+    assert {r.metric: float(r.value) for r in outliers.outlier_summary(cleaned).collect()} == {
+        "IQR upper fence": 70, "Outlier rows flagged": 1, "Zero-price rows flagged": 1, "Clean-price rows": 4,
+    }
+    assert tuple(outliers.approx_price_fences(cleaned).first()) == (20, 40, 20, -10, 70)
+
+
+def test_tiles_and_weekly_users_of_known_events(spark):
+    rows = [event(1, u) for u in range(1000)] + [event(2, u, kind="cart") for u in range(10)]
+    rows += [event(3, u, "20.00", "purchase") for u in range(4)] + [event(3, 5, "300.00", "purchase")]
+    cleaned = clean.clean_events(table(spark, *rows))
+    cp = clean.clean_priced(cleaned)
+    assert {r.kpi: r.value for r in summaries.kpi_tiles(cleaned, cp).collect()} == {
+        "Overall conversion": "0.50%",
+        "Biggest drop": "Repeat buy 100.00%",
+        "Total revenue": "380.00",
+        "Best category": "c 0.50%",
+        "Peak-week share": "100.00%",
+    }
+    [week] = segments.approx_weekly_unique_users(cp).collect()
+    assert week.exact_events == 1015 and abs(week.approx_users - 1000) < 50
+
+
+def test_exported_files_hold_the_reports(spark, odd, scratch):
+    listed = {r.report: r.rows for r in export.export_reports(spark, odd, f"{scratch}/reports").collect()}
+    assert set(listed) == set(export.REPORTS)
+    cp = clean.clean_priced(clean.clean_events(spark.read.parquet(f"{odd}/event_log.parquet")))
+    for name in ("funnel_conversion", "wow_core_metrics"):
+        report = export.REPORTS[name](None, cp)
+        written = spark.read.option("header", True).csv(f"{scratch}/reports/{name}")
+        texts = report.select([F.col(c).cast("string") for c in report.columns])
+        assert written.columns == report.columns and listed[name] == texts.count()
+        assert sorted(map(str, written.collect())) == sorted(map(str, texts.collect()))
+
+
 def test_a_week_that_becomes_empty_leaves_the_weekly_funnel(spark, scratch):
     path, weekly = os.path.join(scratch, "clean"), os.path.join(scratch, "weekly")
     assert jobs.read_weeks(spark, weekly).count() == 0
