@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -180,3 +181,23 @@ def test_a_very_long_text_among_short_ones(spark):
         ("1", "1"), ("2", "2"), ("3", "1"), ("4", "4"),
     }
     assert {r.doc_id: r.n_words for r in quality.judge(docs).collect()} == {"1": 60_000, "2": 60_001, "3": 60_000, "4": 1}
+
+
+def plain_measures(text: str) -> tuple:
+    """Words, their characters, symbols, repeated lines and repeated words, counted one by one."""
+    words, lines = WORD.findall(text), [line for line in text.split("\n") if WORD.search(line)]
+    windows = [tuple(words[k : k + 3]) for k in range(len(words) - 2)]
+    often = Counter(windows)
+    repeated = {k + j for k, window in enumerate(windows) if often[window] > 1 for j in range(3)}
+    failed = len(words) < 50 or 100 * len(repeated) > 50 * len(words)
+    symbols = sum(letter in "#*$%&|<>" for letter in text)
+    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
+
+
+def test_measures_match_counting_over_a_whole_table(spark, odd):
+    docs = spark.read.parquet(f"{odd}/documents.parquet")
+    expected = Counter((r.doc_id, *plain_measures(r.text or "")) for r in docs.select("doc_id", "text").collect())
+    judged = quality.judge(docs).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
+    )
+    assert Counter(map(tuple, judged.collect())) == expected
