@@ -51,21 +51,23 @@ def _encoder(docs: DataFrame, tokenizer_path: str, end_id: int):
     ]
 
 
-def count_tokens(encoded: DataFrame) -> DataFrame:
-    """How often each id occurs in ``encoded`` (``ids``, as ``_narrow`` stores them): ``token``, ``n``."""
+def _added(total: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """``total``, the occurrences of each id, with those in ``ids``."""
+    found = np.bincount(ids, minlength=len(total))
+    found[: len(total)] += total
+    return found
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
-        for batch in slices(batches):
-            ids = np.concatenate([_wide(x) for x in batch.column("ids").to_pylist()])
-            found = np.bincount(ids, minlength=len(total))
-            found[: len(total)] += total
-            total = found
-        tokens = np.flatnonzero(total)
-        yield pa.record_batch({"token": tokens, "n": total[tokens]})
 
-    counts = encoded.select("ids").mapInArrow(counted, "token long, n long")
-    return counts.groupBy("token").agg(F.sum("n").alias("n"))
+def count_tokens(counts: DataFrame) -> DataFrame:
+    """How often each id occurs, ``token`` and ``n``, from what each task has counted (``counts``)."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 1):
+            total = np.frombuffer(batch.column("counts")[0].as_py(), np.int64)
+            tokens = np.flatnonzero(total)
+            yield pa.record_batch({"token": tokens, "n": total[tokens]})
+
+    return counts.mapInArrow(listed, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
 def _part_bounds(docs: DataFrame) -> list:
@@ -95,12 +97,19 @@ def write_token_files(
     kind = id_type(docs)
 
     def tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last row of a task has no document but the number of times that each id occurred.
+        total, names = np.zeros(0, np.int64), None
         for batch in slices(batches):
             names = batch.column("doc_id")
             part = np.searchsorted(bounds, names.fill_null(np.iinfo(np.int64).min).to_numpy(), "right")
             # Two bytes hold most vocabularies' ids and halve what is shuffled.
-            ids = [_narrow(x) for x in encode(batch.column("text").to_pylist())]
-            yield pa.record_batch({"part": pa.array(part, pa.int64()), "doc_id": names, "ids": ids})
+            wide = encode(batch.column("text").to_pylist())
+            total = _added(total, np.frombuffer(b"".join(wide), "<u4"))
+            ids, none = [_narrow(x) for x in wide], pa.nulls(len(wide), pa.binary())
+            yield pa.record_batch({"part": pa.array(part, pa.int64()), "doc_id": names, "ids": ids, "counts": none})
+        if names is not None:
+            none = [pa.nulls(1, kind) for kind in (pa.int64(), names.type, pa.binary())]
+            yield pa.record_batch([*none, pa.array([total.tobytes()])], ["part", "doc_id", "ids", "counts"])
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, number, first, names, waiting, size = None, 0, 0, [], [], 0
@@ -134,12 +143,14 @@ def write_token_files(
 
     # Stored, so that counting and coding share one pass of the tokenizer.
     encoded = stored(
-        id_and_text(docs).mapInArrow(tokenised, f"part long, doc_id {kind}, ids binary"), "token-ids"
+        id_and_text(docs).mapInArrow(tokenised, f"part long, doc_id {kind}, ids binary, counts binary"), "token-ids"
     )
-    count_tokens(encoded).write.parquet(os.path.join(path, "frequencies"))
+    count_tokens(encoded.where("counts is not null").select("counts")).write.parquet(os.path.join(path, "frequencies"))
     table = _table_reader(spark, path)
     (
-        encoded.repartition("part")
+        encoded.where("part is not null")
+        .select("part", "doc_id", "ids")
+        .repartition("part")
         .sortWithinPartitions("part", "doc_id")
         .mapInArrow(blocks, BLOCK_SCHEMA)
         .write.partitionBy("part")
