@@ -18,8 +18,12 @@ from stagewise.operators import (
     attribution,
     audiences,
     clean,
+    confidence,
     funnel,
+    level_shifts,
     outliers,
+    paths,
+    price_response as prices,
     profile,
     propensity,
     quality,
@@ -468,3 +472,19 @@ def related_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     return propensity.purchase_propensity(_cp(spark, data_dir))
+
+
+def segment_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return confidence.segment_confidence(_cp(spark, data_dir))
+
+
+def frequent_session_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return paths.frequent_session_paths(_clean(spark, data_dir))
+
+
+def price_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prices.price_response(_cp(spark, data_dir))
+
+
+def revenue_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return level_shifts.revenue_level_shifts(_cp(spark, data_dir))

@@ -13,6 +13,8 @@ from stagewise.operators import (
     clean,
     funnel,
     outliers,
+    paths,
+    price_response,
     profile,
     quality,
     recovery,
@@ -35,6 +37,8 @@ CASES = {
     "audience_reach": (jobs.audience_reach, audiences.AUDIENCE_REACH_SQL),
     "purchase_timing_curves": (jobs.purchase_timing_curves, retention.PURCHASE_TIMING_CURVES_SQL),
     "stream_unique_events": (stream_jobs.stream_unique_events, stream_jobs.STREAM_UNIQUE_EVENTS_SQL),
+    "frequent_session_paths": (jobs.frequent_session_paths, paths.FREQUENT_SESSION_PATHS_SQL),
+    "price_response": (jobs.price_response, price_response.PRICE_RESPONSE_SQL),
     "cart_recovery_list": (jobs.cart_recovery_list, recovery.CART_RECOVERY_LIST_SQL),
     "related_products": (jobs.related_products, related.RELATED_PRODUCTS_SQL),
     "long_session_impact": (jobs.long_session_impact, sessions.LONG_SESSION_IMPACT_SQL),
