@@ -18,6 +18,8 @@ import re
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import blake2b
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -31,12 +33,18 @@ from stagewise.llm.arrow_rows import id_and_text, id_type, slices
 CUT_BITS = 8
 #: The hash covers twice this often doubled number of bytes: 16.
 DOUBLINGS = 4
-#: Chunks that a worker remembers before it starts afresh (about 2 kB each).
-REMEMBERED_CHUNKS = 20_000
+#: Bytes of remembered chunks at which a worker starts afresh: about 100,000 chunks.
+REMEMBERED_BYTES = 48 << 20
+#: What Python needs for a remembered chunk besides its content.
+_OVERHEAD = 200
 #: Pieces that a worker remembers before it starts afresh (about 200 bytes each).
 REMEMBERED_PIECES = 200_000
 #: Pieces at the head of a chunk where its encoding can be picked up.
 JOINTS = 6
+#: What stands before the ids of a remembered chunk: where its unsettled end begins; the
+#: characters before each joint; and the id bytes before each.
+_HEAD = struct.Struct(f"<{2 * JOINTS + 3}i")
+_NO_JOINT = 2**31 - 1
 #: Pieces at the end of a text that more text can change: "'l" becomes "'ll".
 UNSETTLED_PIECES = 2
 
@@ -119,26 +127,32 @@ class ChunkEncoder:
         )
         self.splits_at = re.compile("|".join(map(re.escape, self.special)) or r"(?!)")
         self.pieces = PieceIds(self.pairs)
-        self.chunks: dict[str, tuple[dict[int, int], int, bytes]] = {}
+        self.chunks: dict[bytes, bytes] = {}
+        self.chunk_bytes = 0
 
     def _ids(self, pieces: list[str]) -> bytes:
         return b"".join(map(self.pieces.__getitem__, pieces))
 
-    def _chunk(self, chunk: str) -> tuple[dict[int, int], int, bytes]:
-        """Where the first pieces of a chunk begin, as characters and the id bytes before them;
-        where its unsettled end begins; and the ids up to there. A chunk too short to hold an
-        unsettled end of its own has no place to pick it up."""
+    def _chunk(self, data: bytes, chunk: str) -> bytes:
+        """``_HEAD`` of a chunk and the ids of its settled part, encoded when first asked for.
+
+        Chunks are known by a digest of 128 bits. One too short to hold an unsettled end of its own
+        has no joint.
+        """
+        name = blake2b(data, digest_size=16).digest()
+        if (found := self.chunks.get(name)) is not None:
+            return found
         pieces = PIECE.findall(chunk)
-        if len(pieces) < UNSETTLED_PIECES:
-            return {}, 0, b""
         settled = pieces[:-UNSETTLED_PIECES]
-        joints, char, byte = {0: 0}, 0, 0
-        for piece in settled[:JOINTS]:
-            char += len(piece)
-            byte += len(self.pieces[piece])
-            joints[char] = byte
-        end = len(chunk) - sum(map(len, pieces[-UNSETTLED_PIECES:]))
-        return joints, end, self._ids(settled)
+        joints = [0] if len(pieces) >= UNSETTLED_PIECES else []
+        joints += accumulate(map(len, settled[:JOINTS]))
+        before = [0, *accumulate(len(self.pieces[piece]) for piece in settled[:JOINTS])]
+        none = [_NO_JOINT] * (JOINTS + 1)
+        end = sum(map(len, settled))
+        head = _HEAD.pack(end, *(joints + none)[: JOINTS + 1], *(before + none)[: JOINTS + 1])
+        found = self.chunks[name] = head + self._ids(settled)
+        self.chunk_bytes += len(found) + _OVERHEAD
+        return found
 
     def _encode_plain(self, text: str) -> bytes:
         """Ids of a text without special tokens."""
@@ -147,9 +161,9 @@ class ChunkEncoder:
         encoded, open_end = [], ""
         for start, stop in zip(cuts, cuts[1:], strict=False):
             chunk = data[start:stop].decode()
-            if (found := self.chunks.get(chunk)) is None:
-                found = self.chunks[chunk] = self._chunk(chunk)
-            joints, settled, ids = found
+            found = self._chunk(data[start:stop], chunk)
+            settled, *places = _HEAD.unpack_from(found)
+            joints = places[: JOINTS + 1]
             # Split again over the join until a piece ends where one of the chunk's own does.
             joined, at, again = open_end + chunk, -len(open_end), []
             while at not in joints and len(again) < 2 * JOINTS and at < len(chunk):
@@ -157,7 +171,8 @@ class ChunkEncoder:
                 again.append(piece)
                 at += len(piece)
             if at in joints:
-                encoded += [self._ids(again), ids[joints[at] :]]
+                before = places[JOINTS + 1 + joints.index(at)]
+                encoded += [self._ids(again), found[_HEAD.size + before :]]
                 open_end = chunk[settled:]
             else:
                 pieces = PIECE.findall(joined)
@@ -170,8 +185,9 @@ class ChunkEncoder:
         """Ids of a whole text as little-endian unsigned 32-bit integers."""
         if len(self.pieces) > REMEMBERED_PIECES:
             self.pieces.clear()
-        if len(self.chunks) > REMEMBERED_CHUNKS:
+        if self.chunk_bytes > REMEMBERED_BYTES:
             self.chunks.clear()
+            self.chunk_bytes = 0
         if not _SETTLED.fullmatch(text):
             ids = self.library.encode(text, add_special_tokens=False).ids
             return np.array(ids, "<u4").tobytes()
