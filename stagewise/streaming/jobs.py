@@ -226,22 +226,15 @@ def stream_weekly_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 BLOCK_ROWS = 1 << 20
 
 
-def late_event_audit(events: DataFrame, tolerance_sec: int = 3600) -> DataFrame:
-    """Per UTC day: rows, rows later than an earlier-arrived row by more than
-    ``tolerance_sec``, and the largest such lateness.
+def greatest_time_before(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``seen_max``, the greatest ``event_time`` of all that arrived before each.
 
-    Arrival order is the file order: (file path, row index in the file).
+    Arrival order is the file order: (``file``, ``row_index`` in the file).
     Rows are cut into blocks of consecutive rows; the greatest event time of
     every earlier block comes from a table with one row per block, and the
     greatest earlier time inside a block from a window over that block only,
     so no task holds more than one block.
     """
-    spark = events.sparkSession
-    rows = events.select(
-        "event_time",
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.row_index").alias("row_index"),
-    ).filter(F.col("event_time").isNotNull())
     rows = rows.withColumn("block", F.floor(F.col("row_index") / F.lit(BLOCK_ROWS)))
     blocks = rows.groupBy("file", "block").agg(F.max("event_time").alias("block_max"))
     before = Window.orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)
@@ -249,14 +242,24 @@ def late_event_audit(events: DataFrame, tolerance_sec: int = 3600) -> DataFrame:
     inside = Window.partitionBy("file", "block").orderBy("row_index").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    scored = (
+    return (
         rows.withColumn("inner_max", F.max("event_time").over(inside))
         .join(prefix, ["file", "block"])
         .withColumn("seen_max", F.greatest("prior_max", "inner_max"))
-        .withColumn(
-            "lateness",
-            F.unix_timestamp("seen_max") - F.unix_timestamp("event_time"),
-        )
+    )
+
+
+def late_event_audit(events: DataFrame, tolerance_sec: int = 3600) -> DataFrame:
+    """Per UTC day: rows, rows later than an earlier-arrived row by more than
+    ``tolerance_sec``, and the largest such lateness."""
+    spark = events.sparkSession
+    rows = events.select(
+        "event_time",
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.row_index").alias("row_index"),
+    ).filter(F.col("event_time").isNotNull())
+    scored = greatest_time_before(rows).withColumn(
+        "lateness", F.unix_timestamp("seen_max") - F.unix_timestamp("event_time")
     )
     late = F.col("lateness") > tolerance_sec
     day = cal.event_date(cal.utc_wall_clock(F.col("event_time"), spark))
