@@ -39,27 +39,27 @@ def related_products(clean: DataFrame, long_session: int = LONG_SESSION) -> Data
     pairs = baskets.select("products", F.posexplode("products").alias("place", "a")).select(
         "a", F.explode(F.expr("slice(products, place + 2, size(products))")).alias("b"), F.lit(1).alias("n")
     )
-    in_long = (
-        views.join(long, "user_session", "left_semi")
-        .groupBy("product_id")
-        .agg(F.sort_array(F.collect_list("user_session")).alias("long_sessions"))
-    )
+    in_long = stored(views.join(long, "user_session", "left_semi"), "long-session-views")
     together = (
         pairs.unionByName(_long_session_candidates(in_long))
         .groupBy("a", "b")
         .agg(F.sum("n").alias("n"))
-        .join(in_long.toDF("a", "long_a"), "a", "left")
-        .join(in_long.toDF("b", "long_b"), "b", "left")
+        .join(in_long.select(F.col("product_id").alias("a"), "user_session"), "a", "left")
+        .join(
+            in_long.select(F.col("product_id").alias("b"), "user_session", F.lit(1).alias("shared")),
+            ["b", "user_session"],
+            "left",
+        )
+        .groupBy("a", "b")
+        .agg((F.max("n") + F.count("shared")).alias("sessions_together"))
     )
-    shared = F.coalesce(F.size(F.array_intersect("long_a", "long_b")), F.lit(0))
-    shared = F.when(F.col("long_a").isNull() | F.col("long_b").isNull(), 0).otherwise(shared)
     both_ways = F.array(
         F.struct(F.col("a").alias("product_id"), F.col("b").alias("related_product_id")),
         F.struct(F.col("b").alias("product_id"), F.col("a").alias("related_product_id")),
     )
     most_first = Window.partitionBy("product_id").orderBy(F.desc("sessions_together"), "related_product_id")
     best = (
-        together.select(F.inline(both_ways), (F.col("n") + shared).alias("sessions_together"))
+        together.select(F.inline(both_ways), "sessions_together")
         .withColumn("position", F.row_number().over(most_first))
         .filter(F.col("position") <= RELATED)
     )
@@ -82,23 +82,26 @@ def _long_session_candidates(in_long: DataFrame) -> DataFrame:
     can only get ahead by short sessions, and is then a pair already. One more
     than asked for is kept, as a product can meet itself.
     """
-    by_id = Window.partitionBy("long_sessions").orderBy("product_id")
-    first = in_long.withColumn("place", F.row_number().over(by_id)).filter(F.col("place") <= RELATED + 1)
-    classes = first.filter(F.col("place") == 1).select(
-        "long_sessions", F.explode("long_sessions").alias("user_session")
-    )
-    members = first.select(F.col("product_id").alias("other"), F.explode("long_sessions").alias("user_session"))
-    most_first = Window.partitionBy("long_sessions").orderBy(F.desc("count"), "other")
+    # Two digests and a count tell the set of a product's sessions without gathering it.
+    digests = [F.bit_xor(F.xxhash64(F.lit(seed), "user_session")).alias(f"digest_{seed}") for seed in (1, 2)]
+    alike = in_long.groupBy("product_id").agg(F.count("*").alias("sessions"), *digests)
+    classes = alike.select("product_id", F.struct("sessions", "digest_1", "digest_2").alias("class"))
+    by_id = Window.partitionBy("class").orderBy("product_id")
+    first = classes.withColumn("place", F.row_number().over(by_id)).filter(F.col("place") <= RELATED + 1)
+    members = first.join(in_long, "product_id")
+    most_first = Window.partitionBy("class").orderBy(F.desc("count"), "other")
     nearest = (
-        classes.join(members, "user_session")
-        .groupBy("long_sessions", "other")
+        members.filter(F.col("place") == 1)
+        .select("class", "user_session")
+        .join(members.select(F.col("product_id").alias("other"), "user_session"), "user_session")
+        .groupBy("class", "other")
         .count()
         .withColumn("place", F.row_number().over(most_first))
         .filter(F.col("place") <= RELATED + 1)
-        .select("long_sessions", "other")
+        .select("class", "other")
     )
     return (
-        in_long.join(nearest, "long_sessions")
+        classes.join(nearest, "class")
         .filter(F.col("product_id") != F.col("other"))
         .select(
             F.least("product_id", "other").alias("a"),
