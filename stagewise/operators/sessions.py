@@ -203,14 +203,15 @@ def view_to_purchase_seconds(cp: DataFrame) -> DataFrame:
     """Per session that bought after viewing: seconds from its first view to
     its first purchase at or after that view.
 
-    One aggregation gives each session's first view; the purchase rows
-    (few next to views) are joined to it on the session key and the first
+    One aggregation gives the first view of each session that bought no earlier; the
+    purchase rows (few next to views) are joined to it on the session key and the first
     purchase not before the view is kept per session.
     """
     first_view = (
         cp.groupBy("user_session")
-        .agg(F.min(_time_of(VIEW)).alias("first_view"))
-        .filter(F.col("first_view").isNotNull())
+        .agg(F.min(_time_of(VIEW)).alias("first_view"), F.max(_time_of(PURCHASE)).alias("last_purchase"))
+        .filter(F.col("last_purchase") >= F.col("first_view"))
+        .drop("last_purchase")
     )
     purchases = cp.filter(is_type(PURCHASE) & F.col("event_time").isNotNull()).select(
         "user_session", _salt(), F.col("event_time").alias("purchase_time")

@@ -226,3 +226,16 @@ def test_view_to_purchase_seconds(spark):
         ("email", 1, Decimal("180.0"), Decimal("180.0"), Decimal("180.0")),
         ("unattributed", 1, Decimal("0.0"), Decimal("0.0"), Decimal("0.0")),
     ]
+
+
+def test_only_first_views_of_buying_sessions_are_laid_out_for_the_join(spark, monkeypatch):
+    laid_out = []
+    for_every_salt = sessions._for_every_salt
+    monkeypatch.setattr(sessions, "_for_every_salt", lambda df: laid_out.append(df) or for_every_salt(df))
+    rows = [
+        _event("a", "view", 0), _event("a", "purchase", 2),
+        _event("b", "view", 0), _event("c", "purchase", 0), _event("c", "view", 1),
+    ]
+    found = sessions.view_to_purchase_seconds(_cp(spark, rows)).collect()
+    assert [tuple(r) for r in found] == [("a", 120)]
+    assert [r.user_session for r in laid_out[0].collect()] == ["a"]
