@@ -125,7 +125,7 @@ def unique_event_stream(stream: DataFrame, out_dir: str, checkpoint_dir: str, la
     """
     timed = merge.prepare(stream).filter("event_time is not null").withWatermark("event_time", latest)
     return (
-        clean.derive_columns(clean.remove_repeats(timed))
+        clean.derive_columns(clean.lowest_of_repeats(timed))
         .writeStream.partitionBy("event_date")
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)

@@ -229,3 +229,11 @@ def test_the_clean_table_has_few_files(spark, scratch, sf001):
     files = spark.read.parquet(f"{scratch}/clean").inputFiles()
     weeks = {os.path.dirname(f) for f in files}
     assert len(files) <= len(weeks) + 4
+
+
+def test_clean_rows_move_once_and_are_not_sorted_before(spark, sf001):
+    raw = spark.read.parquet(f"{sf001}/event_log.parquet")
+    planned = clean.clean_events(raw)._jdf.queryExecution().executedPlan().toString().split("\n")
+    moves = [i for i, step in enumerate(planned) if "Exchange" in step]
+    assert len(moves) == 1
+    assert not any("Sort" in step for step in planned[moves[0] :])
