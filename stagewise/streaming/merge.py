@@ -24,7 +24,7 @@ from pyspark.errors import AnalysisException
 from stagewise.functions import calendar as cal
 from stagewise.operators import clean
 from stagewise.schema import CLEAN_COLUMNS, EVENT_COLUMNS
-from stagewise.session import checkpointed, discard, stored
+from stagewise.session import discard, stored
 
 PARTITION = "event_date"
 
@@ -48,10 +48,10 @@ def merge_into_clean(new_raw: DataFrame, table_path: str) -> None:
     publish_pending(spark, table_path)
     incoming = prepare(new_raw)
     if not table_exists(spark, table_path):
+        # These rows, and those merged below, lie in order of time: each task writes to few days.
         merged = clean.derive_columns(clean.remove_repeats(incoming))
-        merged.hint("rebalance", PARTITION).write.mode("overwrite").partitionBy(PARTITION).parquet(table_path)
+        merged.write.mode("overwrite").partitionBy(PARTITION).parquet(table_path)
         return
-    incoming = checkpointed(incoming)
     day = cal.event_date(cal.utc_wall_clock(F.col("event_time"), spark))
     touched_days = [r[0] for r in incoming.select(day).distinct().collect()]
     current = spark.read.parquet(table_path)
@@ -91,7 +91,6 @@ def publish_pending(spark: SparkSession, table_path: str) -> None:
         return
     (
         spark.read.parquet(note["folder"])
-        .hint("rebalance", PARTITION)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION)

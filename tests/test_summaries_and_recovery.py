@@ -237,3 +237,12 @@ def test_clean_rows_move_once_and_are_not_sorted_before(spark, sf001):
     moves = [i for i, step in enumerate(planned) if "Exchange" in step]
     assert len(moves) == 1
     assert not any("Sort" in step for step in planned[moves[0] :])
+
+
+def test_a_merge_keeps_no_uncompressed_copy_of_its_rows(spark, scratch):
+    path, aside = os.path.join(scratch, "clean"), session.scratch_root(spark).removeprefix("file:")
+    copies = lambda: {name for name in os.listdir(aside) if name.startswith("rdd-")}
+    merge.merge_into_clean(table(spark, event(1, 1)), path)
+    before = copies()
+    merge.merge_into_clean(table(spark, event(1, 2)), path)
+    assert copies() == before and merge.read_merged(spark, path).count() == 2
