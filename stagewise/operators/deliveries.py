@@ -33,13 +33,16 @@ def _digest(seed: int) -> Column:
 
 
 def write_delivery(events: DataFrame, path: str) -> None:
-    """Store ``events``, which must hold each event once, and their digests in the new folder ``path``."""
+    """Store ``events``, which must hold each event once, and their digests in the new folder ``path``.
+
+    Events in order of time, as the clean events are, give few files.
+    """
     day = F.coalesce(F.to_date("event_time"), F.lit(NO_DAY).cast("date"))
     placed = events.select(
         *EVENT_COLUMNS, F.pmod(F.xxhash64(*EVENT_KEY), F.lit(BLOCKS)).cast("int").alias("block"), day.alias("day")
     )
     rows = os.path.join(path, "events")
-    placed.hint("rebalance", "day").write.partitionBy("day").parquet(rows)
+    placed.write.partitionBy("day").parquet(rows)
     digests = events.sparkSession.read.schema(_EVENTS).parquet(rows).groupBy("day", "block").agg(
         F.count("*").alias("events"), _digest(1).alias("digest"), _digest(2).alias("second_digest")
     )
@@ -69,7 +72,9 @@ def delivery_difference(spark: SparkSession, old: str, new: str) -> DataFrame:
     def side(name: str) -> Column:
         return F.max(F.when(F.col("delivery") == name, F.struct(*VALUES))).alias(name)
 
-    both = rows(old, "old").unionByName(rows(new, "new")).groupBy(*EVENT_KEY).agg(side("old"), side("new"))
+    # In ranges of time the rows move as they are, and are sorted only there.
+    moved = rows(old, "old").unionByName(rows(new, "new")).repartitionByRange("event_time", "user_session", "product_id")
+    both = moved.groupBy(*EVENT_KEY).agg(side("old"), side("new"))
     changed = [F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in VALUES]
     change = (
         F.when(F.col("old").isNull(), "added")

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stagewise import session
-from stagewise.operators import attribution, clean, funnel, outliers, profile, segments
+from stagewise.operators import attribution, clean, deliveries, funnel, outliers, profile, segments
 from stagewise.operators.shoppers import clean_shoppers
 from stagewise.plans import export, summaries
 from stagewise.schema import EVENT_SCHEMA
@@ -246,3 +246,13 @@ def test_a_merge_keeps_no_uncompressed_copy_of_its_rows(spark, scratch):
     before = copies()
     merge.merge_into_clean(table(spark, event(1, 2)), path)
     assert copies() == before and merge.read_merged(spark, path).count() == 2
+
+
+def test_deliveries_are_compared_without_sorting_before_the_move(spark, scratch):
+    old, new = (os.path.join(scratch, name) for name in ("old", "new"))
+    deliveries.write_delivery(table(spark, event(1, 1), event(2, 2)), old)
+    deliveries.write_delivery(table(spark, event(1, 1), event(2, 2, price="11.00")), new)
+    found = deliveries.delivery_difference(spark, old, new)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan[plan.index("Exchange") :]
+    assert [(r.change, r.user_id, r.changed_columns) for r in found.collect()] == [("changed", 2, "price")]
