@@ -90,7 +90,6 @@ def clean_stream(stream: DataFrame, table_path: str, checkpoint_dir: str, weekly
     """Start merging a raw event stream into the clean table; returns the query."""
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = checkpointed(batch)
         merge.merge_into_clean(batch, table_path)
         if weekly_path is not None:
             refresh_weeks(batch, table_path, weekly_path)
