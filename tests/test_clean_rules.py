@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from stagewise.operators import clean, funnel
 from stagewise.schema import EVENT_SCHEMA
 
@@ -84,3 +86,11 @@ def test_duplicate_preview_lists_surplus_copies(spark):
     few = quality.duplicate_preview(raw, 2).collect()
     assert len(few) == 2
     assert all((r["product_id"], r["row_num"]) in every for r in few)
+
+
+def test_ranges_follow_the_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(clean, "ROWS_IN_RANGE", 100)
+    rows = [(T0 + dt.timedelta(seconds=i), "view", i, 10, "x", "b", Decimal("1.00"), 7, "s") for i in range(2000)]
+    kept = clean.remove_repeats(_rows(spark, rows)).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in kept) == 2000
+    assert max(r["count"] for r in kept) < 400
