@@ -128,8 +128,13 @@ def dedup_row_delta(raw: DataFrame) -> DataFrame:
 
 
 def residual_duplicates(clean: DataFrame, rows: int = 10) -> DataFrame:
-    """Repeated events left in a cleaned table (empty when cleaning worked)."""
-    left = clean.groupBy(*EVENT_KEY).agg(F.count("*").alias("occurrences"))
+    """Repeated events left in a cleaned table (empty when cleaning worked).
+
+    Hardly any row has a repeat, so rows are moved before they are counted: counting
+    where they are read would hold a whole input split and merge nothing.
+    """
+    keys = clean.select(*EVENT_KEY).repartition(*EVENT_KEY)
+    left = keys.groupBy(*EVENT_KEY).agg(F.count("*").alias("occurrences"))
     return left.filter(F.col("occurrences") > 1).limit(rows)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from stagewise.operators import quality
 from stagewise.plans import jobs
 
 REPORTS = [
@@ -119,3 +120,9 @@ def test_dimension_scans_read_only_needed_columns(spark, sf001, name, table, wan
         schema = text[text.index("ReadSchema: struct<") + len("ReadSchema: struct<"):].split(">")[0]
         read = {field.split(":")[0] for field in schema.split(",")}
         assert read == wanted
+
+
+def test_residual_repeats_are_counted_after_rows_have_moved(spark, sf001):
+    plan = _physical(quality.residual_duplicates(spark.read.parquet(f"{sf001}/event_log.parquet")))
+    moves = [n for n in _walk(plan) if n.nodeName() == "Exchange" and not _is_single_partition_exchange(n)]
+    assert moves and all(_unaggregated_leaves(move) for move in moves)
