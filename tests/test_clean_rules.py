@@ -94,3 +94,16 @@ def test_ranges_follow_the_number_of_rows(spark, monkeypatch):
     kept = clean.remove_repeats(_rows(spark, rows)).groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in kept) == 2000
     assert max(r["count"] for r in kept) < 400
+
+
+def test_ranges_of_users_keep_them_together_and_spread_a_busy_session(spark, monkeypatch):
+    monkeypatch.setattr(clean, "ROWS_IN_RANGE", 100)
+    # Every other event belongs to user 0, who has a single session.
+    users = [i % 100 if i % 2 else 0 for i in range(2000)]
+    rows = [(T0 + dt.timedelta(seconds=i), "view", i, 10, "x", "b", Decimal("1.00"), u, f"s{u}")
+            for i, u in enumerate(users)]
+    kept = clean.clean_events(_rows(spark, rows), ranges_of=clean.BY_USER).withColumn("range", F.spark_partition_id())
+    sizes = [r["count"] for r in kept.groupBy("range").count().collect()]
+    assert sum(sizes) == 2000 and max(sizes) < 400
+    # A border between two ranges splits one user at most.
+    assert kept.select("user_id", "range").distinct().count() <= len(set(users)) + len(sizes)
