@@ -14,6 +14,8 @@ from stagewise.session import stored
 RELATED = 10
 #: Sessions with more products than this are not laid out in pairs.
 LONG_SESSION = 1000
+#: Pairs that one task counts and ranks.
+PAIRS_IN_TASK = 2_000_000
 
 
 def related_products(clean: DataFrame, long_session: int = LONG_SESSION) -> DataFrame:
@@ -30,7 +32,10 @@ def related_products(clean: DataFrame, long_session: int = LONG_SESSION) -> Data
         .distinct(),
         "session-views",
     )
-    long = views.groupBy("user_session").count().filter(F.col("count") > long_session)
+    sizes = views.groupBy("user_session").count()
+    long = sizes.filter(F.col("count") > long_session)
+    in_short = F.sum(F.expr("count * (count - 1) div 2"))
+    (expected,) = sizes.filter(F.col("count") <= long_session).agg(F.coalesce(in_short, F.lit(0))).first()
     baskets = (
         views.join(long, "user_session", "left_anti")
         .groupBy("user_session")
@@ -41,9 +46,7 @@ def related_products(clean: DataFrame, long_session: int = LONG_SESSION) -> Data
     )
     in_long = stored(views.join(long, "user_session", "left_semi"), "long-session-views")
     together = (
-        pairs.unionByName(_long_session_candidates(in_long))
-        .groupBy("a", "b")
-        .agg(F.sum("n").alias("n"))
+        count_pairs(pairs.unionByName(_long_session_candidates(in_long)), expected)
         .join(in_long.select(F.col("product_id").alias("a"), "user_session"), "a", "left")
         .join(
             in_long.select(F.col("product_id").alias("b"), "user_session", F.lit(1).alias("shared")),
@@ -73,6 +76,16 @@ def related_products(clean: DataFrame, long_session: int = LONG_SESSION) -> Data
     )
 
 
+def count_pairs(pairs: DataFrame, expected: int) -> DataFrame:
+    """The sum of ``n`` for each pair ``a``, ``b``, of about ``expected`` rows.
+
+    The number of tasks follows the number of pairs, which grows faster than that of the views, so
+    a task needs the same memory however large the table is.
+    """
+    tasks = max(expected // PAIRS_IN_TASK + 1, pairs.sparkSession.sparkContext.defaultParallelism)
+    return pairs.repartition(tasks, "a", "b").groupBy("a", "b").agg(F.sum("n").alias("n"))
+
+
 def _long_session_candidates(in_long: DataFrame) -> DataFrame:
     """Pairs that can be among the best only because of long sessions.
 

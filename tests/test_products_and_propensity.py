@@ -8,7 +8,7 @@ import pytest
 from oracle import duck, same_rows
 from pyspark.sql import functions as F
 
-from stagewise.operators import clean
+from stagewise.operators import clean, related
 from stagewise.operators.propensity import CUTOFF, purchase_propensity
 from stagewise.operators.related import RELATED_PRODUCTS_SQL, related_products
 from stagewise.sources.tables import event_log
@@ -25,6 +25,16 @@ def test_long_sessions_count_like_all_others(spark, request, tables, long_sessio
     assert ok, why
 
 
+def test_tasks_follow_the_number_of_pairs(spark, monkeypatch):
+    monkeypatch.setattr(related, "PAIRS_IN_TASK", 100)
+    # Each pair comes twice.
+    twice = F.explode(F.array(F.lit(1), F.lit(2))).alias("n")
+    pairs = spark.range(1000).select((F.col("id") % 7).alias("a"), F.col("id").alias("b"), twice)
+    counted = related.count_pairs(pairs, 2000)
+    assert counted.filter("n = 3").count() == 1000
+    assert max(r["count"] for r in counted.groupBy(F.spark_partition_id()).count().collect()) < 200
+
+
 def scores(cp):
     return {row.user_id: (row.score, row.bought) for row in purchase_propensity(cp).collect()}
 
