@@ -10,7 +10,8 @@
   into the clean table with ``merge.merge_into_clean``; late rows land in
   their own day and repeats never add rows.
 * ``unique_event_stream``: clean events are appended once each, as soon as no
-  repeat can arrive any more, for consumers that cannot take changed rows.
+  repeat can arrive any more, for consumers that cannot take changed rows. Only
+  events that are open at the end of a batch are held as state.
 * ``weekly_funnel_stream``: after each merge, the weeks the batch touched
   are recomputed from the clean table and replaced in the weekly table.
 * ``late_event_audit``: arrival-order lateness, see its docstring.
@@ -36,6 +37,9 @@ from stagewise.streaming import merge
 #: How long after its time an event or a repeat of it may arrive.
 LATEST_ARRIVAL = "72 hours"
 
+#: Microseconds since 1970 that come before every event.
+BEFORE_ALL_TIME = -(2**62)
+
 
 def file_stream(spark: SparkSession, path_glob: str, schema, max_files: int | None = None):
     """A Parquet file stream over the files matching ``path_glob``."""
@@ -114,31 +118,81 @@ def stream_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unique_event_stream(stream: DataFrame, out_dir: str, checkpoint_dir: str, latest: str = LATEST_ARRIVAL):
-    """Start appending clean events to ``out_dir``, each once and for good; returns the query.
+    """Append clean events to ``out_dir``, each once and for good; returns the query that holds the open ones.
 
     Consumers that cannot take changed rows, such as message queues and append-only
     tables, get an event when no repeat of it can arrive any more: ``latest`` after its time,
     measured by the latest event seen. Until then its best row so far is kept as state, so the
     state holds the events of that span and no others. The rows are those of the clean
     table; events without a time, and those that arrive later still, are left out.
+
+    Events that a batch both opens and closes never become state, so a long backlog
+    costs no more than cleaning it. Each folder of ``out_dir`` is named by its batch, and a replayed batch
+    overwrites its own.
     """
-    timed = merge.prepare(stream).filter("event_time is not null").withWatermark("event_time", latest)
+    arrivals = os.path.join(checkpoint_dir, "arrivals")
+    settled = stream.writeStream.foreachBatch(_settle_batch(out_dir, checkpoint_dir, latest))
+    settled.option("checkpointLocation", arrivals).trigger(availableNow=True).start().awaitTermination()
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        _append_events(batch, os.path.join(out_dir, f"part=held-{batch_id}"))
+
+    held = file_stream(stream.sparkSession, os.path.join(checkpoint_dir, "open", "*"), merge.prepare(stream).schema)
     return (
-        clean.derive_columns(clean.lowest_of_repeats(timed))
-        .writeStream.partitionBy("event_date")
-        .option("checkpointLocation", checkpoint_dir)
+        clean.derive_columns(clean.lowest_of_repeats(held.withWatermark("event_time", latest)))
+        .writeStream.foreachBatch(append)
+        .option("checkpointLocation", os.path.join(checkpoint_dir, "held"))
         .trigger(availableNow=True)
-        .start(out_dir)
+        .start()
     )
 
 
+def _append_events(events: DataFrame, folder: str) -> None:
+    events.write.mode("overwrite").partitionBy("event_date").parquet(folder)
+
+
+def _settle_batch(out_dir: str, checkpoint_dir: str, latest: str):
+    """Write the events of a batch that are new and final at its end, and lay the open ones aside.
+
+    An event newer than all earlier batches has no repeat in them. One that is not may have, and
+    goes to the open ones even if it is final by now. Times are counted in microseconds.
+    """
+    time = F.unix_micros("event_time")
+    span = F.expr(f"unix_micros(timestamp_micros(0) + interval {latest})")
+
+    def newest_path(batch_id: int) -> str:
+        return os.path.join(checkpoint_dir, "newest", f"batch-{batch_id}")
+
+    def settle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        timed = merge.prepare(batch).filter("event_time is not null")
+        before = BEFORE_ALL_TIME
+        if batch_id:
+            before = spark.read.schema("newest long").parquet(newest_path(batch_id - 1)).first()["newest"]
+        newest = timed.agg(F.greatest(F.lit(before), F.max(time)).alias("newest")).first()["newest"]
+        final = (time > before) & (time <= F.lit(newest) - span)
+        _append_events(
+            clean.derive_columns(clean.remove_repeats(timed.filter(final))),
+            os.path.join(out_dir, f"part=new-{batch_id}"),
+        )
+        in_time = time > F.lit(before) - span
+        timed.filter(in_time & ~final).write.mode("overwrite").parquet(
+            os.path.join(checkpoint_dir, "open", f"batch-{batch_id}")
+        )
+        note = spark.createDataFrame([(newest,)], "newest long")
+        note.coalesce(1).write.mode("overwrite").parquet(newest_path(batch_id))
+
+    return settle
+
+
 def stream_unique_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean events that are final, appended from a stream of event_log."""
     run = new_scratch_dir(spark, "unique-events")
     out = os.path.join(run, "events")
     stream = file_stream(spark, tables.stream_glob(data_dir, "event_log"), EVENT_SCHEMA)
     unique_event_stream(stream, out, os.path.join(run, "_checkpoint")).awaitTermination()
-    return spark.read.parquet(out).select(*CLEAN_COLUMNS)
+    schema = clean.derive_columns(merge.prepare(stream)).schema
+    return spark.read.schema(schema).parquet(out).select(*CLEAN_COLUMNS)
 
 
 def merge_new_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
@@ -116,3 +118,33 @@ def test_unique_events_equal_batch_clean_over_a_restart(spark, sf001, scratch):
     assert ok, msg
     # Only events that may still be repeated are held.
     assert held == batch.count() - want.count() < batch.count() / 4
+
+
+def test_events_final_within_their_batch_are_never_held(spark, sf001, scratch):
+    landing, out, ckpt = (os.path.join(scratch, name) for name in ("landing", "unique", "ckpt"))
+    os.makedirs(landing)
+    _stage(_split(tables.table_path(sf001, "event_log"), scratch, 1), landing, 1)
+    query = sj.unique_event_stream(sj.file_stream(spark, landing, EVENT_SCHEMA), out, ckpt)
+    query.awaitTermination()
+    most = max(progress["stateOperators"][0]["numRowsTotal"] for progress in query.recentProgress)
+    appended = spark.read.parquet(out).count()
+    assert 0 < most < appended / 4
+
+
+def test_late_repeats_change_held_events_and_no_others(spark, scratch):
+    """Made-up events of one session: hours after the start, and prices in order of arrival."""
+    landing, out, ckpt = (os.path.join(scratch, name) for name in ("landing", "unique", "ckpt"))
+    batches = [
+        [(0, 5), (0, 4), (100, 9)],  # 0 is final at once, 100 is held
+        [(0, 1), (100, 7), (90, 3), (300, 8)],  # too late, a better repeat, a late event
+        [(300, 6), (100, 2)],
+        [(400, 1)],
+    ]
+    start = dt.datetime(2019, 10, 1, tzinfo=dt.timezone.utc)
+    for rows in batches:
+        events = [(start + dt.timedelta(hours=h), "view", 1, 1, "c", "b", Decimal(price), 1, "s") for h, price in rows]
+        spark.createDataFrame(events, EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        sj.unique_event_stream(sj.file_stream(spark, landing, EVENT_SCHEMA), out, ckpt).awaitTermination()
+    found = spark.read.parquet(out).select("event_time", "price").collect()
+    hours = {(r.event_time.astimezone(dt.timezone.utc) - start) // dt.timedelta(hours=1): int(r.price) for r in found}
+    assert len(found) == len(hours) and hours == {0: 4, 90: 3, 100: 7, 300: 6}
