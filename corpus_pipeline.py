@@ -49,6 +49,24 @@ def _one_of_each(rows: DataFrame, groups: DataFrame, *order: Column) -> DataFram
     return firsts.select("first.row")
 
 
+def _marks(chosen: DataFrame) -> DataFrame:
+    """A choice of rows (``row``) as one bit for each row: ``file``, ``block`` of 64 rows and ``bits``."""
+    block = F.expr("row.place div 64").alias("block")
+    bit = F.expr("shiftleft(1L, int(row.place % 64))")
+    return chosen.groupBy("row.file", block).agg(F.bit_or(bit).alias("bits"))
+
+
+def _marked(rows: DataFrame, marks: DataFrame) -> DataFrame:
+    """The rows that ``marks`` names.
+
+    Marks are so small that Spark sends them to where the texts are; a list of rows outgrows that
+    early, and joining it then moves every text.
+    """
+    same_block = (F.col("row.file") == F.col("file")) & (F.expr("row.place div 64") == F.col("block"))
+    found = rows.join(marks, same_block).where(F.getbit("bits", F.col("row.place") % 64) == 1)
+    return found.select("doc", "row")
+
+
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, without the lines that their host repeats.
 
@@ -58,12 +76,18 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     rows = _rows(docs)
     with discarding(spark) as lasting:
         kept = quality.judge(_by_row(rows, "text", "source")).where("kept")
-        kept = lasting(kept.select(F.col("doc_id").alias("row"), "boilerplate_lines"), "kept-rows")
+        kept = stored(kept.select(F.col("doc_id").alias("row"), "boilerplate_lines"), "kept-rows")
+        whole = lasting(_marks(kept.where("size(boilerplate_lines) = 0")), "whole-rows")
+        lines = lasting(kept.where("size(boilerplate_lines) > 0"), "boilerplate-lines")
+        cut = lasting(_marks(lines), "cut-rows")
     text = quality.without_lines(F.col("doc.text"), F.col("boilerplate_lines"))
     clean = F.col("doc").withField("text", text)
     if "n_chars" in docs.columns:
         clean = clean.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
-    return rows.join(kept, "row").select(clean.alias("doc")).select("doc.*")
+    # Only texts that lose lines are joined with these.
+    changed = _marked(rows, cut).join(lines, "row").select("doc", "boilerplate_lines")
+    unchanged = _marked(rows, whole).select("doc", F.array().cast("array<int>").alias("boilerplate_lines"))
+    return unchanged.union(changed).select(clean.alias("doc")).select("doc.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,8 +101,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
         found = exact_dedup.find_copies(_by_row(rows, "text"))
         groups = found.select(F.col("doc_id").alias("row"), F.col("keep_id").alias("group"))
         longest = -F.length(F.coalesce("doc.text", F.lit("")))
-        kept = lasting(_one_of_each(rows, groups, longest), "kept-rows")
-    return rows.join(kept, "row", "left_semi").select("doc.*")
+        kept = lasting(_marks(_one_of_each(rows, groups, longest)), "kept-rows")
+    return _marked(rows, kept).select("doc.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -91,8 +115,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     with discarding(spark) as lasting:
         found = near_dedup.find_near_copies(_by_row(rows, "text"))
         groups = found.select(F.col("doc_id").alias("row"), F.col("component_id").alias("group"))
-        kept = lasting(_one_of_each(rows, groups), "kept-rows")
-    return rows.join(kept, "row", "left_semi").select("doc.*")
+        kept = lasting(_marks(_one_of_each(rows, groups)), "kept-rows")
+    return _marked(rows, kept).select("doc.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from stagewise.llm import components, exact_dedup, near_dedup, quality
@@ -163,6 +164,24 @@ def test_stages_keep_columns_named_like_their_own(spark, stage, scratch):
     assert sorted(map(tuple, kept.collect())) == rows
 
 
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:3]])
+def test_choosing_among_many_rows_moves_no_texts(spark, stage, scratch):
+    words = F.concat_ws(" ", F.transform(F.sequence(F.lit(1), F.lit(60)), lambda k: F.sha1(F.concat("id", k))))
+    texts = spark.range(3000).select(F.col("id").alias("doc_id"), words.alias("text"), F.lit("host").alias("source"))
+    texts.coalesce(2).write.parquet(f"{scratch}/docs")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(limit)
+    spark.conf.set(limit, "8kb")  # a list of 3,000 rows is longer
+    try:
+        kept = stage(spark, spark.read.parquet(f"{scratch}/docs"), "")
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert kept.count() == 3000
+    finally:
+        spark.conf.set(limit, usual)
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_stages_of_no_documents(spark, stage):
     none = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
